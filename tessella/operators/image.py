@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessella.functions import kernels
 from tessella.functions.arrow import matrix_to_list
 from tessella.functions.pixels import IMAGE_TYPE, image_struct
-from tessella.functions.vectors import gray_image_data
+from tessella.functions.vectors import gray_image_data, unit_hash
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
 
 
@@ -221,3 +221,23 @@ def fit_zca(tiles: DataFrame, image: str = "image", p: int = 3, channels: int =
 def flat_features(image_col: Column) -> Column:
     return image_col["data"]
 
+
+
+def draw_filters(spark, num_filters: int, p: int, channels: int, key: int) -> np.ndarray:
+    """Reproducible standard-normal filters (num_filters, p, p, channels).
+
+    Weight j of filter f is sqrt(-2 ln u_a) cos(2 pi u_b) (Box-Muller) with
+    u_a, u_b the md5-based uniforms of "{key}:{f}:{j}:a" and "...:b", so the
+    same key draws the same bank on any cluster, in (dy, dx, c) order.
+    """
+    width = p * p * channels
+    cells = spark.range(num_filters * width).select(
+        (F.col("id") / width).cast("int").alias("f"), (F.col("id") % width).cast("int").alias("j")
+    )
+    tag = F.concat_ws(":", F.col("f").cast("string"), F.col("j").cast("string"))
+    ua = unit_hash(F.lit(key), F.concat(tag, F.lit(":a")))
+    ub = unit_hash(F.lit(key), F.concat(tag, F.lit(":b")))
+    w = F.sqrt(F.lit(-2.0) * F.log(ua)) * F.cos(F.lit(2 * np.pi) * ub)
+    got = cells.select("f", "j", w.alias("w")).orderBy("f", "j").toArrow()
+    values = got.column("w").to_numpy()
+    return values.reshape(num_filters, p, p, channels)

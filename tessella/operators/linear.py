@@ -200,3 +200,34 @@ def fit_linear(
     stats = collect_gram(gram_statistics(df, featurizer, label_col, num_classes), width, num_classes)
     sums = stats.get(0, GramSums(np.zeros((width, width)), np.zeros((width, num_classes)), 0))
     return LinearModel(solve(sums, lam), featurizer, sums.n, lam)
+
+
+def stacked_scores(df: DataFrame, featurizer: Featurizer, weights: list[np.ndarray], out: str = "all_scores") -> DataFrame:
+    """Scores of several models in one pass: model m's k scores at [m*k, (m+1)*k)."""
+    stacked = np.hstack(weights)
+    bc = df.sparkSession.sparkContext.broadcast(stacked)
+    return df.withColumn(out, score_column(featurizer, bc))
+
+
+def model_scores(all_scores: str, m: int, k: int):
+    """Scores of model m from a stacked score column."""
+    return F.slice(F.col(all_scores), m * k + 1, k)
+
+
+def statistics_table(stats: DataFrame, width: int) -> DataFrame:
+    """Summed statistics as rows (block, i, j, value) without leaving Spark.
+
+    Block 'xx' holds X^T X for i <= j, 'xy' holds X^T Y with j the class,
+    and 'n' the row count at (0, 0).
+    """
+    body = stats.where(F.col("row") >= 0).select("row", F.posexplode("v").alias("pos", "value"))
+    xx = body.where((F.col("pos") < width) & (F.col("pos") >= F.col("row"))).select(
+        F.lit("xx").alias("block"), F.col("row").alias("i"), F.col("pos").alias("j"), "value"
+    )
+    xy = body.where(F.col("pos") >= width).select(
+        F.lit("xy").alias("block"), F.col("row").alias("i"), (F.col("pos") - width).alias("j"), "value"
+    )
+    n = stats.where(F.col("row") < 0).select(
+        F.lit("n").alias("block"), F.lit(0).alias("i"), F.lit(0).alias("j"), F.col("v")[0].alias("value")
+    )
+    return xx.unionByName(xy).unionByName(n)

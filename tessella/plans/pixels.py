@@ -1,20 +1,50 @@
-"""Linear classifiers on gray pixels: fit on train records, score both splits."""
+"""Linear classifiers and statistics on gray pixels: fit on train records, score both splits."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessella.functions.featurizers import GrayPixels
-from tessella.operators.linear import LinearModel, fit_linear
-from tessella.operators.metrics import error_by_split
-from tessella.plans.common import valid
+from tessella.functions.arrow import matrix_to_list
+from tessella.functions.featurizers import GrayPixels, WithIntercept
+from tessella.functions.pixels import gray_features
+from tessella.functions.udfs import feature_column, nearest_centre_column
+from tessella.functions.vectors import top_class
+from tessella.operators.features import moments, standardized
+from tessella.operators.linear import (
+    GramSums,
+    LinearModel,
+    collect_gram,
+    fit_linear,
+    gram_statistics,
+    model_scores,
+    solve,
+    stacked_scores,
+    statistics_table,
+)
+from tessella.operators.metrics import error_by_split, error_counts, topk_errors
+from tessella.plans.common import label_names, records, table_path, valid
+from tessella.session import new_work_dir
+from tessella.sources.records import is_valid, label_byte, once_per_record
+from tessella.sources.tables import merge_new_keys, read_if_exists
+
+GRAY = GrayPixels()
+WIDTH = 1024
+CLASSES = 10
+DEFAULT_RIDGE = 10.0
+CV_PENALTIES = (0.1, 1.0, 10.0, 100.0)
+CV_FOLDS = 5
 
 
 def pixel_model(spark: SparkSession, folder: str, lam: float = 0.0) -> LinearModel:
     """Least squares (lam = 0, minimum norm) or ridge on gray pixels of valid train records."""
     train = valid(spark, folder, "train", ["record_id", "payload"])
-    return fit_linear(train, GrayPixels(), lam)
+    return fit_linear(train, GRAY, lam)
 
 
 def scored_records(spark: SparkSession, folder: str, model: LinearModel, columns=None) -> DataFrame:
@@ -27,3 +57,256 @@ def linear_pixels(spark: SparkSession, folder: str) -> DataFrame:
     model = pixel_model(spark, folder)
     scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
     return error_by_split(scored)
+
+
+def _stored_weights(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:
+    out = new_work_dir(spark, name)
+    model.weights_table(spark).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def least_squares_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum-norm least-squares weights (feature_idx, class, weight), stored as a model table."""
+    return _stored_weights(spark, pixel_model(spark, folder, 0.0), "least-squares")
+
+
+def ridge_fit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:
+    """Ridge weights for lambda 10 (not scaled by n), stored as a model table."""
+    return _stored_weights(spark, pixel_model(spark, folder, lam), "ridge")
+
+
+def linear_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Class scores and top class of every valid test record under the least-squares model."""
+    model = pixel_model(spark, folder)
+    test = valid(spark, folder, "test", ["record_id", "payload"])
+    return model.score(test).select("record_id", "label", "scores", "predicted")
+
+
+def _all_splits(spark: SparkSession, df: DataFrame, extra: list[tuple], extra_schema: str, keys: list[str]) -> DataFrame:
+    """Left-join counts onto a fixed frame so empty groups still get a row (n 0)."""
+    frame = spark.createDataFrame(extra, extra_schema)
+    j = frame.join(df, keys, "left")
+    return j.select(
+        *keys,
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
+        "error_rate",
+    )
+
+
+def classification_error_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-1, top-2 and top-3 error of the least-squares model on both splits."""
+    model = pixel_model(spark, folder)
+    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
+    errs = topk_errors(scored, [1, 2, 3], ["split"])
+    frame = [(s, k) for s in ("train", "test") for k in (1, 2, 3)]
+    return _all_splits(spark, errs, frame, "split string, k int", ["split", "k"])
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per (split, true class, predicted class) with both class names."""
+    model = pixel_model(spark, folder)
+    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
+    counts = scored.groupBy("split", "label", "predicted").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    names = F.broadcast(label_names(spark, folder))
+    a = names.select(F.col("label"), F.col("name").alias("label_name"))
+    b = names.select(F.col("label").alias("predicted"), F.col("name").alias("predicted_name"))
+    return counts.join(a, "label", "left").join(b, "predicted", "left").select(
+        "split", "label", "predicted", "label_name", "predicted_name", "count"
+    )
+
+
+def per_class_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rate of the least-squares model for each (split, true class)."""
+    model = pixel_model(spark, folder)
+    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
+    errs = error_counts(scored, ["split", "label"])
+    names = F.broadcast(label_names(spark, folder))
+    return errs.join(names, "label", "left").select("split", "label", "name", "n", "errors", "error_rate")
+
+
+def per_file_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rate of the least-squares model for each source file."""
+    model = pixel_model(spark, folder)
+    scored = scored_records(spark, folder, model, ["record_id", "file_name", "split", "payload"])
+    return error_counts(scored, ["file_name", "split"]).select("file_name", "split", "n", "errors", "error_rate")
+
+
+def daily_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the least-squares model per UTC day the records arrived."""
+    model = pixel_model(spark, folder)
+    test = valid(spark, folder, "test", ["record_id", "loaded_at", "payload"])
+    scored = model.score(test).withColumn("day", F.to_date("loaded_at"))
+    return error_counts(scored, ["day"]).select("day", "n", "errors", "error_rate")
+
+
+def gram_statistics_table(spark: SparkSession, folder: str) -> DataFrame:
+    """X^T X (i <= j), X^T Y and n over valid train records, as (block, i, j, value)."""
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    return statistics_table(gram_statistics(train, GRAY), WIDTH)
+
+
+def _sums(spark: SparkSession, df: DataFrame, group_col: str | None = None) -> dict[int, GramSums]:
+    return collect_gram(gram_statistics(df, GRAY, group_col=group_col), WIDTH, CLASSES)
+
+
+def ridge_lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test error for every distinct penalty in the run settings, from one Gram pass."""
+    params = spark.read.parquet(table_path(folder, "run_params"))
+    lams = sorted(r[0] for r in params.where(F.col("lambda").isNotNull()).select("lambda").distinct().collect())
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    sums = _sums(spark, train).get(0)
+    if sums is None or not lams:
+        return spark.createDataFrame([], "lambda double, split string, n bigint, errors bigint, error_rate double")
+    weights = [solve(sums, lam) for lam in lams]
+    scored = stacked_scores(valid(spark, folder, None, ["record_id", "split", "payload"]), GRAY, weights)
+    per_model = F.array(
+        *[F.struct(F.lit(float(lam)).alias("lambda"), top_class(model_scores("all_scores", m, CLASSES)).alias("p"))
+          for m, lam in enumerate(lams)]
+    )
+    long = scored.select("split", "label", F.explode(per_model).alias("m")).select(
+        "split", "label", F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted")
+    )
+    return error_counts(long, ["lambda", "split"]).select("lambda", "split", "n", "errors", "error_rate")
+
+
+def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold cross-validation (fold = record_id mod 5) over penalties 0.1, 1, 10, 100.
+
+    One pass accumulates the Gram sums of every fold; each held-out fit is
+    the total minus its fold, solved on the driver; one more pass scores
+    every record under the models of its own fold.
+    """
+    train = valid(spark, folder, "train", ["record_id", "payload"]).withColumn(
+        "fold", F.pmod(F.col("record_id"), F.lit(CV_FOLDS))
+    )
+    by_fold = _sums(spark, train, "fold")
+    total = None
+    for s in by_fold.values():
+        total = s if total is None else total + s
+    weights = []
+    for f in range(CV_FOLDS):
+        held = by_fold.get(f)
+        rest = total if held is None else GramSums(total.gram - held.gram, total.xty - held.xty, total.n - held.n)
+        for lam in CV_PENALTIES:
+            weights.append(solve(rest, lam))
+    scored = stacked_scores(train, GRAY, weights)
+    nl = len(CV_PENALTIES)
+    per_model = F.array(
+        *[F.struct(F.lit(lam).alias("lambda"),
+                   top_class(F.slice("all_scores", (F.col("fold") * nl + m) * CLASSES + 1, CLASSES)).alias("p"))
+          for m, lam in enumerate(CV_PENALTIES)]
+    )
+    long = scored.withColumn("_models", per_model).select(
+        F.col("fold").cast("int").alias("fold"), "label", F.explode("_models").alias("m")
+    ).select("fold", "label", F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted"))
+    errs = error_counts(long, ["lambda", "fold"]).select("lambda", "fold", "n", "errors")
+    totals = errs.groupBy("lambda").agg(F.sum("errors").alias("total"))
+    best = totals.orderBy("total", "lambda").limit(1).select(F.col("lambda").alias("best_lambda"))
+    return errs.crossJoin(F.broadcast(best)).select(
+        "lambda", "fold", "n", "errors", (F.col("lambda") == F.col("best_lambda")).alias("best")
+    )
+
+
+def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:
+    """Maintain ridge statistics over daily arrival batches of train records, refitting after each.
+
+    A table of counted record_ids makes re-deliveries in later batches count
+    nothing; each batch's Gram sums are added to a stored statistics table.
+    """
+    work = new_work_dir(spark, "incremental-ridge")
+    counted_path, stats_root = f"{work}/counted", f"{work}/stats"
+    recs = records(spark, folder).where((F.col("split") == "train") & is_valid())
+    recs = recs.withColumn("_day", F.to_date("loaded_at"))
+    days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]
+    sums = GramSums(np.zeros((WIDTH, WIDTH)), np.zeros((WIDTH, CLASSES)), 0)
+    weights = np.zeros((WIDTH, CLASSES))
+    id_schema = T.StructType([T.StructField("record_id", T.LongType())])
+    for step, day in enumerate(days):
+        batch = once_per_record(recs.where(F.col("_day") == F.lit(day)).select("record_id", "payload"))
+        counted = read_if_exists(spark, counted_path, id_schema)
+        if counted is not None:
+            batch = batch.join(counted, "record_id", "left_anti")
+        batch = batch.withColumn("label", label_byte().cast("int")).persist()
+        got = _sums(spark, batch).get(0)
+        merge_new_keys(spark, counted_path, batch.select("record_id"), "record_id")
+        batch.unpersist()
+        if got is not None:
+            sums = sums + got
+        _write_stats(spark, sums, f"{stats_root}/v{step:05d}")
+        weights = solve(sums, lam) if sums.n else weights
+    return LinearModel(weights, GRAY, sums.n, lam).weights_table(spark)
+
+
+def _write_stats(spark: SparkSession, sums: GramSums, path: str) -> None:
+    rows = np.hstack([sums.gram, sums.xty])
+    table = pa.table({"row": pa.array(np.arange(WIDTH, dtype=np.int32)), "v": matrix_to_list(rows),
+                      "n": pa.array(np.full(WIDTH, sums.n, dtype=np.int64))})
+    spark.createDataFrame(table).write.parquet(path)
+
+
+def gray_pixel_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 1,024 gray values and label of every valid record: the pixel programs' feature table."""
+    v = valid(spark, folder, None, ["record_id", "split", "payload"])
+    return v.select("record_id", "split", "label", gray_features().alias("features"))
+
+
+def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gray feature over valid train records: n, mean, sample variance and its square root."""
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    summary = Summarizer.metrics("count", "mean", "variance")
+    agg = train.select(array_to_vector(gray_features()).alias("v")).agg(summary.summary(F.col("v")).alias("s"))
+    cols = agg.select(
+        F.col("s.count").alias("n"),
+        vector_to_array("s.mean").alias("mean"),
+        vector_to_array("s.variance").alias("variance"),
+    )
+    exploded = cols.select("n", F.posexplode(F.arrays_zip("mean", "variance")).alias("feature_idx", "z"))
+    var = F.when(F.col("n") > 1, F.col("z.variance")).otherwise(F.lit(0.0))
+    return exploded.select(
+        F.col("feature_idx").cast("int"), F.col("n").cast("bigint"), F.col("z.mean").alias("mean"),
+        var.alias("variance"), F.sqrt(var).alias("stddev"),
+    )
+
+
+def feature_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Gray features standardized with train moments, applied unchanged to both splits."""
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    featurizer = standardized(GRAY, moments(train, GRAY))
+    v = valid(spark, folder, None, ["record_id", "split", "payload"])
+    return v.select("record_id", "split", feature_column(featurizer).alias("features"))
+
+
+def pixel_pca_spectrum(spark: SparkSession, folder: str, ranks: int = 20) -> DataFrame:
+    """Leading eigenvalues of the gray-pixel sample covariance of train records, with shares of the trace."""
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    aug = WithIntercept(GRAY)
+    stats = collect_gram(gram_statistics(train, aug), WIDTH + 1, CLASSES).get(0)
+    if stats is None or stats.n < 2:
+        return spark.createDataFrame([], "rank int, eigenvalue double, explained double")
+    n = stats.n
+    mean = stats.gram[:WIDTH, WIDTH] / n
+    cov = (stats.gram[:WIDTH, :WIDTH] - n * np.outer(mean, mean)) / (n - 1)
+    eig = np.sort(np.linalg.eigvalsh(cov))[::-1]
+    trace = float(np.trace(cov))
+    top = min(ranks, n - 1)
+    rows = [(i + 1, float(eig[i]), float(eig[i] / trace) if trace > 0 else None) for i in range(top)]
+    return spark.createDataFrame(rows, "rank int, eigenvalue double, explained double")
+
+
+def nearest_class_mean_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per split when each record takes the label of the nearest train class-mean image."""
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    means = (
+        train.groupBy("label").agg(Summarizer.mean(array_to_vector(gray_features())).alias("m"))
+        .select("label", vector_to_array("m").alias("m")).orderBy("label").collect()
+    )
+    labels = np.array([r["label"] for r in means], dtype=np.int32)
+    centres = np.array([np.asarray(r["m"]) for r in means]) if means else np.zeros((0, WIDTH))
+    bc = spark.sparkContext.broadcast(centres)
+    v = valid(spark, folder, None, ["record_id", "split", "payload"])
+    lab_arr = F.array(*[F.lit(int(x)) for x in labels]) if len(labels) else F.array().cast("array<int>")
+    near = v.withColumn("_near", nearest_centre_column(GRAY, bc))
+    pred = near.withColumn("predicted", F.element_at(lab_arr, F.col("_near.prediction") + 1))
+    return error_by_split(pred)
+

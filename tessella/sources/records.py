@@ -83,13 +83,25 @@ def content_digest(payload: str = "payload") -> Column:
     return F.sha2(pixel_bytes(payload), 256)
 
 
-def once_per_record(df: DataFrame) -> DataFrame:
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy stages: the configured shuffle width, at least two per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
+def once_per_record(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Keep one row per ``record_id``.
 
     Copies of a record are identical, so any copy will do. The aggregate
     de-duplicates map-side before the shuffle, so a record re-delivered many
-    times costs one row per task, not one per copy.
+    times costs one row per task, not one per copy. With ``partitions`` the
+    rows are hash-partitioned on record_id into exactly that many tasks; the
+    de-duplication reuses that shuffle, and the later per-row kernels
+    (featurizing, Gram sums) keep every core busy instead of running in the
+    few partitions adaptive execution would coalesce small inputs into.
     """
+    if partitions:
+        df = df.repartition(partitions, "record_id")
     return df.dropDuplicates(["record_id"])
 
 
@@ -103,7 +115,8 @@ def valid_records(records: DataFrame, columns: list[str] | None = None) -> DataF
     if "payload" not in keep:
         keep = [*keep, "payload"]
     rows = records.where(is_valid()).select(*keep)
-    return once_per_record(rows).withColumn("label", label_byte().cast("int"))
+    parts = compute_partitions(records.sparkSession)
+    return once_per_record(rows, parts).withColumn("label", label_byte().cast("int"))
 
 
 def record_status(records: DataFrame) -> DataFrame:

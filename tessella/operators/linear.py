@@ -100,7 +100,12 @@ def gram_statistics(
     cross-validation folds or arrival days, in the same pass.
     """
     cols = list(dict.fromkeys([*featurizer.columns, label_col] + ([group_col] if group_col else [])))
-    partial = df.select(*cols).mapInArrow(
+    rows = df.select(*cols)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        # One partial Gram matrix per task: fewer, larger tasks emit fewer partials to shuffle.
+        rows = rows.coalesce(cores)
+    partial = rows.mapInArrow(
         _gram_kernel(featurizer, label_col, group_col, num_classes), PARTIAL_SCHEMA
     )
     summed = partial.groupBy("grp", "row").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
@@ -123,15 +128,23 @@ def collect_gram(stats: DataFrame, width: int, num_classes: int = 10) -> dict[in
     """Bring the (model-sized) summed statistics to the driver, one entry per group."""
     if width > MAX_FEATURES:
         raise ValueError(f"{width} features exceed the driver-side solve limit {MAX_FEATURES}")
+    table = stats.toArrow()
     out: dict[int, GramSums] = {}
-    for r in stats.toLocalIterator():
-        slot = out.setdefault(r["grp"], GramSums(np.zeros((width, width)), np.zeros((width, num_classes)), 0))
-        v = np.asarray(r["v"])
-        if r["row"] < 0:
-            slot.n = int(round(v[0]))
-        else:
-            slot.gram[r["row"]] = v[:width]
-            slot.xty[r["row"]] = v[width:]
+    if table.num_rows == 0:
+        return out
+    grp = table.column("grp").to_numpy()
+    row = table.column("row").to_numpy()
+    values = table.column("v").combine_chunks()
+    for g in np.unique(grp):
+        sel = np.flatnonzero(grp == g)
+        slot = out[int(g)] = GramSums(np.zeros((width, width)), np.zeros((width, num_classes)), 0)
+        for i in sel:
+            v = values[int(i)].values.to_numpy()
+            if row[i] < 0:
+                slot.n = int(round(v[0]))
+            else:
+                slot.gram[row[i]] = v[:width]
+                slot.xty[row[i]] = v[width:]
     return out
 
 

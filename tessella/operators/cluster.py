@@ -13,8 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from tessella.functions.arrow import matrix_to_list
 from tessella.functions.featurizers import Featurizer
 from tessella.functions.udfs import feature_column, nearest, nearest_centre_column
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
+from tessella.operators.reduce import sum_arrays_by_key
 from tessella.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 100
@@ -88,10 +88,10 @@ def cluster_sums(points: DataFrame, featurizer: Featurizer, centres: np.ndarray,
     cbc = sc.broadcast(np.asarray(centres, dtype=np.float64))
     pbc = sc.broadcast(np.asarray(previous, dtype=np.float64)) if previous is not None else None
     partial = points.select(*featurizer.columns).mapInArrow(_round_kernel(featurizer, cbc, pbc), PARTIAL_SCHEMA)
-    summed = partial.groupBy("row").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
+    summed = sum_arrays_by_key(partial, ["row"])
     k, d = centres.shape
     out = ClusterSums(np.zeros(k), np.zeros(k), np.zeros((k, d)), 0)
-    for r in summed.select("row", vector_to_array("s").alias("v")).collect():
+    for r in summed.collect():
         v = np.asarray(r["v"])
         if r["row"] < 0:
             out.changed = int(round(v[0]))

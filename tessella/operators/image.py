@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from tessella.functions.arrow import matrix_to_list
 from tessella.functions.pixels import IMAGE_TYPE, image_struct
 from tessella.functions.vectors import gray_image_data, unit_hash
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
+from tessella.operators.reduce import sum_arrays_by_key
 
 
 def grayscale(image: str = "image") -> Column:
@@ -199,11 +198,11 @@ def fit_zca(tiles: DataFrame, image: str = "image", p: int = 3, channels: int =
     """
     width = p * p * channels
     partial = tiles.select(image).mapInArrow(_patch_moment_kernel(image, p, channels, var_const), PARTIAL_SCHEMA)
-    summed = partial.groupBy("row").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
+    summed = sum_arrays_by_key(partial, ["row"])
     ss = np.zeros((width, width))
     s = np.zeros(width)
     n = 0
-    for r in summed.select("row", vector_to_array("s").alias("v")).collect():
+    for r in summed.collect():
         v = np.asarray(r["v"])
         if r["row"] < 0:
             n = int(round(v[0]))

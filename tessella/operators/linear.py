@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +21,7 @@ from tessella.functions.arrow import matrix_to_list
 from tessella.functions.featurizers import Featurizer
 from tessella.functions.udfs import score_column
 from tessella.functions.vectors import top_class
+from tessella.operators.reduce import sum_arrays_by_key
 
 MAX_FEATURES = 8192  # widest system solved on the driver (8192^2 doubles = 512 MB)
 
@@ -108,8 +107,7 @@ def gram_statistics(
     partial = rows.mapInArrow(
         _gram_kernel(featurizer, label_col, group_col, num_classes), PARTIAL_SCHEMA
     )
-    summed = partial.groupBy("grp", "row").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
-    return summed.select("grp", "row", vector_to_array("s").alias("v"))
+    return sum_arrays_by_key(partial, ["grp", "row"])
 
 
 @dataclass

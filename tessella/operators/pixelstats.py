@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.functions.arrow import binary_rows, matrix_to_list
+from tessella.operators.reduce import sum_arrays_by_key
 from tessella.sources.records import RECORD_BYTES
 
 PLANE = 1024
@@ -123,5 +122,6 @@ def class_pixel_sums(df: DataFrame, keys: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     partial = df.select(*keys, "payload").mapInArrow(run, schema)
-    summed = partial.groupBy(*keys).agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("v")).alias("s"))
-    return summed.select(*keys, F.col("n").cast("bigint").alias("n"), vector_to_array("s").alias("sum"))
+    counts = partial.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+    sums = sum_arrays_by_key(partial, keys).withColumnRenamed("v", "sum")
+    return counts.join(sums, keys)

@@ -134,6 +134,7 @@ class ConvFeatures(Featurizer):
     var_const: float = 10.0
     floor: float = 0.0
     source: Featurizer = field(default_factory=ColourPixels)
+    whitener: tuple | None = field(default=None, compare=False)  # (W, mu) from fit_zca
 
     @property
     def columns(self):
@@ -143,7 +144,7 @@ class ConvFeatures(Featurizer):
         imgs = self.source.images(batch)
         return kernels.conv_pooled(
             imgs, self.filters, self.alpha, self.pool_size, self.pool_stride,
-            self.normalize, self.var_const, self.floor,
+            self.normalize, self.var_const, self.floor, whitener=self.whitener,
         )
 
     def out_shape(self, height: int, width: int) -> tuple[int, int, int]:

@@ -46,12 +46,19 @@ def normalize_patches(pt: np.ndarray, var_const: float) -> np.ndarray:
     return centred / np.sqrt(var + var_const)
 
 
-def correlate(images: np.ndarray, filters: np.ndarray, normalize: bool = False, var_const: float = 10.0) -> np.ndarray:
-    """Cross-correlation (no flip), stride 1, no padding, one channel per filter."""
+def correlate(images: np.ndarray, filters: np.ndarray, normalize: bool = False, var_const: float = 10.0,
+              whitener: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Cross-correlation (no flip), stride 1, no padding, one channel per filter.
+
+    ``whitener`` = (W, mu) maps every (normalized) patch p to (p - mu) W first.
+    """
     nf, p = filters.shape[0], filters.shape[1]
     pt = patches(images, p)
     if normalize:
         pt = normalize_patches(pt, var_const)
+    if whitener is not None:
+        w, mu = whitener
+        pt = (pt - mu) @ w
     flat_filters = filters.reshape(nf, -1).T  # (p*p*C, F)
     return pt @ flat_filters
 
@@ -99,6 +106,7 @@ def conv_pooled(
     var_const: float = 10.0,
     floor: float = 0.0,
     chunk: int = 16,
+    whitener: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Fused correlate -> rectify -> sum-pool -> flatten, a few images at a time.
 
@@ -108,7 +116,7 @@ def conv_pooled(
     n = images.shape[0]
     outs = []
     for s in range(0, n, chunk):
-        resp = correlate(images[s : s + chunk], filters, normalize, var_const)
+        resp = correlate(images[s : s + chunk], filters, normalize, var_const, whitener)
         pooled = pool(rectify(resp, alpha, floor), pool_size, pool_stride, "sum")
         outs.append(pooled.reshape(pooled.shape[0], -1))
     if not outs:

@@ -99,11 +99,9 @@ def gram_statistics(
     cross-validation folds or arrival days, in the same pass.
     """
     cols = list(dict.fromkeys([*featurizer.columns, label_col] + ([group_col] if group_col else [])))
-    rows = df.select(*cols)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores:
-        # One partial Gram matrix per task: fewer, larger tasks emit fewer partials to shuffle.
-        rows = rows.coalesce(cores)
+    # At most one task per core accumulates a partial Gram matrix, so the
+    # shuffle carries cores x d x (d + k) numbers, not one matrix per input split.
+    rows = df.select(*cols).coalesce(df.sparkSession.sparkContext.defaultParallelism)
     partial = rows.mapInArrow(
         _gram_kernel(featurizer, label_col, group_col, num_classes), PARTIAL_SCHEMA
     )

@@ -89,22 +89,27 @@ def compute_partitions(spark: SparkSession) -> int:
     return max(configured, 2 * spark.sparkContext.defaultParallelism)
 
 
-def once_per_record(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def once_per_record(df: DataFrame) -> DataFrame:
     """Keep one row per ``record_id``.
 
     Copies of a record are identical, so any copy will do. The aggregate
     de-duplicates map-side before the shuffle, so a record re-delivered many
-    times costs one row per task, not one per copy. With ``partitions`` the
-    rows are hash-partitioned on record_id into exactly that many tasks; the
-    de-duplication reuses that shuffle, and the later per-row kernels
-    (featurizing, Gram sums) keep every core busy instead of running in the
-    few partitions adaptive execution would coalesce small inputs into.
+    times costs at most one row per map task, never one per copy: a record
+    holding a third of all rows does not overload its reducer.
     """
-    if partitions:
-        df = df.repartition(partitions, "record_id")
     return df.dropDuplicates(["record_id"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over ``compute_partitions`` tasks ahead of a CPU-heavy kernel.
+
+    Used only where per-row work dwarfs moving the row (convolution features:
+    about 16 million multiply-adds per 3 KB record), so small or coalesced
+    inputs still keep every core busy; round-robin placement cannot skew.
+    """
+    return df.repartition(compute_partitions(df.sparkSession))
+
+
 def valid_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decodable records, once per ``record_id``, with an int ``label`` column.
 
@@ -115,8 +120,7 @@ def valid_records(records: DataFrame, columns: list[str] | None = None) -> DataF
     if "payload" not in keep:
         keep = [*keep, "payload"]
     rows = records.where(is_valid()).select(*keep)
-    parts = compute_partitions(records.sparkSession)
-    return once_per_record(rows, parts).withColumn("label", label_byte().cast("int"))
+    return once_per_record(rows).withColumn("label", label_byte().cast("int"))
 
 
 def record_status(records: DataFrame) -> DataFrame:

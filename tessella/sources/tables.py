@@ -51,3 +51,13 @@ def filter_bank(spark: SparkSession, path: str, bank_id: int, count: int | None
         raise ValueError(f"no filters in bank {bank_id}")
     p, c = got[0]["patch_size"], got[0]["channels"]
     return np.array([np.asarray(r["weights"], dtype=np.float64).reshape(p, p, c) for r in got])
+
+
+def cache_named(df: DataFrame, name: str) -> DataFrame:
+    """Keep a dataset for reuse under ``name``: a temp view, cached, rows unchanged.
+
+    The cache is rebuilt from lineage if an executor holding blocks is lost.
+    """
+    df.createOrReplaceTempView(name)
+    df.sparkSession.catalog.cacheTable(name)
+    return df.sparkSession.table(name)

@@ -117,3 +117,22 @@ def test_unit_hash_is_md5_based(spark):
     row = spark.range(1).select(unit_hash(F.lit(42), F.lit(1000003)).alias("u")).first()
     expected = (int(hashlib.md5(b"42:1000003").hexdigest()[:8], 16) + 0.5) / 2**32
     assert row["u"] == pytest.approx(expected, abs=1e-15)
+
+
+def test_whitened_correlation_applies_zca_to_patches():
+    rng = np.random.default_rng(3)
+    img = rng.uniform(0, 255, size=(1, 4, 4, 1))
+    f = rng.normal(size=(2, 2, 2, 1))
+    w = rng.normal(size=(4, 4))
+    mu = rng.normal(size=4)
+    got = kernels.correlate(img, f, normalize=True, whitener=(w, mu))
+    p = img[0, 1:3, 2:4, 0].reshape(-1)
+    z = (p - p.mean()) / np.sqrt(p.var(ddof=1) + 10)
+    assert np.allclose(got[0, 1, 2], ((z - mu) @ w) @ f.reshape(2, -1).T)
+
+
+def test_cache_named(spark):
+    from tessella.sources.tables import cache_named
+
+    df = cache_named(spark.range(5), "five_rows")
+    assert spark.catalog.isCached("five_rows") and df.count() == 5

@@ -23,6 +23,7 @@ from tessella.functions.udfs import feature_column, nearest, nearest_centre_colu
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
 from tessella.operators.reduce import sum_arrays_by_key
 from tessella.session import ensure_checkpoint_dir
+from tessella.sources.records import spread
 
 MAX_ROUNDS = 100
 
@@ -111,9 +112,12 @@ class LloydResult:
 
 
 def stable_points(points: DataFrame) -> DataFrame:
-    """Checkpoint the points to the shared folder so every round rereads them, not their lineage."""
+    """Checkpoint the points to the shared folder so every round rereads them, not their lineage.
+
+    Rows are spread round-robin first, so each Lloyd round runs on every core.
+    """
     ensure_checkpoint_dir(points.sparkSession)
-    return points.checkpoint(eager=True)
+    return spread(points).checkpoint(eager=True)
 
 
 def lloyd(points: DataFrame, featurizer: Featurizer, start: np.ndarray, max_rounds: int = MAX_ROUNDS) -> LloydResult:

@@ -28,16 +28,22 @@ MAX_NEAR = 3  # largest per-byte difference of a near pair
 def _band_plan(seed: int = 7):
     rng = np.random.default_rng(seed)
     positions = np.stack([rng.choice(192, BAND_WIDTH, replace=False) for _ in range(BANDS)])
-    offsets = rng.uniform(0, BUCKET, size=(BANDS, BAND_WIDTH))
+    offsets = rng.uniform(0, BUCKET, size=(BANDS, BAND_WIDTH + 1))
     return positions, offsets
 
 
-def block_signature(raw: np.ndarray) -> np.ndarray:
-    """(n, 192): 4x4 block means of each colour plane minus that plane's mean."""
+def block_signature(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(n, 192) 4x4 block means of each plane minus that plane's mean, and (n,) image means.
+
+    A near pair's image means differ by at most 3, so the mean, bucketed with
+    a random offset per band, separates contents of different brightness
+    (for example flat images) without losing near pairs.
+    """
     px = raw.reshape(-1, 3, 8, 4, 8, 4).astype(np.float64)
     blocks = px.mean(axis=(3, 5)).reshape(-1, 3, 64)
+    means = blocks.mean(axis=(1, 2))
     blocks -= blocks.mean(axis=2, keepdims=True)
-    return blocks.reshape(-1, 192)
+    return blocks.reshape(-1, 192), means
 
 
 def band_keys_column(payload: str = "payload"):
@@ -46,11 +52,12 @@ def band_keys_column(payload: str = "payload"):
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def _keys(p: pa.Array) -> pa.Array:
         raw, _ = binary_rows(p, RECORD_BYTES)
-        sig = block_signature(raw[:, 1:])
+        sig, means = block_signature(raw[:, 1:])
         keys = np.empty((sig.shape[0], BANDS), dtype=np.int64)
         for b in range(BANDS):
-            q = np.floor((sig[:, positions[b]] + offsets[b]) / BUCKET).astype(np.int64)
-            h = np.full(sig.shape[0], b * 1_000_003, dtype=np.int64)
+            q = np.floor((sig[:, positions[b]] + offsets[b, :BAND_WIDTH]) / BUCKET).astype(np.int64)
+            level = np.floor((means + offsets[b, BAND_WIDTH]) / BUCKET).astype(np.int64)
+            h = np.full(sig.shape[0], b * 1_000_003, dtype=np.int64) + level
             for j in range(BAND_WIDTH):
                 h = h * np.int64(1_000_000_007) + q[:, j]
             keys[:, b] = h

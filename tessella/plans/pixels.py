@@ -31,7 +31,7 @@ from tessella.operators.metrics import error_by_split, error_counts, topk_errors
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
 from tessella.sources.records import is_valid, label_byte, once_per_record
-from tessella.sources.tables import merge_new_keys, read_if_exists
+from tessella.sources.tables import read_if_exists
 
 GRAY = GrayPixels()
 WIDTH = 1024
@@ -229,12 +229,12 @@ def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAU
             batch = batch.join(counted, "record_id", "left_anti")
         batch = batch.withColumn("label", label_byte().cast("int")).persist()
         got = _sums(spark, batch).get(0)
-        merge_new_keys(spark, counted_path, batch.select("record_id"), "record_id")
+        batch.select("record_id").write.mode("append").parquet(counted_path)
         batch.unpersist()
         if got is not None:
             sums = sums + got
-        _write_stats(spark, sums, f"{stats_root}/v{step:05d}")
-        weights = solve(sums, lam) if sums.n else weights
+            _write_stats(spark, sums, f"{stats_root}/v{step:05d}")
+            weights = solve(sums, lam)
     return LinearModel(weights, GRAY, sums.n, lam).weights_table(spark)
 
 

@@ -200,12 +200,10 @@ def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:
     long = scored.withColumn("_models", per_model).select(
         F.col("fold").cast("int").alias("fold"), "label", F.explode("_models").alias("m")
     ).select("fold", "label", F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted"))
-    errs = error_counts(long, ["lambda", "fold"]).select("lambda", "fold", "n", "errors")
-    totals = errs.groupBy("lambda").agg(F.sum("errors").alias("total"))
-    best = totals.orderBy("total", "lambda").limit(1).select(F.col("lambda").alias("best_lambda"))
-    return errs.crossJoin(F.broadcast(best)).select(
-        "lambda", "fold", "n", "errors", (F.col("lambda") == F.col("best_lambda")).alias("best")
-    )
+    errs = error_counts(long, ["lambda", "fold"]).select("lambda", "fold", "n", "errors").persist()
+    totals = errs.groupBy("lambda").agg(F.sum("errors").alias("total")).orderBy("total", "lambda").first()
+    best = totals["lambda"] if totals is not None else None
+    return errs.select("lambda", "fold", "n", "errors", (F.col("lambda") == F.lit(best)).alias("best"))
 
 
 def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +11,30 @@ from tessella.functions.pixels import decoded_image
 from tessella.operators.linear import LinearModel
 from tessella.plans.pixels import least_squares_fit
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, label_byte, once_per_record, record_status
+from tessella.sources.records import is_valid, label_byte, record_status
 from tessella.sources.tables import read_if_exists
-from tessella.streaming.runner import append_new, record_stream, run_to_completion
+from tessella.streaming.runner import append_new, read_batches, record_stream, run_to_completion, write_batch
 
 LATE_MICROS = 86_400 * 1_000_000
 
 
-def _quarantine(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    bad = record_status(batch).where(F.col("reason").isNotNull()).select(
+def _quarantine_rows(batch: DataFrame) -> DataFrame:
+    return record_status(batch).where(F.col("reason").isNotNull()).select(
         "record_id", "file_name", "record_no", "reason", "payload_bytes", "label_byte")
-    append_new(spark, path, bad)
+
+
+def _quarantine(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    append_new(spark, path, _quarantine_rows(batch))
+
+
+def distinct_record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The record stream with re-deliveries removed by the streaming state store.
+
+    Seen record_ids live in the query's state (sharded by key and saved in the
+    checkpoint), so a copy arriving in a later batch or after a restart is
+    dropped without looking at the output tables.
+    """
+    return record_stream(spark, folder).dropDuplicates(["record_id"])
 
 
 def stream_decode(spark: SparkSession, folder: str, out: str | None = None) -> str:
@@ -33,20 +46,22 @@ def stream_decode(spark: SparkSession, folder: str, out: str | None = None) -> s
     out = out or new_work_dir(spark, "stream-decode")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(spark, f"{out}/quarantine", batch)
-        good = once_per_record(batch.where(is_valid())).select(
+        batch = batch.persist()
+        write_batch(_quarantine_rows(batch), f"{out}/quarantine", batch_id)
+        good = batch.where(is_valid()).select(
             "record_id", "file_name", "split", "record_no", label_byte().cast("int").alias("label"),
             decoded_image().alias("image"))
-        append_new(spark, f"{out}/images", good)
+        write_batch(good, f"{out}/images", batch_id)
+        batch.unpersist()
 
-    run_to_completion(record_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_completion(distinct_record_stream(spark, folder), handle, f"{out}/_checkpoint")
     return out
 
 
 def stream_decode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Final image table of the streaming decode: one row per valid record."""
     out = stream_decode(spark, folder)
-    return spark.read.parquet(f"{out}/images")
+    return read_batches(spark, f"{out}/images")
 
 
 def stream_arrivals(spark: SparkSession, folder: str, out: str | None = None) -> str:
@@ -127,26 +142,27 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score(spark: SparkSession, folder: str, weights_path: str, out: str | None = None) -> str:
-    """Score arriving valid test records with a stored model; quarantine invalid records."""
+    """Score arriving valid test records with a stored model; quarantine invalid records.
+
+    The model table is read once when the stream starts and broadcast to the
+    scoring tasks of every micro-batch.
+    """
     out = out or new_work_dir(spark, "stream-score")
-    rows = spark.read.parquet(weights_path).orderBy("feature_idx", "class").collect()
-    d = max(r["feature_idx"] for r in rows) + 1
-    k = max(r["class"] for r in rows) + 1
-    w = np.array([r["weight"] for r in rows]).reshape(d, k)
-    model = LinearModel(w, GrayPixels())
+    rows = spark.read.parquet(weights_path).orderBy("feature_idx", "class").toArrow()
+    d = int(pa.compute.max(rows.column("feature_idx")).as_py()) + 1
+    k = int(pa.compute.max(rows.column("class")).as_py()) + 1
+    model = LinearModel(rows.column("weight").to_numpy().reshape(d, k), GrayPixels())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(spark, f"{out}/quarantine", batch)
-        test = once_per_record(batch.where(is_valid() & (F.col("split") == "test")))
-        done = read_if_exists(spark, f"{out}/predictions", None)
-        if done is not None:
-            test = test.join(done.select("record_id"), "record_id", "left_anti")
-        test = test.withColumn("label", label_byte().cast("int"))
+        batch = batch.persist()
+        write_batch(_quarantine_rows(batch), f"{out}/quarantine", batch_id)
+        test = batch.where(is_valid() & (F.col("split") == "test")).withColumn("label", label_byte().cast("int"))
         scored = model.score(test).select(
             "record_id", "loaded_at", "label", "predicted", (F.col("predicted") == F.col("label")).alias("correct"))
-        append_new(spark, f"{out}/predictions", scored)
+        write_batch(scored, f"{out}/predictions", batch_id)
+        batch.unpersist()
 
-    run_to_completion(record_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_completion(distinct_record_stream(spark, folder), handle, f"{out}/_checkpoint")
     return out
 
 
@@ -156,6 +172,6 @@ def stream_score_records(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "stream-model")
     weights.write.parquet(path)
     out = stream_score(spark, folder, path)
-    return spark.read.parquet(f"{out}/predictions")
+    return read_batches(spark, f"{out}/predictions")
 
 

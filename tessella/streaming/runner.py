@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessella.sources.records import RECORD_SCHEMA
 from tessella.sources.tables import merge_new_keys
@@ -37,3 +38,23 @@ def run_to_completion(stream: DataFrame, handle: Callable[[DataFrame, int], None
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str = "record_id") -> None:
     """Idempotent keyed append (see :func:`merge_new_keys`)."""
     merge_new_keys(spark, path, rows, key)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch into its own ``batch_id`` partition, replacing only that partition.
+
+    A micro-batch replayed after a failure rewrites the same partition, so the
+    table holds each batch once without reading what is already there.
+    """
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`write_batch`, without the batch column."""
+    return spark.read.parquet(path).drop("batch_id")

@@ -28,13 +28,14 @@ def arriving(tmp_path, small):
 def test_stream_decode_equals_batch_and_survives_restart(spark, arriving, small, tmp_path):
     out = str(tmp_path / "decode")
     stream_records.stream_decode(spark, arriving, out)
-    first = spark.read.parquet(f"{out}/images").toPandas()
+    first = spark.read.parquet(f"{out}/images").drop("batch_id").toPandas()
     stream_records.stream_decode(spark, arriving, out)
-    again = spark.read.parquet(f"{out}/images").toPandas()
+    again = spark.read.parquet(f"{out}/images").drop("batch_id").toPandas()
     batch = records.decode_image_records(spark, small).toPandas()
     cols = ["record_id", "file_name", "split", "record_no", "label"]
     assert rows_of(first, cols) == rows_of(batch, cols) == rows_of(again, cols)
     assert first.record_id.is_unique
+    assert spark.read.parquet(f"{out}/images").select("batch_id").distinct().count() > 1
     quarantine = spark.read.parquet(f"{out}/quarantine").toPandas()
     assert set(quarantine.record_id) == {r["record_id"] for r in records.quarantine_bad_records(spark, small).collect()}
 
@@ -53,3 +54,12 @@ def test_daily_counts_close_days(spark, arriving, tmp_path):
     stream_records.stream_daily(spark, arriving, out)
     closed = spark.read.parquet(f"{out}/closed_days").toPandas()
     assert not closed.duplicated(["day", "split"]).any()
+
+
+def test_decode_after_lost_checkpoint_rewrites_same_batches(spark, arriving, tmp_path):
+    out = str(tmp_path / "decode-lost")
+    stream_records.stream_decode(spark, arriving, out)
+    n = spark.read.parquet(f"{out}/images").count()
+    os.rename(f"{out}/_checkpoint", f"{out}/_checkpoint_old")
+    stream_records.stream_decode(spark, arriving, out)
+    assert spark.read.parquet(f"{out}/images").count() == n

@@ -13,7 +13,7 @@ from tessella.plans.pixels import least_squares_fit
 from tessella.session import new_work_dir
 from tessella.sources.records import is_valid, label_byte, record_status
 from tessella.sources.tables import read_if_exists
-from tessella.streaming.runner import append_new, read_batches, record_stream, run_to_completion, write_batch
+from tessella.streaming.runner import read_batches, record_stream, run_to_completion, write_batch
 
 LATE_MICROS = 86_400 * 1_000_000
 
@@ -23,10 +23,6 @@ def _quarantine_rows(batch: DataFrame) -> DataFrame:
         "record_id", "file_name", "record_no", "reason", "payload_bytes", "label_byte")
 
 
-def _quarantine(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    append_new(spark, path, _quarantine_rows(batch))
-
-
 def distinct_record_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The record stream with re-deliveries removed by the streaming state store.
 
@@ -65,28 +61,32 @@ def stream_decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_arrivals(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Per batch: row counts by (hour, split), and first arrivals of records with validity."""
+    """Row counts by (hour, split) from the raw stream, and first arrivals from the de-duplicated stream.
+
+    Two streaming queries over the same source, each with its own checkpoint;
+    both sinks are per-batch partitions, so replays and restarts add nothing.
+    """
     out = out or new_work_dir(spark, "stream-arrivals")
+    hour = F.date_trunc("hour", "loaded_at")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", "loaded_at")
+    def count_rows(batch: DataFrame, batch_id: int) -> None:
         rows = batch.groupBy(hour.alias("hour"), "split").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        existing = read_if_exists(spark, f"{out}/row_counts")
-        if existing is None or existing.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-            tagged.write.mode("append").parquet(f"{out}/row_counts")
+        write_batch(rows, f"{out}/row_counts", batch_id)
+
+    def first_arrivals(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.select("record_id", hour.alias("hour"), "split", is_valid().alias("valid"))
-        append_new(spark, f"{out}/records", firsts)
+        write_batch(firsts, f"{out}/records", batch_id)
 
-    run_to_completion(record_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_completion(record_stream(spark, folder), count_rows, f"{out}/_checkpoint_rows")
+    run_to_completion(distinct_record_stream(spark, folder), first_arrivals, f"{out}/_checkpoint_records")
     return out
 
 
 def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, first-seen records and valid records per (hour of arrival, split)."""
     out = stream_arrivals(spark, folder)
-    rows = spark.read.parquet(f"{out}/row_counts").groupBy("hour", "split").agg(F.sum("rows").alias("rows"))
-    recs = spark.read.parquet(f"{out}/records").groupBy("hour", "split").agg(
+    rows = read_batches(spark, f"{out}/row_counts").groupBy("hour", "split").agg(F.sum("rows").alias("rows"))
+    recs = read_batches(spark, f"{out}/records").groupBy("hour", "split").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("valid"), 1)).alias("valid"))
     return rows.join(recs, ["hour", "split"], "left").select(
         "hour", "split", F.col("rows").cast("bigint"),
@@ -95,50 +95,56 @@ def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Valid first arrivals with their write day and lateness; closed days are emitted once.
+    """Per-batch counts of valid first arrivals by (write day, split, on time); closed days emitted once.
 
-    The watermark trails the latest written_at seen by one day; a day whose end
-    falls behind it is closed and its counts are appended to ``closed_days``.
+    A record is on time when loaded at most a day after it was written. The
+    watermark trails the latest written_at seen by one day; a day whose end
+    falls behind it is closed and its totals are appended to ``closed_days``.
+    Closing reads only the small per-batch count table, never raw arrivals.
     """
     out = out or new_work_dir(spark, "stream-daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = (F.unix_micros("loaded_at") - F.unix_micros("written_at")) > F.lit(LATE_MICROS)
-        arrivals = batch.where(is_valid()).select(
-            "record_id", F.to_date("written_at").alias("day"), "split", (~late).alias("on_time"), "written_at")
-        append_new(spark, f"{out}/arrivals", arrivals)
+        counts = batch.where(is_valid()).groupBy(F.to_date("written_at").alias("day"), "split").agg(
+            F.count(F.when(~late, 1)).cast("bigint").alias("on_time"),
+            F.count(F.when(late, 1)).cast("bigint").alias("dropped"),
+            F.max("written_at").alias("latest"),
+        )
+        write_batch(counts, f"{out}/day_counts", batch_id)
         _close_days(spark, out)
 
-    run_to_completion(record_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_completion(distinct_record_stream(spark, folder), handle, f"{out}/_checkpoint")
     _close_days(spark, out, final=True)
     return out
 
 
-def _day_counts(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("day", "split").agg(
-        F.count(F.when(F.col("on_time"), 1)).cast("bigint").alias("on_time"),
-        F.count(F.when(~F.col("on_time"), 1)).cast("bigint").alias("dropped"))
+def _day_totals(spark: SparkSession, out: str) -> DataFrame | None:
+    counts = read_if_exists(spark, f"{out}/day_counts")
+    if counts is None:
+        return None
+    return counts.groupBy("day", "split").agg(
+        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("dropped").cast("bigint").alias("dropped"),
+        F.max("latest").alias("latest"))
 
 
 def _close_days(spark: SparkSession, out: str, final: bool = False) -> None:
-    arrivals = read_if_exists(spark, f"{out}/arrivals")
-    if arrivals is None:
+    totals = _day_totals(spark, out)
+    if totals is None:
         return
-    counts = _day_counts(arrivals)
     if not final:
-        mark = arrivals.agg(F.max("written_at").alias("m")).first()["m"]
-        closed_before = F.date_add(F.col("day"), 1) <= F.to_date(F.lit(mark) - F.expr("INTERVAL 1 DAY"))
-        counts = counts.where(closed_before)
+        mark = totals.agg(F.max("latest")).first()[0]
+        totals = totals.where(F.date_add(F.col("day"), 1) <= F.to_date(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
     emitted = read_if_exists(spark, f"{out}/closed_days")
     if emitted is not None:
-        counts = counts.join(emitted.select("day", "split"), ["day", "split"], "left_anti")
-    counts.write.mode("append").parquet(f"{out}/closed_days")
+        totals = totals.join(emitted.select("day", "split"), ["day", "split"], "left_anti")
+    totals.select("day", "split", "on_time", "dropped").write.mode("append").parquet(f"{out}/closed_days")
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """On-time and late distinct valid records per (write day, split), from the stream."""
     out = stream_daily(spark, folder)
-    return _day_counts(spark.read.parquet(f"{out}/arrivals")).select("day", "split", "on_time", "dropped")
+    return _day_totals(spark, out).select("day", "split", "on_time", "dropped")
 
 
 def stream_score(spark: SparkSession, folder: str, weights_path: str, out: str | None = None) -> str:

@@ -44,9 +44,10 @@ def test_replayed_batch_adds_nothing(spark, arriving, tmp_path):
     out = str(tmp_path / "arrivals")
     stream_records.stream_arrivals(spark, arriving, out)
     n1 = spark.read.parquet(f"{out}/records").count()
-    os.rename(f"{out}/_checkpoint", f"{out}/_checkpoint_old")
+    r1 = spark.read.parquet(f"{out}/row_counts").agg({"rows": "sum"}).first()[0]
     stream_records.stream_arrivals(spark, arriving, out)
     assert spark.read.parquet(f"{out}/records").count() == n1
+    assert spark.read.parquet(f"{out}/row_counts").agg({"rows": "sum"}).first()[0] == r1
 
 
 def test_daily_counts_close_days(spark, arriving, tmp_path):
@@ -63,3 +64,11 @@ def test_decode_after_lost_checkpoint_rewrites_same_batches(spark, arriving, tmp
     os.rename(f"{out}/_checkpoint", f"{out}/_checkpoint_old")
     stream_records.stream_decode(spark, arriving, out)
     assert spark.read.parquet(f"{out}/images").count() == n
+
+
+def test_stream_scores_equal_batch_predictions(spark, small):
+    from tessella.plans import pixels
+
+    streamed = {r["record_id"]: r["predicted"] for r in stream_records.stream_score_records(spark, small).collect()}
+    batch = {r["record_id"]: r["predicted"] for r in pixels.linear_predict(spark, small).collect()}
+    assert streamed == batch

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.sources.records import RECORD_SCHEMA
-from tessella.sources.tables import merge_new_keys
 
 
 def record_stream(spark: SparkSession, folder: str, table: str = "image_records", files_per_batch: int = 1) -> DataFrame:
@@ -35,11 +34,6 @@ def run_to_completion(stream: DataFrame, handle: Callable[[DataFrame, int], None
         raise query.exception()
 
 
-def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str = "record_id") -> None:
-    """Idempotent keyed append (see :func:`merge_new_keys`)."""
-    merge_new_keys(spark, path, rows, key)
-
-
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing only that partition.
 

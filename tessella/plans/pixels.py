@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tessella.functions.featurizers import GrayPixels, WithIntercept
 from tessella.functions.pixels import gray_features
 from tessella.functions.udfs import feature_column, nearest_centre_column
 from tessella.functions.vectors import top_class
+from tessella.ml import FeatureStandardizer, GrayPixelFeaturizer, InterceptAdder, LinearClassifier
 from tessella.operators.features import moments, standardized
 from tessella.operators.linear import (
     GramSums,
@@ -308,3 +310,11 @@ def nearest_class_mean_error(spark: SparkSession, folder: str) -> DataFrame:
     pred = near.withColumn("predicted", F.element_at(lab_arr, F.col("_near.prediction") + 1))
     return error_by_split(pred)
 
+
+
+def pipeline_holdout(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:
+    """A pyspark.ml Pipeline (gray pixels, standardization, intercept, ridge) fitted on train, applied to both splits."""
+    recs = valid(spark, folder, None, ["record_id", "split", "payload"])
+    stages = [GrayPixelFeaturizer(), FeatureStandardizer(), InterceptAdder(), LinearClassifier(lam=lam)]
+    model = Pipeline(stages=stages).fit(recs.where(F.col("split") == "train"))
+    return error_by_split(model.transform(recs))

@@ -26,3 +26,25 @@ def test_standardize_intercept_and_indicators(spark, small):
     out = pipe.fit(recs).transform(recs).select("features", "indicators", "label").collect()
     assert all(len(r["features"]) == 1025 and r["features"][-1] == 1.0 for r in out)
     assert all(r["indicators"][r["label"]] == 1.0 and sum(r["indicators"]) == -8.0 for r in out)
+
+
+def test_pipeline_holdout_matches_numpy(spark, small):
+    import numpy as np
+
+    from tests.helpers import gray, valid_records
+
+    t = valid_records(small)
+    x = gray(np.stack(t.px.values))
+    tr = (t.split == "train").values
+    mean, var = x[tr].mean(0), x[tr].var(0, ddof=1)
+    xs = np.hstack([(x - mean) / np.sqrt(var + 1e-12), np.ones((len(x), 1))])
+    y = -np.ones((tr.sum(), 10))
+    y[np.arange(tr.sum()), t.label.values[tr]] = 1
+    w = np.linalg.solve(xs[tr].T @ xs[tr] + 10 * np.eye(1025), xs[tr].T @ y)
+    s = xs @ w
+    m = s.max(1, keepdims=True)
+    pred = np.argmax(s >= m - 1e-9 * np.abs(m), 1)
+    got = {r["split"]: r["errors"] for r in pixels.pipeline_holdout(spark, small).collect()}
+    for split in ("train", "test"):
+        sel = (t.split == split).values
+        assert got[split] == int((pred[sel] != t.label.values[sel]).sum())

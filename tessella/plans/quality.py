@@ -79,10 +79,12 @@ def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_images(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct records and a HyperLogLog estimate of distinct pixel contents per split."""
     v = records(spark, folder).where(is_valid()).select("split", "record_id", content_digest().alias("digest"))
-    agg = v.groupBy("split").agg(
-        F.countDistinct("record_id").alias("records"),
-        F.approx_count_distinct("digest", 0.005).alias("est"),
-    )
+    # Exact records from a narrow (split, record_id) de-duplication; the sketch
+    # runs over all valid rows, since copies add no distinct content, so only
+    # per-task HyperLogLog buffers are shuffled for it.
+    records_per_split = v.select("split", "record_id").distinct().groupBy("split").agg(F.count(F.lit(1)).alias("records"))
+    sketch = v.groupBy("split").agg(F.approx_count_distinct("digest", 0.005).alias("est"))
+    agg = records_per_split.join(sketch, "split")
     return agg.select("split", F.col("records").cast("bigint"),
                       F.least("est", "records").cast("bigint").alias("distinct_images"))
 

@@ -164,9 +164,16 @@ def assign(points: DataFrame, featurizer: Featurizer, centres: np.ndarray) -> Da
 
 
 def mllib_centres(points: DataFrame, featurizer: Featurizer, k: int, seed: int = 42, max_iter: int = 20) -> np.ndarray:
-    """Centres from Spark MLlib k-means (k-means|| start, Euclidean distance)."""
-    vecs = points.select(array_to_vector(feature_column(featurizer)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vecs)
+    """Centres from Spark MLlib k-means (k-means|| start, Euclidean distance).
+
+    The vectors are cached for the fit, so the featurizer runs once rather
+    than once per MLlib pass.
+    """
+    vecs = points.select(array_to_vector(feature_column(featurizer)).alias("features")).persist()
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vecs)
+    finally:
+        vecs.unpersist()
     return np.array([np.asarray(c) for c in model.clusterCenters()])
 
 

@@ -45,6 +45,23 @@ def indicator_matrix(labels: np.ndarray, num_classes: int, on: float = 1.0, off:
     return y
 
 
+GRAM_TASKS_CONF = "spark.tessella.gramTasks"
+
+
+def gram_tasks(spark: SparkSession) -> int:
+    """Tasks that accumulate partial Gram matrices (``spark.tessella.gramTasks``).
+
+    Every task emits one d x (d + k) partial, so fewer, larger tasks shuffle
+    less; the default of two per core keeps every core busy. Set the conf
+    explicitly under dynamic allocation, where the core count at planning time
+    can be far below the cluster's.
+    """
+    configured = spark.conf.get(GRAM_TASKS_CONF, None)
+    if configured:
+        return int(configured)
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def _gram_kernel(featurizer: Featurizer, label_col: str, group_col: str | None, num_classes: int):
     def run(batches):
         acc: dict[int, list] = {}
@@ -99,9 +116,7 @@ def gram_statistics(
     cross-validation folds or arrival days, in the same pass.
     """
     cols = list(dict.fromkeys([*featurizer.columns, label_col] + ([group_col] if group_col else [])))
-    # At most one task per core accumulates a partial Gram matrix, so the
-    # shuffle carries cores x d x (d + k) numbers, not one matrix per input split.
-    rows = df.select(*cols).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    rows = df.select(*cols).coalesce(gram_tasks(df.sparkSession))
     partial = rows.mapInArrow(
         _gram_kernel(featurizer, label_col, group_col, num_classes), PARTIAL_SCHEMA
     )

@@ -148,15 +148,15 @@ def pool(image: str, size: int, stride: int, reducer="sum", pixel_fn=None) -> Co
 
 
 def conv_features(image: str, filters: np.ndarray, alpha: float, pool_size: int, pool_stride: int,
-                  normalize: bool = True, var_const: float = 10.0) -> Column:
-    """Fused normalized correlation, rectification and sum pooling, as an image."""
+                  normalize: bool = True, var_const: float = 10.0, whitener=None) -> Column:
+    """Fused normalized (optionally whitened) correlation, rectification and sum pooling, as an image."""
     p, fc = filters.shape[1], filters.shape[3]
 
     def fn(arr):
         _, h, w, c = arr.shape
         if c != fc or h < p or w < p or h - p + 1 < pool_size or w - p + 1 < pool_size:
             return None
-        resp = kernels.correlate(arr, filters, normalize, var_const)
+        resp = kernels.correlate(arr, filters, normalize, var_const, whitener)
         return kernels.pool(kernels.rectify(resp, alpha), pool_size, pool_stride, "sum")
 
     return image_kernel(fn, image)

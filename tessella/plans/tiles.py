@@ -109,8 +109,8 @@ def zca_whiten(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "i int, j int, value double")
 
 
-def tile_conv_column(spark: SparkSession, folder: str):
-    return conv_features("image", bank(spark, folder), 0.25, 4, 2)
+def tile_conv_column(spark: SparkSession, folder: str, whitener=None):
+    return conv_features("image", bank(spark, folder), 0.25, 4, 2, whitener=whitener)
 
 
 def tile_conv_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,16 +120,35 @@ def tile_conv_features(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("fm").isNotNull()).select("tile_id", "split", "label", F.col("fm.data").alias("features"))
 
 
-def tile_conv_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Ridge classifier (lambda 10) on standardized convolution features of labelled 8x8 tiles."""
-    t = usable(spark, folder).where(
+def _labelled_8x8(spark: SparkSession, folder: str) -> DataFrame:
+    return usable(spark, folder).where(
         (F.col("image.height") == 8) & (F.col("image.width") == 8) & (F.col("image.channels") == 3)
         & F.col("label").between(0, 9)
     )
-    feats = t.select("tile_id", "split", "label", tile_conv_column(spark, folder)["data"].alias("features"))
+
+
+def _tile_classifier_errors(spark: SparkSession, folder: str, whitener=None) -> DataFrame:
+    t = _labelled_8x8(spark, folder)
+    feats = t.select("tile_id", "split", "label", tile_conv_column(spark, folder, whitener)["data"].alias("features"))
     feats = feats.persist()
     train = feats.where(F.col("split") == "train")
-    base = ArrayColumn("features", 32)
-    featurizer = WithIntercept(standardized(base, moments(train, "features")))
+    featurizer = WithIntercept(standardized(ArrayColumn("features", 32), moments(train, "features")))
     model = fit_linear(train, featurizer, lam=10.0)
     return error_by_split(model.score(feats))
+
+
+def tile_conv_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge classifier (lambda 10) on standardized convolution features of labelled 8x8 tiles."""
+    return _tile_classifier_errors(spark, folder)
+
+
+def whitened_tile_conv_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The small convolution classifier with ZCA-whitened patches.
+
+    The whitener is fitted on the normalized 3x3x3 patches of the train tiles
+    (zca_whiten) and applied to every patch before the filters, for train and
+    test alike.
+    """
+    t = usable(spark, folder).where((F.col("split") == "train") & (F.col("image.channels") == 3))
+    w, mu = fit_zca(t)
+    return _tile_classifier_errors(spark, folder, (w, mu))

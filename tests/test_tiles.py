@@ -142,3 +142,49 @@ def test_tile_conv_features_shape(spark, small):
     for t in load_tiles(small):
         if t["tile_id"] in got and t["image"]["height"] == 8 and t["image"]["width"] == 8:
             assert len(got[t["tile_id"]]["features"]) == 32
+
+
+def test_whitened_classifier_matches_numpy(spark, small):
+    rows = [t for t in load_tiles(small) if usable(t)]
+    train_patches = []
+    for t in rows:
+        img = t["image"]
+        if t["split"] == "train" and img["channels"] == 3 and min(img["height"], img["width"]) >= 3:
+            a = as_array(img)
+            for y in range(a.shape[0] - 2):
+                for x in range(a.shape[1] - 2):
+                    p = a[y:y + 3, x:x + 3, :].reshape(-1)
+                    train_patches.append((p - p.mean()) / math.sqrt(p.var(ddof=1) + 10))
+    pts = np.array(train_patches)
+    mu = pts.mean(0)
+    e, v = np.linalg.eigh(np.cov(pts, rowvar=False))
+    w = (v / np.sqrt(e + 0.1)) @ v.T
+    f = bank1(small).reshape(4, -1)
+    picked = [t for t in rows if (t["image"]["height"], t["image"]["width"], t["image"]["channels"]) == (8, 8, 3)
+              and t["label"] is not None and 0 <= t["label"] <= 9]
+    feats = []
+    for t in picked:
+        a = as_array(t["image"])
+        resp = np.zeros((6, 6, 4))
+        for y in range(6):
+            for x in range(6):
+                p = a[y:y + 3, x:x + 3, :].reshape(-1)
+                z = (p - p.mean()) / math.sqrt(p.var(ddof=1) + 10)
+                resp[y, x] = ((z - mu) @ w) @ f.T
+        r = np.concatenate([np.maximum(0, resp - 0.25), np.maximum(0, -resp - 0.25)], axis=2)
+        feats.append(np.concatenate([r[i:i + 4, j:j + 4].sum((0, 1)) for i in (0, 2) for j in (0, 2)]))
+    x = np.array(feats)
+    split = np.array([t["split"] for t in picked])
+    lab = np.array([t["label"] for t in picked])
+    tr = split == "train"
+    xs = np.hstack([(x - x[tr].mean(0)) / np.sqrt(x[tr].var(0, ddof=1) + 1e-12), np.ones((len(x), 1))])
+    y = -np.ones((tr.sum(), 10))
+    y[np.arange(tr.sum()), lab[tr]] = 1
+    wr = np.linalg.solve(xs[tr].T @ xs[tr] + 10 * np.eye(33), xs[tr].T @ y)
+    s = xs @ wr
+    m = s.max(1, keepdims=True)
+    pred = np.argmax(s >= m - 1e-9 * np.abs(m), 1)
+    got = {r["split"]: r for r in tiles.whitened_tile_conv_classifier(spark, small).collect()}
+    for sp in ("train", "test"):
+        assert got[sp]["n"] == (split == sp).sum()
+        assert got[sp]["errors"] == int((pred[split == sp] != lab[split == sp]).sum())

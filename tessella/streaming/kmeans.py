@@ -1,6 +1,7 @@
 """Streaming k-means: centres updated per micro-batch with decaying weight on the past.
 
-For each batch, every arriving valid test record is assigned to the nearest
+Re-delivered records are dropped by the stream's state store. For each
+batch, every arriving valid test record is assigned to the nearest
 current centre; cluster c's centre becomes
 ``(decay * w_c * centre_c + sum of its batch points) / (decay * w_c + n_c)``
 and its weight ``decay * w_c + n_c``. The state (centres and weights) is a
@@ -19,9 +20,10 @@ from tessella.functions.arrow import matrix_to_list
 from tessella.functions.featurizers import GrayPixels
 from tessella.operators.cluster import cluster_sums, lowest_id_start
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, once_per_record
+from tessella.sources.records import is_valid
 from tessella.sources.tables import read_if_exists
-from tessella.streaming.runner import record_stream, run_to_completion
+from tessella.streaming.records import distinct_record_stream
+from tessella.streaming.runner import run_to_completion
 
 GRAY = GrayPixels()
 
@@ -55,14 +57,17 @@ def streaming_kmeans(spark: SparkSession, folder: str, k: int = 10, decay: float
         centres, weights, last = _load_state(spark, state_path)
         if last >= batch_id:
             return
-        points = once_per_record(batch.where(is_valid() & (F.col("split") == "test")).select("record_id", "payload"))
-        points = points.persist()
+        points = batch.where(is_valid() & (F.col("split") == "test")).select("record_id", "payload").persist()
         try:
-            if centres is None:
-                centres = lowest_id_start(points, GRAY, k)
-                if len(centres) == 0:
+            if centres is None or len(centres) < k:
+                # Start (or top up, when earlier batches held fewer than k
+                # points) from the lowest-id points of this batch.
+                have = 0 if centres is None else len(centres)
+                extra = lowest_id_start(points, GRAY, k - have)
+                if have + len(extra) == 0:
                     return
-                weights = np.zeros(len(centres))
+                centres = extra if centres is None else np.vstack([centres, extra])
+                weights = np.concatenate([np.zeros(0) if weights is None else weights, np.zeros(len(extra))])
             sums = cluster_sums(points, GRAY, centres)
             mass = decay * weights + sums.size
             keep = mass > 0
@@ -72,7 +77,7 @@ def streaming_kmeans(spark: SparkSession, folder: str, k: int = 10, decay: float
         finally:
             points.unpersist()
 
-    run_to_completion(record_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_completion(distinct_record_stream(spark, folder), handle, f"{out}/_checkpoint")
     state = read_if_exists(spark, state_path)
     if state is None:
         return spark.createDataFrame([], "cluster int, batches bigint, weight double, center array<double>")

@@ -72,3 +72,31 @@ def test_stream_scores_equal_batch_predictions(spark, small):
     streamed = {r["record_id"]: r["predicted"] for r in stream_records.stream_score_records(spark, small).collect()}
     batch = {r["record_id"]: r["predicted"] for r in pixels.linear_predict(spark, small).collect()}
     assert streamed == batch
+
+
+def test_streaming_kmeans_over_several_batches(spark, arriving):
+    from tessella.streaming.kmeans import streaming_kmeans
+
+    rows = streaming_kmeans(spark, arriving).collect()
+    assert len(rows) == 10
+    assert rows[0]["batches"] >= 2
+    assert all(len(r["center"]) == 1024 and r["weight"] >= 0 for r in rows)
+
+
+def test_streaming_kmeans_tops_up_centres(spark, tmp_path, small):
+    from tessella.streaming.kmeans import streaming_kmeans
+
+    t = pq.read_table(os.path.join(small, "image_records.parquet"))
+    test_rows = t.filter(pq_filter_split(t, "test"))
+    folder = tmp_path / "few"
+    folder.mkdir()
+    pq.write_table(test_rows.slice(0, 4), folder / "image_records_0.parquet")
+    pq.write_table(test_rows.slice(4), folder / "image_records_1.parquet")
+    rows = streaming_kmeans(spark, str(folder)).collect()
+    assert len(rows) == 10
+
+
+def pq_filter_split(table, split):
+    import pyarrow.compute as pc
+
+    return pc.equal(table.column("split"), split)

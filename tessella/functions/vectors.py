@@ -38,26 +38,37 @@ def add_intercept(vec, value: float = 1.0) -> Column:
     return F.array_append(_col(vec).cast("array<double>"), F.lit(float(value)))
 
 
+def score_scale(scores) -> Column:
+    """The row's largest absolute score: the scale that relative ties are measured against.
+
+    Measuring against the top score alone would allow no tolerance when that
+    score is 0, which happens exactly when identical images carry different
+    labels and their classes tie at 0.
+    """
+    return F.array_max(F.transform(_col(scores), lambda x: F.abs(x)))
+
+
 def top_class(scores) -> Column:
-    """Index of the highest score; scores within 1e-9 relative of it go to the lower index."""
+    """Index of the highest score; scores within 1e-9 (relative to the row's score scale) go to the lower index."""
     s = _col(scores)
     m = F.array_max(s)
-    near = F.transform(s, lambda x: x >= m - F.lit(TIE_TOLERANCE) * F.abs(m))
+    tol = F.lit(TIE_TOLERANCE) * score_scale(s)
+    near = F.transform(s, lambda x: x >= m - tol)
     return (F.array_position(near, True) - 1).cast("int")
 
 
 def label_rank(scores, label) -> Column:
     """0-based rank of the label's score among all scores, highest first.
 
-    Scores equal within 1e-9 relative rank the lower class index first, so a
+    Scores equal within 1e-9 of the row's score scale rank the lower class index first, so a
     record is wrong at k exactly when its rank is k or more.
     """
     s = _col(scores)
     lab = _col(label)
     mine = F.element_at(s, lab + 1)
+    tol = F.lit(TIE_TOLERANCE) * score_scale(s)
 
     def ahead(x, j):
-        tol = F.lit(TIE_TOLERANCE) * F.greatest(F.abs(x), F.abs(mine))
         return (x > mine + tol) | ((F.abs(x - mine) <= tol) & (j < lab))
 
     return F.size(F.filter(s, ahead)).cast("int")

@@ -22,7 +22,8 @@ def numpy_fit(t, lam=0.0):
 def predict(x, w):
     s = x @ w
     m = s.max(1, keepdims=True)
-    return np.argmax(s >= m - 1e-9 * np.abs(m), axis=1), s
+    scale = np.abs(s).max(1, keepdims=True)
+    return np.argmax(s >= m - 1e-9 * scale, axis=1), s
 
 
 @pytest.mark.parametrize("which", ["tiny", "small", "odd"])

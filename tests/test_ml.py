@@ -43,7 +43,7 @@ def test_pipeline_holdout_matches_numpy(spark, small):
     w = np.linalg.solve(xs[tr].T @ xs[tr] + 10 * np.eye(1025), xs[tr].T @ y)
     s = xs @ w
     m = s.max(1, keepdims=True)
-    pred = np.argmax(s >= m - 1e-9 * np.abs(m), 1)
+    pred = np.argmax(s >= m - 1e-9 * np.abs(s).max(1, keepdims=True), 1)
     got = {r["split"]: r["errors"] for r in pixels.pipeline_holdout(spark, small).collect()}
     for split in ("train", "test"):
         sel = (t.split == split).values

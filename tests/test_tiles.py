@@ -183,7 +183,7 @@ def test_whitened_classifier_matches_numpy(spark, small):
     wr = np.linalg.solve(xs[tr].T @ xs[tr] + 10 * np.eye(33), xs[tr].T @ y)
     s = xs @ wr
     m = s.max(1, keepdims=True)
-    pred = np.argmax(s >= m - 1e-9 * np.abs(m), 1)
+    pred = np.argmax(s >= m - 1e-9 * np.abs(s).max(1, keepdims=True), 1)
     got = {r["split"]: r for r in tiles.whitened_tile_conv_classifier(spark, small).collect()}
     for sp in ("train", "test"):
         assert got[sp]["n"] == (split == sp).sum()

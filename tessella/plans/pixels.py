@@ -30,6 +30,7 @@ from tessella.operators.linear import (
     statistics_table,
 )
 from tessella.operators.metrics import error_by_split, error_counts, topk_errors
+from tessella.operators.neighbours import nearest_neighbours
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
 from tessella.sources.records import is_valid, label_byte, once_per_record
@@ -318,3 +319,22 @@ def pipeline_holdout(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDG
     stages = [GrayPixelFeaturizer(), FeatureStandardizer(), InterceptAdder(), LinearClassifier(lam=lam)]
     model = Pipeline(stages=stages).fit(recs.where(F.col("split") == "train"))
     return error_by_split(model.transform(recs))
+
+
+def knn_pixels_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid test record labelled like its nearest valid train record in gray pixel space.
+
+    Exact one-nearest-neighbour: squared Euclidean distance over the 1,024
+    gray values, ties to the lower train record_id; pixel-identical train
+    records count at distance 0. Rows whose predicted differs from label are
+    the errors.
+    """
+    # Valid rows per split, copies included: one narrow pass that sizes the blocks.
+    sizes = {r["split"]: r["count"] for r in records(spark, folder).where(is_valid()).groupBy("split").count().collect()}
+    test = valid(spark, folder, "test", ["record_id", "payload"])
+    train = valid(spark, folder, "train", ["record_id", "payload"])
+    nn = nearest_neighbours(test.select("record_id", "label", "payload"),
+                            train.select("record_id", "label", "payload"),
+                            sizes.get("test", 0), sizes.get("train", 0))
+    return nn.select("record_id", "neighbour_id", "distance", "label",
+                     F.col("neighbour_label").alias("predicted"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from tessella.plans import pixels, quality, quality_sql, records, records_sql
+from tessella.plans import pixels, pixels_sql, quality, quality_sql, records, records_sql
 from tessella.streaming import records as stream_records
 from tessella.streaming import records_sql as stream_sql
 
@@ -23,6 +23,7 @@ CASES = [
     (records.merge_image_records, records_sql.DEDUP_IMAGE_RECORDS),
     (records.decode_image_records, records_sql.DECODE_IMAGE_RECORDS),
     (pixels.gray_pixel_features, records_sql.GRAY_PIXEL_FEATURES),
+    (pixels.knn_pixels_error, pixels_sql.KNN_PIXELS_ERROR),
     (stream_records.stream_decode_records, records_sql.DECODE_IMAGE_RECORDS),
     (quality.exact_duplicate_images, quality_sql.EXACT_DUPLICATE_IMAGES),
     (quality.train_test_leakage, quality_sql.TRAIN_TEST_LEAKAGE),

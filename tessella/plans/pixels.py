@@ -33,7 +33,7 @@ from tessella.operators.metrics import error_by_split, error_counts, topk_errors
 from tessella.operators.neighbours import nearest_neighbours
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, label_byte, once_per_record
+from tessella.sources.records import is_valid, label_byte, on_utc_day, once_per_record, utc_day
 from tessella.sources.tables import read_if_exists
 
 GRAY = GrayPixels()
@@ -139,7 +139,7 @@ def daily_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the least-squares model per UTC day the records arrived."""
     model = pixel_model(spark, folder)
     test = valid(spark, folder, "test", ["record_id", "loaded_at", "payload"])
-    scored = model.score(test).withColumn("day", F.to_date("loaded_at"))
+    scored = model.score(test).withColumn("day", utc_day("loaded_at"))
     return error_counts(scored, ["day"]).select("day", "n", "errors", "error_rate")
 
 
@@ -218,13 +218,12 @@ def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAU
     work = new_work_dir(spark, "incremental-ridge")
     counted_path, stats_root = f"{work}/counted", f"{work}/stats"
     recs = records(spark, folder).where((F.col("split") == "train") & is_valid())
-    recs = recs.withColumn("_day", F.to_date("loaded_at"))
-    days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]
+    days = [r[0] for r in recs.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     sums = GramSums(np.zeros((WIDTH, WIDTH)), np.zeros((WIDTH, CLASSES)), 0)
     weights = np.zeros((WIDTH, CLASSES))
     id_schema = T.StructType([T.StructField("record_id", T.LongType())])
     for step, day in enumerate(days):
-        batch = once_per_record(recs.where(F.col("_day") == F.lit(day)).select("record_id", "payload"))
+        batch = once_per_record(recs.where(on_utc_day("loaded_at", day)).select("record_id", "payload"))
         counted = read_if_exists(spark, counted_path, id_schema)
         if counted is not None:
             batch = batch.join(counted, "record_id", "left_anti")

@@ -9,7 +9,7 @@ from tessella.functions.pixels import decoded_image, payload_bytes
 from tessella.functions.vectors import indicator_positions, label_indicators, positions_text, unit_hash
 from tessella.plans.common import label_names, records, valid
 from tessella.session import new_work_dir
-from tessella.sources.records import RECORD_COLUMNS, once_per_record, record_status
+from tessella.sources.records import RECORD_COLUMNS, on_utc_day, once_per_record, record_status, utc_day
 from tessella.sources.tables import merge_new_keys
 
 LATE_SECONDS = 86_400
@@ -149,11 +149,11 @@ def merge_image_records(spark: SparkSession, folder: str) -> DataFrame:
     Each batch inserts the record_ids the target lacks and leaves the others
     alone, so replaying any batch is a no-op.
     """
-    recs = records(spark, folder).withColumn("_day", F.to_date("loaded_at"))
+    recs = records(spark, folder)
     target = new_work_dir(spark, "merged")
-    days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]
+    days = [r[0] for r in recs.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        batch = recs.where(F.col("_day") == F.lit(day)).select(*RECORD_COLUMNS)
+        batch = recs.where(on_utc_day("loaded_at", day)).select(*RECORD_COLUMNS)
         merge_new_keys(spark, target, batch, "record_id")
     return spark.read.parquet(target).select(*RECORD_COLUMNS)
 

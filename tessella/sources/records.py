@@ -9,6 +9,8 @@ The same record may be delivered more than once (identical rows that share a
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,3 +133,18 @@ def record_status(records: DataFrame) -> DataFrame:
         payload_length().cast("int").alias("payload_bytes"),
         label_byte().alias("label_byte"),
     )
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def on_utc_day(ts: str, day: datetime.date) -> Column:
+    """``ts`` falls on UTC ``day``, as a range on the raw column so the scan can prune row groups."""
+    start = datetime.datetime.combine(day, datetime.time(0), tzinfo=datetime.timezone.utc)
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + datetime.timedelta(days=1)))

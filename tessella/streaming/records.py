@@ -11,7 +11,7 @@ from tessella.functions.pixels import decoded_image
 from tessella.operators.linear import LinearModel
 from tessella.plans.pixels import least_squares_fit
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, label_byte, record_status
+from tessella.sources.records import is_valid, label_byte, record_status, utc_day
 from tessella.sources.tables import read_if_exists
 from tessella.streaming.runner import read_batches, record_stream, run_to_completion, write_batch
 
@@ -106,7 +106,7 @@ def stream_daily(spark: SparkSession, folder: str, out: str | None = None) -> st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = (F.unix_micros("loaded_at") - F.unix_micros("written_at")) > F.lit(LATE_MICROS)
-        counts = batch.where(is_valid()).groupBy(F.to_date("written_at").alias("day"), "split").agg(
+        counts = batch.where(is_valid()).groupBy(utc_day("written_at").alias("day"), "split").agg(
             F.count(F.when(~late, 1)).cast("bigint").alias("on_time"),
             F.count(F.when(late, 1)).cast("bigint").alias("dropped"),
             F.max("written_at").alias("latest"),
@@ -134,7 +134,7 @@ def _close_days(spark: SparkSession, out: str, final: bool = False) -> None:
         return
     if not final:
         mark = totals.agg(F.max("latest")).first()[0]
-        totals = totals.where(F.date_add(F.col("day"), 1) <= F.to_date(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
+        totals = totals.where(F.date_add(F.col("day"), 1) <= utc_day(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
     emitted = read_if_exists(spark, f"{out}/closed_days")
     if emitted is not None:
         totals = totals.join(emitted.select("day", "split"), ["day", "split"], "left_anti")

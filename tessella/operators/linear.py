@@ -62,7 +62,8 @@ def gram_tasks(spark: SparkSession) -> int:
     return 2 * spark.sparkContext.defaultParallelism
 
 
-def _gram_kernel(featurizer: Featurizer, label_col: str, group_col: str | None, num_classes: int):
+def _gram_kernel(featurizer: Featurizer, label_col: str, group_col: str | None, num_classes: int,
+                 weight_col: str | None = None):
     def run(batches):
         acc: dict[int, list] = {}
         for batch in batches:
@@ -70,20 +71,29 @@ def _gram_kernel(featurizer: Featurizer, label_col: str, group_col: str | None,
                 continue
             x = featurizer.matrix(batch)
             y = indicator_matrix(batch.column(label_col).to_numpy(zero_copy_only=False), num_classes)
+            if weight_col is None:
+                w = np.ones(batch.num_rows)
+            else:
+                w = batch.column(weight_col).to_numpy(zero_copy_only=False).astype(np.float64)
             if group_col is None:
                 groups = np.zeros(batch.num_rows, dtype=np.int64)
             else:
                 groups = batch.column(group_col).to_numpy(zero_copy_only=False).astype(np.int64)
             for g in np.unique(groups):
                 sel = groups == g
-                xs, ys = x[sel], y[sel]
+                xs, ys, ws = x[sel], y[sel], w[sel]
                 slot = acc.get(int(g))
                 if slot is None:
                     d = x.shape[1]
                     slot = acc[int(g)] = [np.zeros((d, d)), np.zeros((d, num_classes)), 0]
-                slot[0] += xs.T @ xs
-                slot[1] += xs.T @ ys
-                slot[2] += int(sel.sum())
+                if weight_col is None:
+                    slot[0] += xs.T @ xs
+                    slot[1] += xs.T @ ys
+                else:
+                    xw = xs * ws[:, None]
+                    slot[0] += xw.T @ xs
+                    slot[1] += xw.T @ ys
+                slot[2] += int(round(ws.sum()))
         for g, (gram, xty, n) in acc.items():
             d = gram.shape[0]
             yield pa.RecordBatch.from_arrays(
@@ -108,17 +118,20 @@ def gram_statistics(
     label_col: str = "label",
     num_classes: int = 10,
     group_col: str | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Summed sufficient statistics per group: rows (grp, row, v).
 
     Row i < d holds [G[i, :], B[i, :]] with G = X^T X and B = X^T Y; row -1
     holds [n]. ``group_col`` (integer) keeps separate sums per value, e.g.
-    cross-validation folds or arrival days, in the same pass.
+    cross-validation folds or arrival days, in the same pass. ``weight_col``
+    (integer) multiplies each row's contribution, n included.
     """
-    cols = list(dict.fromkeys([*featurizer.columns, label_col] + ([group_col] if group_col else [])))
+    extra = [c for c in (group_col, weight_col) if c]
+    cols = list(dict.fromkeys([*featurizer.columns, label_col, *extra]))
     rows = df.select(*cols).coalesce(gram_tasks(df.sparkSession))
     partial = rows.mapInArrow(
-        _gram_kernel(featurizer, label_col, group_col, num_classes), PARTIAL_SCHEMA
+        _gram_kernel(featurizer, label_col, group_col, num_classes, weight_col), PARTIAL_SCHEMA
     )
     return sum_arrays_by_key(partial, ["grp", "row"])
 
@@ -216,12 +229,14 @@ def fit_linear(
     lam: float = 0.0,
     label_col: str = "label",
     num_classes: int = 10,
+    weight_col: str | None = None,
 ) -> LinearModel:
-    """Fit W minimizing ||XW - Y||^2 + lam ||W||^2 over the rows of ``df``."""
+    """Fit W minimizing ||XW - Y||^2 + lam ||W||^2 over the rows of ``df`` (weighted by ``weight_col``)."""
     width = featurizer.width()
     if width is None:
         raise ValueError("featurizer width must be known to fit")
-    stats = collect_gram(gram_statistics(df, featurizer, label_col, num_classes), width, num_classes)
+    stats = collect_gram(gram_statistics(df, featurizer, label_col, num_classes, weight_col=weight_col),
+                         width, num_classes)
     sums = stats.get(0, GramSums(np.zeros((width, width)), np.zeros((width, num_classes)), 0))
     return LinearModel(solve(sums, lam), featurizer, sums.n, lam)
 

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tessella.functions.vectors import label_rank
 
 
-def error_counts(df: DataFrame, by: list[str], label: str = "label", predicted: str = "predicted") -> DataFrame:
-    """Per group: n, errors (predicted != label) and error_rate (null when n = 0)."""
+def error_counts(df: DataFrame, by: list[str], label: str = "label", predicted: str = "predicted",
+                 weight: str | None = None) -> DataFrame:
+    """Per group: n, errors (predicted != label) and error_rate (null when n = 0).
+
+    With ``weight``, each row counts that many times (see ``copy_weighted``).
+    """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col(predicted) != F.col(label), 1).otherwise(0)).cast("bigint").alias("errors"),
+        F.sum(w).alias("n"),
+        F.sum(F.when(F.col(predicted) != F.col(label), w).otherwise(0)).cast("bigint").alias("errors"),
     ).withColumn("error_rate", rate("errors", "n"))
 
 
@@ -20,11 +25,12 @@ def rate(num: str, den: str):
     return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 
 
-def error_by_split(df: DataFrame, splits=("train", "test"), label: str = "label", predicted: str = "predicted") -> DataFrame:
+def error_by_split(df: DataFrame, splits=("train", "test"), label: str = "label", predicted: str = "predicted",
+                   weight: str | None = None) -> DataFrame:
     """One row per listed split, present even when it has no rows (n 0, rate null)."""
     spark = df.sparkSession
     frame = spark.createDataFrame([(s,) for s in splits], "split string")
-    counts = error_counts(df, ["split"], label, predicted)
+    counts = error_counts(df, ["split"], label, predicted, weight)
     return (
         frame.join(counts, "split", "left")
         .select(

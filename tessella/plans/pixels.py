@@ -33,7 +33,15 @@ from tessella.operators.metrics import error_by_split, error_counts, topk_errors
 from tessella.operators.neighbours import nearest_neighbours
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, label_byte, on_utc_day, once_per_record, utc_day
+from tessella.sources.records import (
+    COPY_WEIGHT,
+    copy_weighted,
+    is_valid,
+    label_byte,
+    on_utc_day,
+    once_per_record,
+    utc_day,
+)
 from tessella.sources.tables import read_if_exists
 
 GRAY = GrayPixels()
@@ -56,10 +64,15 @@ def scored_records(spark: SparkSession, folder: str, model: LinearModel, columns
 
 
 def linear_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and test error of the least-squares gray-pixel classifier."""
-    model = pixel_model(spark, folder)
-    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
-    return error_by_split(scored)
+    """Train and test error of the least-squares gray-pixel classifier.
+
+    The fit and the error counts both run on copy-weighted rows, which count
+    every record_id once without shuffling the payload of any record whose id
+    does not repeat.
+    """
+    rows = copy_weighted(records(spark, folder), ["record_id", "split", "payload"])
+    model = fit_linear(rows.where(F.col("split") == "train"), GRAY, 0.0, weight_col=COPY_WEIGHT)
+    return error_by_split(model.score(rows), weight=COPY_WEIGHT)
 
 
 def _stored_weights(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:

@@ -148,3 +148,38 @@ def on_utc_day(ts: str, day: datetime.date) -> Column:
     """``ts`` falls on UTC ``day``, as a range on the raw column so the scan can prune row groups."""
     start = datetime.datetime.combine(day, datetime.time(0), tzinfo=datetime.timezone.utc)
     return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(start + datetime.timedelta(days=1)))
+
+
+COPY_WEIGHT = "copy_weight"
+ID_ROW_BYTES = 48  # generous in-memory size of one (record_id, copies) row of a broadcast hash table
+
+
+def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid records with a ``copy_weight`` column that makes sums count each record_id once.
+
+    Every valid row is kept where it is read, with weight 1, so unrepeated
+    records are never shuffled. One copy of each repeated record_id is added
+    with weight 1 - copies. Copies are identical, so for any per-row value f,
+    the sum of weight * f equals the sum of f over records taken once per
+    record_id (counts, Gram sums, error counts).
+
+    Only record ids are shuffled to find the repeated ones. They are broadcast
+    when their measured size fits ``spark.sql.autoBroadcastJoinThreshold``;
+    beyond it they are joined by shuffle.
+    """
+    spark = records.sparkSession
+    keep = columns or ["record_id", "file_name", "split", "record_no", "payload"]
+    if "payload" not in keep:
+        keep = [*keep, "payload"]
+    rows = records.where(is_valid()).select(*keep)
+    weighted = rows.withColumn(COPY_WEIGHT, F.lit(1))
+    copies = rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    copies = copies.persist()
+    repeated = copies.count()
+    if repeated > 0:
+        limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b"))
+        side = F.broadcast(copies) if 0 < repeated * ID_ROW_BYTES <= limit else copies
+        extra = once_per_record(rows.join(side, "record_id").select(*keep, "_copies"))
+        weighted = weighted.unionByName(
+            extra.select(*keep, (F.lit(1) - F.col("_copies")).cast("int").alias(COPY_WEIGHT)))
+    return weighted.withColumn("label", label_byte().cast("int"))

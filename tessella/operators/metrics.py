@@ -42,14 +42,19 @@ def error_by_split(df: DataFrame, splits=("train", "test"), label: str = "label"
     )
 
 
-def topk_errors(df: DataFrame, ks, by: list[str], scores: str = "scores", label: str = "label") -> DataFrame:
-    """Top-k misclassification: wrong at k when the label's rank is k or more."""
-    ranked = df.withColumn("_rank", label_rank(scores, label))
+def topk_errors(df: DataFrame, ks, by: list[str], scores: str = "scores", label: str = "label",
+                weight: str | None = None) -> DataFrame:
+    """Top-k misclassification: wrong at k when the label's rank is k or more.
+
+    With ``weight``, each row counts that many times (see ``copy_weighted``).
+    """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    ranked = df.select(*by, label_rank(scores, label).alias("_rank"), w.alias("_w"))
     karr = F.array(*[F.lit(int(k)) for k in ks])
-    exploded = ranked.select(*by, "_rank", F.explode(karr).alias("k"))
+    exploded = ranked.select(*by, "_rank", "_w", F.explode(karr).alias("k"))
     return exploded.groupBy(*by, "k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("_rank") >= F.col("k"), 1).otherwise(0)).cast("bigint").alias("errors"),
+        F.sum("_w").alias("n"),
+        F.sum(F.when(F.col("_rank") >= F.col("k"), F.col("_w")).otherwise(0)).cast("bigint").alias("errors"),
     ).withColumn("error_rate", rate("errors", "n"))
 
 

@@ -53,9 +53,18 @@ CV_FOLDS = 5
 
 
 def pixel_model(spark: SparkSession, folder: str, lam: float = 0.0) -> LinearModel:
-    """Least squares (lam = 0, minimum norm) or ridge on gray pixels of valid train records."""
-    train = valid(spark, folder, "train", ["record_id", "payload"])
-    return fit_linear(train, GRAY, lam)
+    """Least squares (lam = 0, minimum norm) or ridge on gray pixels of valid train records.
+
+    The split filter comes first so it reaches the scan; copy weights count
+    each record_id once without shuffling unrepeated payloads.
+    """
+    train = copy_weighted(records(spark, folder).where(F.col("split") == "train"), ["record_id", "payload"])
+    return fit_linear(train, GRAY, lam, weight_col=COPY_WEIGHT)
+
+
+def weighted_scores(spark: SparkSession, folder: str, model: LinearModel) -> DataFrame:
+    """Scores of copy-weighted valid rows of both splits: for counts, not per-record output."""
+    return model.score(copy_weighted(records(spark, folder), ["record_id", "split", "payload"]))
 
 
 def scored_records(spark: SparkSession, folder: str, model: LinearModel, columns=None) -> DataFrame:
@@ -70,9 +79,8 @@ def linear_pixels(spark: SparkSession, folder: str) -> DataFrame:
     every record_id once without shuffling the payload of any record whose id
     does not repeat.
     """
-    rows = copy_weighted(records(spark, folder), ["record_id", "split", "payload"])
-    model = fit_linear(rows.where(F.col("split") == "train"), GRAY, 0.0, weight_col=COPY_WEIGHT)
-    return error_by_split(model.score(rows), weight=COPY_WEIGHT)
+    model = pixel_model(spark, folder)
+    return error_by_split(weighted_scores(spark, folder, model), weight=COPY_WEIGHT)
 
 
 def _stored_weights(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:
@@ -113,8 +121,7 @@ def _all_splits(spark: SparkSession, df: DataFrame, extra: list[tuple], extra_sc
 def classification_error_topk(spark: SparkSession, folder: str) -> DataFrame:
     """Top-1, top-2 and top-3 error of the least-squares model on both splits."""
     model = pixel_model(spark, folder)
-    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
-    errs = topk_errors(scored, [1, 2, 3], ["split"])
+    errs = topk_errors(weighted_scores(spark, folder, model), [1, 2, 3], ["split"], weight=COPY_WEIGHT)
     frame = [(s, k) for s in ("train", "test") for k in (1, 2, 3)]
     return _all_splits(spark, errs, frame, "split string, k int", ["split", "k"])
 
@@ -122,8 +129,8 @@ def classification_error_topk(spark: SparkSession, folder: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Records per (split, true class, predicted class) with both class names."""
     model = pixel_model(spark, folder)
-    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
-    counts = scored.groupBy("split", "label", "predicted").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    scored = weighted_scores(spark, folder, model)
+    counts = scored.groupBy("split", "label", "predicted").agg(F.sum(COPY_WEIGHT).cast("bigint").alias("count"))
     names = F.broadcast(label_names(spark, folder))
     a = names.select(F.col("label"), F.col("name").alias("label_name"))
     b = names.select(F.col("label").alias("predicted"), F.col("name").alias("predicted_name"))
@@ -135,8 +142,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def per_class_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error rate of the least-squares model for each (split, true class)."""
     model = pixel_model(spark, folder)
-    scored = scored_records(spark, folder, model, ["record_id", "split", "payload"])
-    errs = error_counts(scored, ["split", "label"])
+    errs = error_counts(weighted_scores(spark, folder, model), ["split", "label"], weight=COPY_WEIGHT)
     names = F.broadcast(label_names(spark, folder))
     return errs.join(names, "label", "left").select("split", "label", "name", "n", "errors", "error_rate")
 

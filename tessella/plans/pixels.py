@@ -164,32 +164,38 @@ def daily_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def gram_statistics_table(spark: SparkSession, folder: str) -> DataFrame:
     """X^T X (i <= j), X^T Y and n over valid train records, as (block, i, j, value)."""
-    train = valid(spark, folder, "train", ["record_id", "payload"])
-    return statistics_table(gram_statistics(train, GRAY), WIDTH)
+    train = _weighted_train(spark, folder)
+    return statistics_table(gram_statistics(train, GRAY, weight_col=COPY_WEIGHT), WIDTH)
+
 
+def _sums(spark: SparkSession, df: DataFrame, group_col: str | None = None,
+          weight_col: str | None = None) -> dict[int, GramSums]:
+    return collect_gram(gram_statistics(df, GRAY, group_col=group_col, weight_col=weight_col), WIDTH, CLASSES)
 
-def _sums(spark: SparkSession, df: DataFrame, group_col: str | None = None) -> dict[int, GramSums]:
-    return collect_gram(gram_statistics(df, GRAY, group_col=group_col), WIDTH, CLASSES)
+
+def _weighted_train(spark: SparkSession, folder: str) -> DataFrame:
+    return copy_weighted(records(spark, folder).where(F.col("split") == "train"), ["record_id", "payload"])
 
 
 def ridge_lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test error for every distinct penalty in the run settings, from one Gram pass."""
     params = spark.read.parquet(table_path(folder, "run_params"))
     lams = sorted(r[0] for r in params.where(F.col("lambda").isNotNull()).select("lambda").distinct().collect())
-    train = valid(spark, folder, "train", ["record_id", "payload"])
-    sums = _sums(spark, train).get(0)
+    sums = _sums(spark, _weighted_train(spark, folder), weight_col=COPY_WEIGHT).get(0)
     if sums is None or not lams:
         return spark.createDataFrame([], "lambda double, split string, n bigint, errors bigint, error_rate double")
     weights = [solve(sums, lam) for lam in lams]
-    scored = stacked_scores(valid(spark, folder, None, ["record_id", "split", "payload"]), GRAY, weights)
+    rows = copy_weighted(records(spark, folder), ["record_id", "split", "payload"])
+    scored = stacked_scores(rows, GRAY, weights)
     per_model = F.array(
         *[F.struct(F.lit(float(lam)).alias("lambda"), top_class(model_scores("all_scores", m, CLASSES)).alias("p"))
           for m, lam in enumerate(lams)]
     )
-    long = scored.select("split", "label", F.explode(per_model).alias("m")).select(
-        "split", "label", F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted")
+    long = scored.select("split", "label", COPY_WEIGHT, F.explode(per_model).alias("m")).select(
+        "split", "label", COPY_WEIGHT, F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted")
     )
-    return error_counts(long, ["lambda", "split"]).select("lambda", "split", "n", "errors", "error_rate")
+    return error_counts(long, ["lambda", "split"], weight=COPY_WEIGHT).select(
+        "lambda", "split", "n", "errors", "error_rate")
 
 
 def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tessella.llm.text import stored, window_hashes
 
 WINDOW = 8  # template words of a run
+MIN_WORDS = 5  # shorter questions are too common to tell a leak
 MIN_SHARE = 0.6  # of a question's runs that a document must hold
 BLOCK = 4_000_000  # distinct runs of questions that one pass over the documents looks for
 UNITS = frozenset(
@@ -53,13 +54,6 @@ def template(text: str | None) -> tuple[list[str], list[str]]:
     return words, values
 
 
-def template_runs(text: str | None, size: int = WINDOW) -> tuple[np.ndarray, list[str]]:
-    """Hashes of the runs of ``size`` template words, and the slot values of all words."""
-    words, values = template(text)
-    hashes = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-    return window_hashes(hashes, size), values
-
-
 _RUNS = "id bigint, at int, size int, run bigint, slots array<string>"
 
 
@@ -72,7 +66,7 @@ def _runs(texts: DataFrame, sizes: list[int], wanted=None) -> DataFrame:
                 words, values = template(text)
                 hashes = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
                 for size in sizes if wanted is not None else [min(WINDOW, len(words))]:
-                    found = window_hashes(hashes, size).view(np.int64) if size else np.zeros(0, np.int64)
+                    found = window_hashes(hashes, max(size, MIN_WORDS)).view(np.int64)
                     at = np.arange(len(found))
                     if wanted is not None and len(found):
                         near = np.minimum(np.searchsorted(wanted.value, found), len(wanted.value) - 1)
@@ -97,9 +91,9 @@ def contaminated(
     """Pairs of a document and a question that it holds: doc_id, item_id, share, changed_slots.
 
     ``share``: of the question's distinct runs, those in the document. ``changed_slots``: slot
-    values of the question that differ in the document; 0 for a literal copy. A question of fewer
-    than WINDOW words is one run. Questions and texts that are null or without words match
-    nothing, as do rows without an id. Rows repeated under one id count once. Documents are read
+    values of the question that differ in the document; 0 for a literal copy. A question of
+    MIN_WORDS to WINDOW words is one run. Shorter or null questions and texts match nothing, as do
+    rows without an id. Rows repeated under one id count once. Documents are read
     once for every BLOCK distinct runs, so any number of questions is searched whole.
     """
     spark = documents.sparkSession

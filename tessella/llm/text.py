@@ -48,6 +48,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """A narrow stored table, marked for broadcast if it has at most BROADCAST_ROWS rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a narrow lookup table that has one row per key.
 
@@ -55,5 +60,4 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "le
     ``rows`` stay where they are. A longer table meets them in a shuffled join, both of whose
     sides Spark can split when a key is hot.
     """
-    table = stored(table, "lookup")
-    return rows.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, on, how)
+    return rows.join(lookup(stored(table, "lookup")), on, how)

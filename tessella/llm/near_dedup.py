@@ -27,7 +27,7 @@ BANDS, ROWS = 32, 4  # two texts of similarity 0.75 agree on no band once in 200
 SKETCH_BITS = 512
 MAX_ODD_BITS = 104  # 57 expected at similarity 0.75; more than this once in about 100,000 pairs
 CENTRES = 3
-LARGE_BUCKET = 100
+LARGE_BUCKET = 8
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

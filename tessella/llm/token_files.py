@@ -1,7 +1,8 @@
 """Documents as token ids in binary files, with compact document boundaries.
 
-A file holds the ids of its documents one after another as little-endian unsigned 32-bit
-integers, then the documents' ids and ends as Elias-Fano codes, then the sizes of both codes.
+A file holds the ids of its documents one after another as little-endian unsigned integers, of 16
+bits if the vocabulary allows and else of 32, then the documents' ids and ends as Elias-Fano codes,
+then the sizes of both codes and of an id.
 Files follow each other in document order.
 """
 
@@ -25,7 +26,7 @@ from tessella.session import new_work_dir
 
 END_ID = 1
 CACHED_WORDS = 1_000_000  # words whose ids a task remembers
-_FOOT = "<qq8s"  # sizes of both codes, and _MAGIC
+_FOOT = "<qqq8s"  # sizes of both codes and of an id, and _MAGIC
 _MAGIC = b"TOKENS01"
 
 
@@ -36,7 +37,7 @@ class TokenFile:
         where, name = file_system(path)
         self._file = where.open_input_file(name)
         size = self._file.size()
-        owners, ends, magic = struct.unpack(_FOOT, self._file.read_at(struct.calcsize(_FOOT), size - struct.calcsize(_FOOT)))
+        owners, ends, self._width, magic = struct.unpack(_FOOT, self._file.read_at(struct.calcsize(_FOOT), size - struct.calcsize(_FOOT)))
         if magic != _MAGIC:
             raise ValueError(f"{path} is not a token file")
         start = size - struct.calcsize(_FOOT) - ends - owners
@@ -46,14 +47,15 @@ class TokenFile:
     def document(self, i: int) -> np.ndarray:
         """Token ids of the i-th document."""
         start = self.ends.select(i - 1) if i else 0
-        return np.frombuffer(self._file.read_at(4 * (self.ends.select(i) - start), 4 * start), "<u4")
+        data = self._file.read_at(self._width * (self.ends.select(i) - start), self._width * start)
+        return np.frombuffer(data, f"<u{self._width}")
 
-    def documents(self) -> Iterator[tuple[int, int, bytes]]:
-        """(doc_id, start, ids as bytes) of every document, read one after another."""
+    def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(doc_id, start, ids) of every document, read one after another."""
         self._file.seek(0)
         start = 0
         for doc_id, end in zip(self.doc_ids.values().tolist(), self.ends.values().tolist()):
-            yield doc_id, start, self._file.read(4 * (end - start))
+            yield doc_id, start, np.frombuffer(self._file.read(self._width * (end - start)), f"<u{self._width}")
             start = end
 
     def close(self) -> None:
@@ -68,15 +70,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self.width = 2 if self._tokenizer.get_vocab_size() <= 2**16 else 4
         one, other, both = self._encode(["one", "other", "one other"])
         self._by_word = one + other == both
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as little-endian unsigned integers of ``width`` bytes."""
         for text in texts:
             if not self._by_word:
                 yield self._encode([(text or b"").decode("utf-8", "replace")])[0]
@@ -99,8 +102,6 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, doc_id:
     have no place in that order and are left out. ``tokenizer`` is a file each executor can read.
     A task that is run again writes a new file, and only files of the rows returned count.
     """
-    end = np.array([END_ID], "<u4").tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, owners, ends, total = None, [], [], 0
         where, target = file_system(folder)
@@ -114,14 +115,14 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, doc_id:
                 out = where.open_output_stream(f"{target}/{path}")
             owners.append(batch.column(0).to_numpy())
             for ids in encoder.encode(batch.column(1).to_pylist()):
-                out.write(ids + end)
-                total += len(ids) // 4 + 1
+                out.write(ids + END_ID.to_bytes(encoder.width, "little"))
+                total += len(ids) // encoder.width + 1
                 ends.append(total)
         if encoder is None:
             return
         owners = np.concatenate(owners)
         codes = [EliasFano.encode(owners).to_bytes(), EliasFano.encode(ends).to_bytes()]
-        out.write(b"".join(codes) + struct.pack(_FOOT, *map(len, codes), _MAGIC))
+        out.write(b"".join(codes) + struct.pack(_FOOT, *map(len, codes), encoder.width, _MAGIC))
         out.close()
         yield pa.RecordBatch.from_pydict({
             "path": [f"{folder}/{path}"], "first_doc_id": [int(owners[0])], "n_documents": [len(ends)], "n_tokens": [total]
@@ -147,7 +148,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, offset in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = TokenFile(path)
-                rows = [(doc, offset + start, len(ids) // 4, zlib.crc32(ids)) for doc, start, ids in tokens.documents()]
+                rows = [(doc, offset + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())) for doc, start, ids in tokens.documents()]
                 tokens.close()
                 names = ["doc_id", "start", "n_tokens", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessella.llm.text import SPACES, lookup_join, stored, window_hashes
 
@@ -53,7 +54,7 @@ def measure_text(text: bytes | None) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf("struct<" + ",".join(f"{name}:bigint" for name in MEASURES) + ">")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def _measures(texts: pa.Array) -> pa.Array:
     rows = np.array([measure_text(t) for t in texts.to_pylist()], np.int64).reshape(-1, len(MEASURES))
     return pa.StructArray.from_arrays([pa.array(column) for column in rows.T.copy()], list(MEASURES))

@@ -67,7 +67,8 @@ def stream_arrivals(spark: SparkSession, folder: str, out: str | None = None) ->
     both sinks are per-batch partitions, so replays and restarts add nothing.
     """
     out = out or new_work_dir(spark, "stream-arrivals")
-    hour = F.date_trunc("hour", "loaded_at")
+    micros = F.unix_micros("loaded_at")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))  # of UTC, whatever the session's zone
 
     def count_rows(batch: DataFrame, batch_id: int) -> None:
         rows = batch.groupBy(hour.alias("hour"), "split").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -115,7 +116,6 @@ def stream_daily(spark: SparkSession, folder: str, out: str | None = None) -> st
         _close_days(spark, out)
 
     run_to_completion(distinct_record_stream(spark, folder), handle, f"{out}/_checkpoint")
-    _close_days(spark, out, final=True)
     return out
 
 
@@ -128,13 +128,12 @@ def _day_totals(spark: SparkSession, out: str) -> DataFrame | None:
         F.max("latest").alias("latest"))
 
 
-def _close_days(spark: SparkSession, out: str, final: bool = False) -> None:
+def _close_days(spark: SparkSession, out: str) -> None:
     totals = _day_totals(spark, out)
     if totals is None:
         return
-    if not final:
-        mark = totals.agg(F.max("latest")).first()[0]
-        totals = totals.where(F.date_add(F.col("day"), 1) <= utc_day(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
+    mark = totals.agg(F.max("latest")).first()[0]
+    totals = totals.where(F.date_add(F.col("day"), 1) <= utc_day(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
     emitted = read_if_exists(spark, f"{out}/closed_days")
     if emitted is not None:
         totals = totals.join(emitted.select("day", "split"), ["day", "split"], "left_anti")

@@ -11,13 +11,16 @@ from tessella.sources.records import RECORD_SCHEMA
 
 
 def record_stream(spark: SparkSession, folder: str, table: str = "image_records", files_per_batch: int = 1) -> DataFrame:
-    """The record table's files as a stream, oldest file first, with the fixed schema."""
+    """The record table as a stream, oldest file first, with the fixed schema.
+
+    The table is one file or a folder of part files. ``files_per_batch`` sets the size of a
+    micro-batch; raise it for tables of many files.
+    """
     return (
         spark.readStream.schema(RECORD_SCHEMA)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(folder)
+        .parquet(f"{folder}/{table}.[p]arquet")  # as a pattern, the path may also be a single file
     )
 
 

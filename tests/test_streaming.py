@@ -18,10 +18,11 @@ def arriving(tmp_path, small):
     t = pq.read_table(os.path.join(small, "image_records.parquet")).sort_by("loaded_at")
     step = (t.num_rows + 3) // 4
     folder = tmp_path / "arriving"
-    folder.mkdir()
+    table = folder / "image_records.parquet"
+    table.mkdir(parents=True)
     for i in range(4):
-        pq.write_table(t.slice(i * step, step), folder / f"image_records_{i}.parquet")
-    pq.write_table(t.slice(0, 20), folder / "image_records_9.parquet")  # a re-delivered slice
+        pq.write_table(t.slice(i * step, step), table / f"part-{i}.parquet")
+    pq.write_table(t.slice(0, 20), table / "part-9.parquet")  # a re-delivered slice
     return str(folder)
 
 
@@ -89,9 +90,10 @@ def test_streaming_kmeans_tops_up_centres(spark, tmp_path, small):
     t = pq.read_table(os.path.join(small, "image_records.parquet"))
     test_rows = t.filter(pq_filter_split(t, "test"))
     folder = tmp_path / "few"
-    folder.mkdir()
-    pq.write_table(test_rows.slice(0, 4), folder / "image_records_0.parquet")
-    pq.write_table(test_rows.slice(4), folder / "image_records_1.parquet")
+    table = folder / "image_records.parquet"
+    table.mkdir(parents=True)
+    pq.write_table(test_rows.slice(0, 4), table / "part-0.parquet")
+    pq.write_table(test_rows.slice(4), table / "part-1.parquet")
     rows = streaming_kmeans(spark, str(folder)).collect()
     assert len(rows) == 10
 

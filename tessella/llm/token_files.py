@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tessella.llm.text import stored
 from tessella.session import new_work_dir
 
 END_ID = 1
-CACHED_WORDS = 1_000_000  # words whose ids a task remembers
+CACHED_WORDS = 1_000_000  # words whose ids a worker process remembers
 _FOOT = "<qqq8s"  # sizes of both codes and of an id, and _MAGIC
 _MAGIC = b"TOKENS01"
 
@@ -94,42 +95,61 @@ class WordEncoder:
             yield b"".join(map(self._known.__getitem__, words))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; the tasks of a worker process share it and its words."""
+    return WordEncoder(path)
+
+
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode texts and write them below ``folder``; one row per file: path, first_doc_id, n_documents, n_tokens.
 
     Each document is followed by END_ID; a null or empty text is that id alone. Documents lie in
     ascending order of their integer id, rows of one id next to each other; rows without an id
-    have no place in that order and are left out. ``tokenizer`` is a file each executor can read.
+    have no place in that order and are left out. Texts are encoded where they are read, and only
+    their token ids move. ``tokenizer`` is a file that the driver and each executor can read.
     A task that is run again writes a new file, and only files of the rows returned count.
     """
+    width = word_encoder(tokenizer).width
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).where("doc_id is not null")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = np.unique(np.array(rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts), np.float64))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        for batch in batches:
+            file = np.searchsorted(bounds, batch.column(0).to_numpy().astype(np.float64)).astype(np.int32)
+            ids = pa.array(encoder.encode(batch.column(1).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(file), batch.column(0), ids], ["file", "doc_id", "ids"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, owners, ends, total = None, [], [], 0
+        out, owners, ends, total = None, [], [], 0
         where, target = file_system(folder)
         path = f"tokens-{uuid.uuid4().hex}.bin"
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if encoder is None:
-                encoder = WordEncoder(tokenizer)
+            if out is None:
                 where.create_dir(target, recursive=True)
                 out = where.open_output_stream(f"{target}/{path}")
-            owners.append(batch.column(0).to_numpy())
-            for ids in encoder.encode(batch.column(1).to_pylist()):
-                out.write(ids + END_ID.to_bytes(encoder.width, "little"))
-                total += len(ids) // encoder.width + 1
+            owners.append(batch.column("doc_id").to_numpy())
+            for ids in batch.column("ids"):
+                out.write(ids.as_buffer())
+                out.write(END_ID.to_bytes(width, "little"))
+                total += len(ids.as_buffer()) // width + 1
                 ends.append(total)
-        if encoder is None:
+        if out is None:
             return
         owners = np.concatenate(owners)
         codes = [EliasFano.encode(owners).to_bytes(), EliasFano.encode(ends).to_bytes()]
-        out.write(b"".join(codes) + struct.pack(_FOOT, *map(len, codes), encoder.width, _MAGIC))
+        out.write(b"".join(codes) + struct.pack(_FOOT, *map(len, codes), width, _MAGIC))
         out.close()
         yield pa.RecordBatch.from_pydict({
             "path": [f"{folder}/{path}"], "first_doc_id": [int(owners[0])], "n_documents": [len(ends)], "n_tokens": [total]
         })
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    ordered = rows.where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = rows.mapInArrow(encode, "file int, doc_id bigint, ids binary")
+    ordered = encoded.repartitionById(parts, "file").sortWithinPartitions("doc_id")
     return stored(ordered.mapInArrow(write, "path string, first_doc_id bigint, n_documents bigint, n_tokens bigint"), "token-files")
 
 

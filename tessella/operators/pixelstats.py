@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tessella.functions.arrow import binary_rows, matrix_to_list
 from tessella.operators.reduce import sum_arrays_by_key
-from tessella.sources.records import RECORD_BYTES
+from tessella.sources.records import COPY_WEIGHT, RECORD_BYTES
 
 PLANE = 1024
 
@@ -26,102 +27,66 @@ def _pixels(batch) -> np.ndarray:
     return raw[:, 1:]
 
 
-def byte_histogram(df: DataFrame, key: str = "split") -> DataFrame:
-    """Counts of each byte value per (key, channel), from the payload's three planes."""
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("channel", T.IntegerType()),
-                           T.StructField("value", T.IntegerType()), T.StructField("count", T.LongType())])
+def _value_counts(df: DataFrame, schema: str, count) -> DataFrame:
+    """Histograms of copy-weighted rows by split.
 
+    ``count`` takes (rows, 3,072) pixel bytes and returns {channel: counts by value}; channel is
+    None if the counts have no channel. Each task sends one row for each value it has seen.
+    """
     def run(batches):
         acc: dict = {}
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            px = _pixels(b)
-            keys = np.asarray(b.column(key).to_pylist(), dtype=object)
-            for k in np.unique(keys):
-                sel = px[keys == k]
-                for c in range(3):
-                    h = np.bincount(sel[:, c * PLANE:(c + 1) * PLANE].reshape(-1), minlength=256)
-                    acc[(k, c)] = acc.get((k, c), 0) + h
-        for (k, c), h in acc.items():
-            nz = np.flatnonzero(h)
-            yield pa.RecordBatch.from_pydict({key: [k] * len(nz), "channel": pa.array(np.full(len(nz), c, np.int32)),
-                                              "value": pa.array(nz.astype(np.int32)), "count": pa.array(h[nz].astype(np.int64))})
-
-    partial = df.select(key, "payload").mapInArrow(run, schema)
-    return partial.groupBy(key, "channel", "value").agg(F.sum("count").cast("bigint").alias("count"))
-
-
-def channel_moments(df: DataFrame, key: str = "split") -> DataFrame:
-    """Per (key, channel): n_values, exact integer sum and sum of squares, min and max."""
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("channel", T.IntegerType()),
-                           T.StructField("n", T.LongType()), T.StructField("s1", T.LongType()),
-                           T.StructField("s2", T.LongType()), T.StructField("lo", T.IntegerType()),
-                           T.StructField("hi", T.IntegerType())])
+            splits, weights = np.asarray(b.column("split").to_pylist(), dtype=object), b.column(COPY_WEIGHT).to_numpy()
+            for split, weight in set(zip(splits, weights.tolist())):
+                for channel, found in count(_pixels(b)[(splits == split) & (weights == weight)]).items():
+                    acc[split, channel] = acc.get((split, channel), 0) + weight * found
+        for (split, channel), h in acc.items():
+            values = np.flatnonzero(h)
+            columns = {"split": [split] * len(values), "channel": pa.array([channel] * len(values), pa.int32()),
+                       "value": pa.array(values.astype(np.int32)), "count": pa.array(h[values].astype(np.int64))}
+            yield pa.RecordBatch.from_pydict({k: v for k, v in columns.items() if k in keys or k == "count"})
 
-    def run(batches):
-        acc: dict = {}
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            px = _pixels(b).astype(np.int64)
-            keys = np.asarray(b.column(key).to_pylist(), dtype=object)
-            for k in np.unique(keys):
-                sel = px[keys == k]
-                for c in range(3):
-                    v = sel[:, c * PLANE:(c + 1) * PLANE]
-                    cur = acc.get((k, c), [0, 0, 0, 255, 0])
-                    acc[(k, c)] = [cur[0] + v.size, cur[1] + int(v.sum()), cur[2] + int((v * v).sum()),
-                                   min(cur[3], int(v.min())), max(cur[4], int(v.max()))]
-        if acc:
-            ks = list(acc)
-            yield pa.RecordBatch.from_pydict({
-                key: [k for k, _ in ks], "channel": pa.array([c for _, c in ks], pa.int32()),
-                "n": pa.array([acc[x][0] for x in ks], pa.int64()), "s1": pa.array([acc[x][1] for x in ks], pa.int64()),
-                "s2": pa.array([acc[x][2] for x in ks], pa.int64()), "lo": pa.array([acc[x][3] for x in ks], pa.int32()),
-                "hi": pa.array([acc[x][4] for x in ks], pa.int32())})
+    keys = [c.split()[0] for c in schema.split(", ")]
+    partial = df.select("split", COPY_WEIGHT, "payload").mapInArrow(run, f"{schema}, count bigint")
+    return partial.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count")).where("count > 0")
+
+
+def byte_histogram(df: DataFrame) -> DataFrame:
+    """Counts of each byte value per split and channel over copy-weighted rows."""
+    def count(px: np.ndarray) -> dict:
+        return {c: np.bincount(px[:, c * PLANE:(c + 1) * PLANE].reshape(-1), minlength=256) for c in range(3)}
+
+    return _value_counts(df, "split string, channel int, value int", count)
+
+
+def gray_histogram(df: DataFrame) -> DataFrame:
+    """Counts of each gray value per split over copy-weighted rows, in thousandths."""
+    def count(px: np.ndarray) -> dict:
+        red, green, blue = px.reshape(-1, 3, PLANE).transpose(1, 0, 2).astype(np.int32)
+        return {None: np.bincount((299 * red + 587 * green + 114 * blue).reshape(-1), minlength=255_001)}
 
-    partial = df.select(key, "payload").mapInArrow(run, schema)
-    dec = T.DecimalType(38, 0)
-    return partial.groupBy(key, "channel").agg(
-        F.sum(F.col("n").cast(dec)).alias("n"), F.sum(F.col("s1").cast(dec)).alias("s1"),
-        F.sum(F.col("s2").cast(dec)).alias("s2"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-    )
+    return _value_counts(df, "split string, value int", count)
 
 
 def class_pixel_sums(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key group: n and the summed 3,072 pixel values in (y, x, c) order."""
-    schema = T.StructType([*(T.StructField(k, df.schema[k].dataType) for k in keys),
-                           T.StructField("n", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType()))])
-    arrow_schema = pa.schema(
-        [*(pa.field(k, pa.string() if df.schema[k].dataType == T.StringType() else pa.int32()) for k in keys),
-         pa.field("n", pa.int64()), pa.field("v", pa.list_(pa.float64()))]
-    )
+    """Per key group of copy-weighted rows: n and the summed 3,072 pixel values in (y, x, c) order."""
+    schema = T.StructType([*(df.schema[k] for k in keys), T.StructField("v", T.ArrayType(T.DoubleType()))])
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         acc: dict = {}
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            px = _pixels(b).astype(np.float64)
-            inter = px.reshape(-1, 3, PLANE).transpose(0, 2, 1).reshape(-1, 3 * PLANE)
-            cols = [b.column(k).to_pylist() for k in keys]
-            tags = list(zip(*cols))
+            px = _pixels(b).astype(np.float64).reshape(-1, 3, PLANE).transpose(0, 2, 1).reshape(-1, 3 * PLANE)
+            weights = b.column(COPY_WEIGHT).to_numpy().astype(np.float64)
             groups: dict = {}
-            for i, t in enumerate(tags):
-                groups.setdefault(t, []).append(i)
-            for t, rows in groups.items():
-                cur = acc.get(t)
-                s = inter[rows].sum(axis=0)
-                acc[t] = (len(rows), s) if cur is None else (cur[0] + len(rows), cur[1] + s)
+            for i, key in enumerate(zip(*(b.column(k).to_pylist() for k in keys))):
+                groups.setdefault(key, []).append(i)
+            for key, rows in groups.items():
+                acc[key] = acc.get(key, 0) + np.append(weights[rows] @ px[rows], weights[rows].sum())
         if acc:
-            ts = list(acc)
-            data = {k: [t[i] for t in ts] for i, k in enumerate(keys)}
-            data["n"] = pa.array([acc[t][0] for t in ts], pa.int64())
-            data["v"] = matrix_to_list(np.vstack([acc[t][1] for t in ts]))
+            data = dict(zip(keys, map(list, zip(*acc)))) | {"v": matrix_to_list(np.vstack(list(acc.values())))}
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
-    partial = df.select(*keys, "payload").mapInArrow(run, schema)
-    counts = partial.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
-    sums = sum_arrays_by_key(partial, keys).withColumnRenamed("v", "sum")
-    return counts.join(sums, keys)
+    sums = sum_arrays_by_key(df.select(*keys, COPY_WEIGHT, "payload").mapInArrow(run, schema), keys)
+    n = F.element_at("v", -1).cast("bigint")
+    return sums.select(*keys, n.alias("n"), F.slice("v", 1, 3 * PLANE).alias("sum")).where("n > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tessella.sources.records import read_records, valid_records
 
@@ -15,15 +15,16 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, table_path(folder, "image_records"))
 
 
-def valid(spark: SparkSession, folder: str, split: str | None = None, columns: list[str] | None = None) -> DataFrame:
+def valid(spark: SparkSession, folder: str, split: str | None = None, columns: list[str] | None = None, **derived: Column) -> DataFrame:
     """Decodable records once per record_id, optionally of one split.
 
-    The split filter is applied before de-duplication, so it reaches the scan.
+    The split filter is applied before de-duplication, so it reaches the scan, and so are the
+    ``derived`` columns, so the payload they need stays where it is read.
     """
     recs = records(spark, folder)
     if split is not None:
         recs = recs.where(recs.split == split)
-    return valid_records(recs, columns)
+    return valid_records(recs, columns, **derived)
 
 
 def label_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ from tessella.operators.linear import (
 )
 from tessella.operators.metrics import error_by_split, error_counts, topk_errors
 from tessella.operators.neighbours import nearest_neighbours
+from tessella.operators.pixelstats import class_pixel_sums
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
 from tessella.sources.records import (
@@ -205,10 +206,8 @@ def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:
     the total minus its fold, solved on the driver; one more pass scores
     every record under the models of its own fold.
     """
-    train = valid(spark, folder, "train", ["record_id", "payload"]).withColumn(
-        "fold", F.pmod(F.col("record_id"), F.lit(CV_FOLDS))
-    )
-    by_fold = _sums(spark, train, "fold")
+    train = _weighted_train(spark, folder).withColumn("fold", F.pmod(F.col("record_id"), F.lit(CV_FOLDS)))
+    by_fold = _sums(spark, train, "fold", weight_col=COPY_WEIGHT)
     total = None
     for s in by_fold.values():
         total = s if total is None else total + s
@@ -226,12 +225,12 @@ def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:
           for m, lam in enumerate(CV_PENALTIES)]
     )
     long = scored.withColumn("_models", per_model).select(
-        F.col("fold").cast("int").alias("fold"), "label", F.explode("_models").alias("m")
-    ).select("fold", "label", F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted"))
-    errs = error_counts(long, ["lambda", "fold"]).select("lambda", "fold", "n", "errors").persist()
-    totals = errs.groupBy("lambda").agg(F.sum("errors").alias("total")).orderBy("total", "lambda").first()
-    best = totals["lambda"] if totals is not None else None
-    return errs.select("lambda", "fold", "n", "errors", (F.col("lambda") == F.lit(best)).alias("best"))
+        F.col("fold").cast("int").alias("fold"), "label", COPY_WEIGHT, F.explode("_models").alias("m")
+    ).select("fold", "label", COPY_WEIGHT, F.col("m.lambda").alias("lambda"), F.col("m.p").alias("predicted"))
+    errs = [tuple(r) for r in error_counts(long, ["lambda", "fold"], weight=COPY_WEIGHT).select("lambda", "fold", "n", "errors").collect()]
+    totals = {lam: sum(e[3] for e in errs if e[0] == lam) for lam in CV_PENALTIES}
+    best = min(totals, key=lambda lam: (totals[lam], lam))
+    return spark.createDataFrame([(*e, e[0] == best) for e in errs], "lambda double, fold int, n bigint, errors bigint, best boolean")
 
 
 def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:
@@ -304,9 +303,8 @@ def feature_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def pixel_pca_spectrum(spark: SparkSession, folder: str, ranks: int = 20) -> DataFrame:
     """Leading eigenvalues of the gray-pixel sample covariance of train records, with shares of the trace."""
-    train = valid(spark, folder, "train", ["record_id", "payload"])
     aug = WithIntercept(GRAY)
-    stats = collect_gram(gram_statistics(train, aug), WIDTH + 1, CLASSES).get(0)
+    stats = collect_gram(gram_statistics(_weighted_train(spark, folder), aug, weight_col=COPY_WEIGHT), WIDTH + 1, CLASSES).get(0)
     if stats is None or stats.n < 2:
         return spark.createDataFrame([], "rank int, eigenvalue double, explained double")
     n = stats.n
@@ -321,20 +319,16 @@ def pixel_pca_spectrum(spark: SparkSession, folder: str, ranks: int = 20) -> Dat
 
 def nearest_class_mean_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error per split when each record takes the label of the nearest train class-mean image."""
-    train = valid(spark, folder, "train", ["record_id", "payload"])
-    means = (
-        train.groupBy("label").agg(Summarizer.mean(array_to_vector(gray_features())).alias("m"))
-        .select("label", vector_to_array("m").alias("m")).orderBy("label").collect()
-    )
+    means = class_pixel_sums(_weighted_train(spark, folder), ["label"]).orderBy("label").collect()
     labels = np.array([r["label"] for r in means], dtype=np.int32)
-    centres = np.array([np.asarray(r["m"]) for r in means]) if means else np.zeros((0, WIDTH))
+    colour = np.array([np.asarray(r["sum"]) / r["n"] for r in means]).reshape(-1, WIDTH, 3)
+    centres = colour @ np.array([0.299, 0.587, 0.114])  # the gray of a mean image is the mean of the gray images
     bc = spark.sparkContext.broadcast(centres)
-    v = valid(spark, folder, None, ["record_id", "split", "payload"])
+    v = copy_weighted(records(spark, folder), ["record_id", "split", "payload"])
     lab_arr = F.array(*[F.lit(int(x)) for x in labels]) if len(labels) else F.array().cast("array<int>")
     near = v.withColumn("_near", nearest_centre_column(GRAY, bc))
     pred = near.withColumn("predicted", F.element_at(lab_arr, F.col("_near.prediction") + 1))
-    return error_by_split(pred)
-
+    return error_by_split(pred, weight=COPY_WEIGHT)
 
 
 def pipeline_holdout(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:

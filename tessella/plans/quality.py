@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.pixels import constant_pixel, gray_features
+from tessella.functions.pixels import constant_pixel
 from tessella.operators.duplicates import near_content_pairs
-from tessella.operators.pixelstats import byte_histogram, channel_moments, class_pixel_sums
+from tessella.operators.pixelstats import byte_histogram, class_pixel_sums, gray_histogram
 from tessella.plans.common import label_names, records, valid
-from tessella.sources.records import content_digest, is_valid
+from tessella.sources.records import content_digest, copy_weighted, is_valid
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def digests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records once each with the digest of their pixel bytes (payload dropped)."""
-    v = valid(spark, folder, None, ["record_id", "split", "payload"])
-    return v.select("record_id", "split", "label", content_digest().alias("digest"))
+    return valid(spark, folder, None, ["record_id", "split"], digest=content_digest()).select("record_id", "split", "label", "digest")
 
 
 def exact_duplicate_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +62,9 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Record pairs (a < b) whose pixels differ by 1 to 3 at most, everywhere."""
-    v = valid(spark, folder, None, ["record_id", "split", "payload"]).withColumn("digest", content_digest())
-    contents = v.groupBy("digest").agg(F.first("payload").alias("payload"))
-    near = near_content_pairs(contents)
-    ids = v.select("record_id", "split", "digest")
+    rows = records(spark, folder).where(is_valid()).select("payload", content_digest().alias("digest"))
+    near = near_content_pairs(rows.groupBy("digest").agg(F.first("payload").alias("payload")))
+    ids = digests(spark, folder)
     a = ids.select(F.col("record_id").alias("ra"), F.col("split").alias("sa"), F.col("digest").alias("da"))
     b = ids.select(F.col("record_id").alias("rb"), F.col("split").alias("sb"), F.col("digest").alias("db"))
     pairs = near.join(a, "da").join(b, "db")
@@ -90,31 +88,35 @@ def approx_distinct_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_gray_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate gray-value quantiles per split (rank error well under 1% of n)."""
-    v = valid(spark, folder, None, ["record_id", "split", "payload"])
-    values = v.select("split", F.explode(gray_features()).alias("g"))
-    qs = F.percentile_approx("g", list(QUANTILES), 10000)
-    got = values.groupBy("split").agg(qs.alias("vals"))
-    qarr = F.array(*[F.lit(q) for q in QUANTILES])
-    return got.select("split", F.posexplode(F.arrays_zip(qarr.alias("q"), F.col("vals").alias("value"))).alias("i", "z")) \
-        .select("split", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+    """Gray-value quantiles per split: the smallest value that a share q of all values doesn't exceed.
+
+    Gray values are whole thousandths, so their counts hold at most 255,001 rows a split.
+    """
+    counts = gray_histogram(copy_weighted(records(spark, folder), ["record_id", "split", "payload"]))
+    upto = Window.partitionBy("split").orderBy("value")
+    ranked = counts.select("split", "value", F.sum("count").over(upto).alias("upto"), F.sum("count").over(Window.partitionBy("split")).alias("n"))
+    wanted = ranked.withColumn("q", F.explode(F.array(*map(F.lit, QUANTILES)))).where(F.col("upto") >= F.col("q") * F.col("n"))
+    return wanted.groupBy("split", "q").agg((F.min("value") / 1000).alias("value"))
 
 
 def constant_images(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records whose 3,072 pixel bytes all hold one value."""
-    v = valid(spark, folder, None, ["record_id", "split", "payload"])
-    return v.select("record_id", "split", "label", constant_pixel("payload").alias("value")).where(
-        F.col("value").isNotNull())
+    v = valid(spark, folder, None, ["record_id", "split"], value=constant_pixel("payload"))
+    return v.select("record_id", "split", "label", "value").where(F.col("value").isNotNull())
 
 
 def pixel_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-value counts per split and colour channel over valid records."""
-    return byte_histogram(valid(spark, folder, None, ["record_id", "split", "payload"]))
+    return byte_histogram(copy_weighted(records(spark, folder), ["record_id", "split", "payload"]))
 
 
 def pixel_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per split and channel: value count, mean, population stddev, min and max."""
-    m = channel_moments(valid(spark, folder, None, ["record_id", "split", "payload"]))
+    value, count = F.col("value").cast("decimal(38,0)"), F.col("count").cast("decimal(38,0)")
+    m = pixel_histogram(spark, folder).groupBy("split", "channel").agg(
+        F.sum("count").alias("n"), F.sum((value * count).cast("decimal(38,0)")).alias("s1"),
+        F.sum((value * value * count).cast("decimal(38,0)")).alias("s2"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+    )
     n = F.col("n").cast("double")
     mean = F.col("s1").cast("double") / n
     var = ((F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / F.col("n")).cast("double")
@@ -125,8 +127,7 @@ def pixel_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_image_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Mean colour image of each (split, class), 3,072 values in (y, x, c) order."""
-    v = valid(spark, folder, None, ["record_id", "split", "payload"])
-    sums = class_pixel_sums(v, ["split", "label"])
+    sums = class_pixel_sums(copy_weighted(records(spark, folder), ["record_id", "split", "payload"]), ["split", "label"])
     names = F.broadcast(label_names(spark, folder))
     mean = F.transform("sum", lambda x: x / F.col("n"))
     return sums.join(names, "label", "left").select("split", "label", "name", "n", mean.alias("mean_image"))

@@ -9,7 +9,7 @@ from tessella.functions.pixels import decoded_image, payload_bytes
 from tessella.functions.vectors import indicator_positions, label_indicators, positions_text, unit_hash
 from tessella.plans.common import label_names, records, valid
 from tessella.session import new_work_dir
-from tessella.sources.records import RECORD_COLUMNS, on_utc_day, once_per_record, record_status, utc_day
+from tessella.sources.records import RECORD_COLUMNS, is_valid, label_byte, on_utc_day, once_per_record, record_status, utc_day
 from tessella.sources.tables import merge_new_keys
 
 LATE_SECONDS = 86_400
@@ -118,9 +118,10 @@ def first_record_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The valid record with the lowest record_no in each file, with pixel facts.
 
     min over a struct led by record_no is an ordinary partial aggregate, so a
-    file holding a large share of all rows does not skew one task.
+    file holding a large share of all rows does not skew one task. Copies of a
+    record do not change a minimum, so none have to be removed first.
     """
-    v = valid(spark, folder, None, ["record_id", "file_name", "record_no", "payload"])
+    v = records(spark, folder).where(is_valid()).withColumn("label", label_byte().cast("int"))
     first = v.groupBy("file_name").agg(F.min(F.struct("record_no", "record_id", "label", "payload")).alias("r"))
     b = payload_bytes(F.col("r.payload"))
     return first.select(

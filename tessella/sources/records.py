@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessella.session import new_work_dir
+
 RECORD_BYTES = 3073
 IMAGE_SIDE = 32
 IMAGE_CHANNELS = 3
@@ -112,17 +114,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(compute_partitions(df.sparkSession))
 
 
-def valid_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def valid_records(records: DataFrame, columns: list[str] | None = None, **derived: Column) -> DataFrame:
     """Decodable records, once per ``record_id``, with an int ``label`` column.
 
     ``columns`` narrows the rows before the de-duplicating shuffle; the
     payload is kept by default because every featurizer starts from it.
+    The label and the ``derived`` columns are computed where a row is read, so
+    the payload is shuffled only if a later step still asks for it.
     """
     keep = columns or ["record_id", "file_name", "split", "record_no", "payload"]
     if "payload" not in keep:
         keep = [*keep, "payload"]
-    rows = records.where(is_valid()).select(*keep)
-    return once_per_record(rows).withColumn("label", label_byte().cast("int"))
+    facts = {"label": label_byte().cast("int"), **derived}
+    return once_per_record(records.where(is_valid()).select(*keep, *[c.alias(name) for name, c in facts.items()]))
 
 
 def record_status(records: DataFrame) -> DataFrame:
@@ -151,7 +155,6 @@ def on_utc_day(ts: str, day: datetime.date) -> Column:
 
 
 COPY_WEIGHT = "copy_weight"
-ID_ROW_BYTES = 48  # generous in-memory size of one (record_id, copies) row of a broadcast hash table
 
 
 def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -163,9 +166,8 @@ def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataF
     the sum of weight * f equals the sum of f over records taken once per
     record_id (counts, Gram sums, error counts).
 
-    Only record ids are shuffled to find the repeated ones. They are broadcast
-    when their measured size fits ``spark.sql.autoBroadcastJoinThreshold``;
-    beyond it they are joined by shuffle.
+    Only record ids are shuffled to find the repeated ones. These are stored as
+    a narrow table, whose size tells Spark whether a broadcast join is safe.
     """
     spark = records.sparkSession
     keep = columns or ["record_id", "file_name", "split", "record_no", "payload"]
@@ -174,12 +176,8 @@ def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataF
     rows = records.where(is_valid()).select(*keep)
     weighted = rows.withColumn(COPY_WEIGHT, F.lit(1))
     copies = rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    copies = copies.persist()
-    repeated = copies.count()
-    if repeated > 0:
-        limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b"))
-        side = F.broadcast(copies) if 0 < repeated * ID_ROW_BYTES <= limit else copies
-        extra = once_per_record(rows.join(side, "record_id").select(*keep, "_copies"))
-        weighted = weighted.unionByName(
-            extra.select(*keep, (F.lit(1) - F.col("_copies")).cast("int").alias(COPY_WEIGHT)))
+    path = new_work_dir(spark, "repeated-records")
+    copies.write.parquet(path)
+    extra = once_per_record(rows.join(spark.read.schema(copies.schema).parquet(path), "record_id").select(*keep, "_copies"))
+    weighted = weighted.unionByName(extra.select(*keep, (F.lit(1) - F.col("_copies")).cast("int").alias(COPY_WEIGHT)))
     return weighted.withColumn("label", label_byte().cast("int"))

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tessella.plans import quality
+from tessella.plans import records as records_jobs
 from tessella.plans.common import records
 from tessella.sources.records import COPY_WEIGHT, copy_weighted
 
@@ -47,3 +49,21 @@ def test_weights_match_distinct_records(spark, odd):
         (F.length("payload") == 3073) & (F.conv(F.hex(F.substring("payload", 1, 1)), 16, 10).cast("int") <= 9)
     ).groupBy("split").agg(F.countDistinct("record_id").alias("n")).collect()}
     assert got == want
+
+
+def test_repeated_records_under_any_broadcast_limit(spark, odd):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in ("64MB", "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            test_weights_match_distinct_records(spark, odd)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_narrow_answers_do_not_shuffle_payloads(spark, tiny):
+    for job in (records_jobs.class_balance, records_jobs.label_indicator_table, records_jobs.down_sample,
+                quality.exact_duplicate_images, quality.label_conflicts, quality.constant_images):
+        plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+        below = [line for line in plan.splitlines() if "Aggregate" in line and "payload" in line and "first(payload" in line]
+        assert not below, job.__name__

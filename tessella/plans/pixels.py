@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessella.functions.arrow import matrix_to_list
-from tessella.functions.featurizers import GrayPixels, WithIntercept
+from tessella.functions.featurizers import ArrayColumn, GrayPixels, WithIntercept
 from tessella.functions.pixels import gray_features
 from tessella.functions.udfs import feature_column, nearest_centre_column
 from tessella.functions.vectors import top_class
 from tessella.ml import FeatureStandardizer, GrayPixelFeaturizer, InterceptAdder, LinearClassifier
 from tessella.operators.features import moments, standardized
+from tessella.operators.image import grayscale
 from tessella.operators.linear import (
     GramSums,
     LinearModel,
@@ -34,6 +35,7 @@ from tessella.operators.neighbours import nearest_neighbours
 from tessella.operators.pixelstats import class_pixel_sums
 from tessella.plans.common import label_names, records, table_path, valid
 from tessella.session import new_work_dir
+from tessella.sources.cifar import read_cifar
 from tessella.sources.records import (
     COPY_WEIGHT,
     copy_weighted,
@@ -84,6 +86,17 @@ def linear_pixels(spark: SparkSession, folder: str) -> DataFrame:
     return error_by_split(weighted_scores(spark, folder, model), weight=COPY_WEIGHT)
 
 
+def errors_from_image_files(spark: SparkSession, path: str) -> DataFrame:
+    """Train the gray-pixel classifier on the binary image files in ``path``/train and score those in both folders.
+
+    Rows are (split, n, errors, error_rate); files are read in parallel, in parts of whole records.
+    """
+    scans = {split: read_cifar(spark, f"{path}/{split}").select(
+        F.lit(split).alias("split"), "label", grayscale("image")["data"].alias("gray")) for split in ("train", "test")}
+    model = fit_linear(scans["train"], ArrayColumn("gray", WIDTH))
+    return error_by_split(model.score(scans["train"].union(scans["test"])))
+
+
 def _stored_weights(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:
     out = new_work_dir(spark, name)
     model.weights_table(spark).write.parquet(out)

@@ -14,6 +14,7 @@ true: its trailing partial record is skipped).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,17 +37,20 @@ class RecordRange(InputPartition):
     first_id: int
 
 
-def _filesystem(path: str):
+def file_system(path: str):
+    """The pyarrow file system of a path or URI (``file:``, ``hdfs:``, ``s3a:``, ...) and the path in it."""
     import pyarrow.fs as pafs
 
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    if path.startswith("file:") or "://" not in path:
+        return pafs.LocalFileSystem(), re.sub("^file:/*", "/", path)
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _list_files(path: str) -> list[tuple[str, int]]:
     """(path, size) of every regular file under ``path``, sorted by path."""
     import pyarrow.fs as pafs
 
-    fs, root = _filesystem(path)
+    fs, root = file_system(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [(root, info.size)]
@@ -80,7 +84,7 @@ class CifarReader(DataSourceReader):
     def partitions(self):
         parts = []
         next_id = 0
-        fs, root = _filesystem(self.path)
+        fs, root = file_system(self.path)
         prefix = root.rstrip("/") + "/"
         for path, size in _list_files(self.path):
             whole, rest = divmod(size, self.record_bytes)
@@ -94,7 +98,7 @@ class CifarReader(DataSourceReader):
         return parts
 
     def read(self, partition: RecordRange):
-        fs, _ = _filesystem(self.path)
+        fs, _ = file_system(self.path)
         rb = self.record_bytes
         with fs.open_input_file(partition.path) as f:
             f.seek(partition.first_record * rb)

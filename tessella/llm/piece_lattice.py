@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from tessella.llm.text import stored
 
 SPACE = "▁"
-BLOCK_UNITS = 8_000_000  # running units after which a task begins another block
+BLOCK_UNITS = 3_000_000  # running units after which a task begins another block
 LONGEST = 48  # characters of a unit that the lattice takes; longer ones are rare and done one by one
 # Letters with the spaces before them, or a run of anything else.
 _WORD = re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_])+|{SPACE}+")
@@ -189,14 +189,15 @@ def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text:
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
-        units = texts.column("units")[0].as_py()
-        ids: list = [None] * len(units)
-        for at, found in zip(encoded.column("at").to_pylist(), encoded.column("ids").to_pylist()):
-            ids[at] = found
-        ids = [table.best_path(unit) if found is None else found for unit, found in zip(units, ids)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for found in ids for i in found), np.int32, int(sizes.sum()))
-        firsts = np.cumsum(sizes) - sizes
+        units = texts.column("units")[0].values
+        at, found = encoded.column("at").to_numpy(), encoded.column("ids").combine_chunks()
+        left = np.setdiff1d(np.arange(len(units)), at)
+        rest = [table.best_path(units[i].as_py()) for i in left.tolist()]
+        order = np.concatenate([at, left]).astype(np.int64)  # of the units whose ids follow each other in flat
+        lengths = np.concatenate([found.value_lengths().to_numpy(), np.fromiter(map(len, rest), np.int64, len(rest))]).astype(np.int64)
+        flat = np.concatenate([found.flatten().to_numpy(), np.array([i for ids in rest for i in ids], np.int32)]).astype(np.int32)
+        sizes, firsts = np.empty(len(units), np.int64), np.empty(len(units), np.int64)
+        sizes[order], firsts[order] = lengths, np.cumsum(lengths) - lengths
         out = []
         for row in range(texts.num_rows):
             lengths = texts.column("lengths")[row].values.to_numpy()

@@ -7,7 +7,7 @@
    which two sketches differ estimate a high similarity closely, and weed out weak candidates.
 3. Remaining candidates are compared on their full sets. In each bucket all members first meet a
    few centres. Once the links found are contracted, only members of different groups are left
-   to compare, and large buckets of these are first split by a second band.
+   to compare. Texts with too many shingles that no other text has are proved unlinked first.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ BANDS, ROWS = 32, 4  # two texts of similarity 0.75 agree on no band once in 200
 SKETCH_BITS = 512
 MAX_ODD_BITS = 104  # 57 expected at similarity 0.75; more than this once in about 100,000 pairs
 CENTRES = 3
-LARGE_BUCKET = 8
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -142,23 +141,39 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _mixed(buckets: DataFrame) -> DataFrame:
-    """The buckets (key, id, component) that hold several components, with their size ``n``."""
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return lookup_join(buckets, sizes.where("low < high").select("key", "n"), ["key"], "inner")
+    """The buckets that hold several components, with the size of their smallest set."""
+    spans = buckets.groupBy("key").agg(F.min("n_shingles").alias("smallest"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return lookup_join(buckets, spans.where("low < high").select("key", "smallest"), ["key"], "inner")
 
 
-def _cross_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs within a bucket that the components found so far keep apart."""
+def _similar_enough(shared: Column, n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles are linked if ``shared`` of them are the same."""
+    return 100 * shared >= SIMILARITY * (n + m - shared)
+
+
+def _with_shared(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``mixed`` with ``shared``, the shingles of each set that occur in another set of the table."""
+    present = sets.join(lookup(stored(mixed.select(F.col("id").alias("doc_id")).distinct(), "lookup")), "doc_id", "left_semi")
+    shingles = present.select("doc_id", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    return lookup_join(mixed, alone, ["id"]).withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+
+
+def _cross_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs within a bucket that the components found so far keep apart and that may be links.
+
+    Two sets have no more in common than either shares with any other set. That proves most of the
+    merely related texts unlinked one by one, without a look at their pairs.
+    """
     component = F.coalesce("component", "id").alias("component")
-    placed = lookup_join(buckets, components.withColumnRenamed("node", "id"), ["id"]).select("key", "id", component)
-    mixed = stored(_mixed(placed), "mixed-buckets")
-    large = mixed.where(F.col("n") > LARGE_BUCKET)
-    # Similar texts nearly always agree on a second band; merely related ones rarely do.
-    second = large.join(placed.select(F.col("key").alias("other"), "id"), "id").where("key != other")
-    split = _mixed(second.select(F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "id", "component").distinct())
-    rest = stored(mixed.where(F.col("n") <= LARGE_BUCKET).union(split.select(mixed.columns)), "mixed-buckets").drop("n")
-    right = rest.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    return _ordered(rest.withColumnRenamed("id", "a").join(right, "key").where("a > b and component != component_b").select("a", "b"))
+    placed = lookup_join(buckets, components.withColumnRenamed("node", "id"), ["id"]).select("key", "id", "n_shingles", component)
+    rows = _with_shared(stored(_mixed(placed), "mixed-buckets"), sets)
+    partner = F.greatest("smallest", "shared")  # shingles that a partner has at least
+    rest = stored(_mixed(rows.where(_similar_enough(F.col("shared"), F.col("n_shingles"), partner)).drop("smallest")), "mixed-buckets").drop("smallest")
+    right = rest.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n_shingles", "shared")])
+    possible = _similar_enough(F.least("shared", "shared_b"), F.col("n_shingles"), F.col("n_shingles_b"))
+    pairs = rest.join(right, "key").where((F.col("id") > F.col("id_b")) & (F.col("component") != F.col("component_b")) & possible)
+    return _ordered(pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,10 +188,10 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     schema = "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, sketch array<bigint>"
     rows = stored(texts.mapInArrow(_sketched, schema), "sketches")
     named = rows.where("doc_id is not null and set_id is not null")
-    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.count("*").alias("n"))
+    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("n"))
     classes = stored(classes, "classes")
 
-    buckets = classes.select("id", F.explode("bands").alias("key"))
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").count().where("count > 1").select("key")
     buckets = stored(lookup_join(buckets, shared, ["key"], "left_semi"), "buckets")
     members = stored(buckets.select("id").distinct(), "members")
@@ -185,7 +200,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     sets = stored(wanted.mapInArrow(_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]), "member-sets")
 
     links = stored(_links(_centre_pairs(buckets), sketches, sets), "links")
-    more = _links(_cross_pairs(buckets, connected_components(links)), sketches, sets)
+    more = _links(_cross_pairs(buckets, connected_components(links), sets), sketches, sets)
     components = connected_components(links.union(more))
 
     known = classes.join(components.withColumnRenamed("node", "id"), "id", "left").where("n > 1 or component is not null")

@@ -5,9 +5,10 @@
 2. MinHash samples of the set are cut into bands; representatives that agree on a band are
    candidates. The samples are also folded into an odd sketch, a bitmap of parities: the bits in
    which two sketches differ estimate a high similarity closely, and weed out weak candidates.
-3. Remaining candidates are compared on their full sets. In each bucket all members first meet a
-   few centres. Once the links found are contracted, only members of different groups are left
-   to compare. Texts with too many shingles that no other text has are proved unlinked first.
+3. Remaining candidates are compared on their full sets. In each bucket all members first meet
+   a centre. Once the links found are contracted, only members of different groups are left, and
+   texts with too many shingles that no other group has are proved unlinked. The rest meet another
+   centre, and then those texts of other groups with which they share rare shingles.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ SIMILARITY = 75  # percent
 BANDS, ROWS = 32, 4  # two texts of similarity 0.75 agree on no band once in 200,000 times
 SKETCH_BITS = 512
 MAX_ODD_BITS = 104  # 57 expected at similarity 0.75; more than this once in about 100,000 pairs
-CENTRES = 3
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -130,10 +130,10 @@ def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _centre_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's centres, which random orders choose."""
-    orders = [F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"c{i}") for i in range(CENTRES)]
-    centres = lookup_join(buckets, buckets.groupBy("key").agg(*orders), ["key"], "inner")
-    return _ordered(centres.select(F.col("id").alias("a"), F.explode(F.array_distinct(F.array(*[f"c{i}" for i in range(CENTRES)]))).alias("b")))
+    """The members of a bucket with its centre, the member of highest ``rank``, if components keep them apart."""
+    highest = F.max_by(F.struct("id", "component"), F.struct("rank", "id")).alias("centre")
+    apart = lookup_join(buckets, buckets.groupBy("key").agg(highest), ["key"], "inner").where("component != centre.component")
+    return _ordered(apart.select(F.col("id").alias("a"), F.col("centre.id").alias("b")))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -152,28 +152,48 @@ def _similar_enough(shared: Column, n: Column, m: Column) -> Column:
 
 
 def _with_shared(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``mixed`` with ``shared``, the shingles of each set that occur in another set of the table."""
-    present = sets.join(lookup(stored(mixed.select(F.col("id").alias("doc_id")).distinct(), "lookup")), "doc_id", "left_semi")
-    shingles = present.select("doc_id", F.explode("shingles").alias("shingle"))
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    return lookup_join(mixed, alone, ["id"]).withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+    """``mixed`` with ``shared``, the shingles of each set that other components have as well."""
+    members = lookup(stored(mixed.select("id", "component").distinct(), "lookup"))
+    shingles = sets.withColumnRenamed("doc_id", "id").join(members, "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    spans = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    across = lookup_join(shingles.select("id", "shingle"), spans.where("low < high").select("shingle"), ["shingle"], "left_semi")
+    return lookup_join(mixed, across.groupBy("id").agg(F.count("*").alias("shared")), ["id"]).fillna(0, ["shared"])
 
 
-def _cross_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs within a bucket that the components found so far keep apart and that may be links.
+def _placed(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """``buckets`` with the component of each member, its own id if it has no links yet."""
+    known = components.toDF("id", "found")
+    return lookup_join(buckets.drop("component"), known, ["id"]).withColumn("component", F.coalesce("found", "id")).drop("found")
 
-    Two sets have no more in common than either shares with any other set. That proves most of the
-    merely related texts unlinked one by one, without a look at their pairs.
+
+def _undecided(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of mixed buckets that may have links to other components.
+
+    Texts of two components have no more in common than either shares with any other component.
+    That proves most of the merely related texts unlinked one by one, without a look at their pairs.
     """
-    component = F.coalesce("component", "id").alias("component")
-    placed = lookup_join(buckets, components.withColumnRenamed("node", "id"), ["id"]).select("key", "id", "n_shingles", component)
-    rows = _with_shared(stored(_mixed(placed), "mixed-buckets"), sets)
+    rows = _with_shared(stored(_mixed(buckets), "mixed-buckets"), sets)
     partner = F.greatest("smallest", "shared")  # shingles that a partner has at least
-    rest = stored(_mixed(rows.where(_similar_enough(F.col("shared"), F.col("n_shingles"), partner)).drop("smallest")), "mixed-buckets").drop("smallest")
-    right = rest.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n_shingles", "shared")])
-    possible = _similar_enough(F.least("shared", "shared_b"), F.col("n_shingles"), F.col("n_shingles_b"))
-    pairs = rest.join(right, "key").where((F.col("id") > F.col("id_b")) & (F.col("component") != F.col("component_b")) & possible)
-    return _ordered(pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b")))
+    return stored(rows.where(_similar_enough(F.col("shared"), F.col("n_shingles"), partner)).drop("smallest"), "undecided")
+
+
+def _cross_pairs(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs from mixed buckets that components keep apart and that may be links.
+
+    Shingles are put in order, rare ones first. Linked sets have so much in common that they
+    already share one of their first shingles, so only such pairs are made.
+    """
+    rows = _mixed(undecided).groupBy("id").agg(*[F.min(c).alias(c) for c in ("component", "n_shingles", "smallest")])
+    rows = lookup(stored(rows, "mixed-members"))
+    shingles = sets.withColumnRenamed("doc_id", "id").join(rows.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    counts = lookup_join(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), ["shingle"])
+    ordered = counts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("shingles"))
+    n, smallest = F.col("n_shingles"), F.col("smallest")
+    common = F.floor(F.greatest(SIMILARITY * n / 100, SIMILARITY * (n + smallest) / (100 + SIMILARITY)))  # with any link, at least
+    first = ordered.join(rows, "id").select("id", "component", F.explode(F.slice("shingles", F.lit(1), (n - common + 1).cast("int"))).alias("s"))
+    first = stored(first.where("s.n > 1").select("id", "component", "s.shingle"), "first-shingles")
+    pairs = first.join(first.toDF("other", "other_component", "shingle"), "shingle").where("id > other and component != other_component")
+    return _ordered(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,15 +212,19 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     classes = stored(classes, "classes")
 
     buckets = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").count().where("count > 1").select("key")
-    buckets = stored(lookup_join(buckets, shared, ["key"], "left_semi"), "buckets")
-    members = stored(buckets.select("id").distinct(), "members")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stored(lookup_join(buckets, shared, ["key"], "inner"), "buckets")
+    members = stored(buckets.groupBy("id").agg(F.sum("size").alias("met")), "members")
     sketches = stored(classes.select("id", "sketch").join(lookup(members), "id", "left_semi"), "member-sketches")
     wanted = texts.join(lookup(members).withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
     sets = stored(wanted.mapInArrow(_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]), "member-sets")
 
-    links = stored(_links(_centre_pairs(buckets), sketches, sets), "links")
-    more = _links(_cross_pairs(buckets, connected_components(links), sets), sketches, sets)
+    # The first centres are texts that meet the most others; the next share the most with other components.
+    ranked = buckets.join(lookup(members), "id").select("key", "id", F.col("id").alias("component"), "n_shingles", F.col("met").alias("rank"))
+    links = stored(_links(_centre_pairs(ranked), sketches, sets), "links")
+    undecided = _undecided(_placed(buckets, connected_components(links)), sets)
+    links = links.union(stored(_links(_centre_pairs(undecided.withColumn("rank", F.col("shared") / F.col("n_shingles"))), sketches, sets), "links"))
+    more = _links(_cross_pairs(_placed(undecided, connected_components(links)), sets), sketches, sets)
     components = connected_components(links.union(more))
 
     known = classes.join(components.withColumnRenamed("node", "id"), "id", "left").where("n > 1 or component is not null")

@@ -1,4 +1,4 @@
-"""Remove boilerplate: short lines that stand on many sites, in the minority of a text.
+"""Remove boilerplate: lines that stand on many sites, in the minority of a text.
 
 The number of sites of each line is first estimated by HyperLogLog sketches, which merge in
 partial aggregates, so a line found everywhere costs one small sketch per task. Only lines whose
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tessella.llm.text import lookup_join
 
 MIN_SITES = 10
-MAX_LINE_CHARS = 200  # longer lines are content, not boilerplate
 MAX_SHARE = 0.5  # of a text's characters; texts with more such lines are copies, not boilerplate
 SKETCH_BITS = 10
 MARGIN = 0.15  # about 4.5 standard errors of such a sketch
@@ -32,7 +31,7 @@ def widespread_lines(documents: DataFrame, text: str, site: str, min_sites: int
     lines = documents.where(F.col(site).isNotNull()).select(
         F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(_lines(F.col(text)))).alias("line")
     )
-    lines = lines.where((F.length("line") <= MAX_LINE_CHARS) & (F.trim("line") != "")).select(_key(F.col("line")).alias("key"), "site")
+    lines = lines.where(F.trim("line") != "").select(_key(F.col("line")).alias("key"), "site")
     spread = lines.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     spread = spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).persist()
     sure = spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("key")
@@ -54,9 +53,9 @@ def remove_boilerplate_lines(
     found = widespread_lines(documents, text, site, min_sites)
     # Only documents with a widespread line need their line numbers; rows are told apart by content.
     row = F.xxhash64(F.col(text), F.length(text))
-    short = documents.select(row.alias("_row"), F.posexplode(_lines(F.col(text))).alias("at", "line"))
-    short = short.where((F.length("line") <= MAX_LINE_CHARS) & (F.trim("line") != "")).select("_row", "at", _key(F.col("line")).alias("key"))
-    hits = lookup_join(short, found, ["key"], "left_semi").groupBy("_row").agg(F.array_sort(F.collect_set("at")).alias("_at"))
+    filled = documents.select(row.alias("_row"), F.posexplode(_lines(F.col(text))).alias("at", "line"))
+    filled = filled.where(F.trim("line") != "").select("_row", "at", _key(F.col("line")).alias("key"))
+    hits = lookup_join(filled, found, ["key"], "left_semi").groupBy("_row").agg(F.array_sort(F.collect_set("at")).alias("_at"))
     joined = lookup_join(documents.withColumn("_row", row), hits, ["_row"])
     kept = F.array_join(F.filter(_lines(F.col(text)), lambda line, i: ~F.array_contains(F.col("_at"), i)), "\n")
     few = F.col("_at").isNotNull() & (F.length(text) - F.length(kept) <= F.length(text) * MAX_SHARE)

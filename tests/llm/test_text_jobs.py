@@ -103,6 +103,13 @@ def test_boilerplate_lines(spark):
     assert all("rights" not in r["text"] and r["removed_lines"] == 1 for r in got[9:])
 
 
+def test_long_lines_are_boilerplate_too_and_copies_stay_whole(spark):
+    notice, copy = prose(70, 60), "\n".join([prose(71, 60), "A short line.", prose(72, 60)])
+    texts = [f"{prose(i, 80)}\n{notice}" for i in range(12)] + [copy] * 12
+    got = line_spread.remove_boilerplate_lines(table(spark, texts, [f"site{i}" for i in range(24)])).orderBy("doc_id").collect()
+    assert len(notice) > 200 and [r["text"] for r in got] == [prose(i, 80) for i in range(12)] + [copy] * 12
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = {
         "http://WWW.Example.com/en/1?a": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),

@@ -3,7 +3,8 @@
 Questions and texts are reduced to templates: numbers, names and units become typed slots. Runs
 of template words are matched by hash. A document counts as contaminated if it holds most runs
 of a question and fills its slots consistently: one value of the question always became one and
-the same value in the text.
+the same value in the text. Each occurrence of a question is judged by itself, as a text may ask
+it several times with different values.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -90,8 +91,10 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and a question that it holds: doc_id, item_id, share, changed_slots.
 
-    ``share``: of the question's distinct runs, those in the document. ``changed_slots``: slot
-    values of the question that differ in the document; 0 for a literal copy. A question of
+    ``share``: of the question's distinct runs, those in its best occurrence in the document.
+    ``changed_slots``: slot values of the question that differ there; 0 for a literal copy. Runs are
+    one occurrence if they lie as in the question, or are shifted by less than half its length by
+    words put in or left out; runs spread wider count if the whole text is consistent. A question of
     MIN_WORDS to WINDOW words is one run. Shorter or null questions and texts match nothing, as do
     rows without an id. Rows repeated under one id count once. Documents are read
     once for every BLOCK distinct runs, so any number of questions is searched whole.
@@ -118,18 +121,31 @@ def contaminated(
         items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "run", "size", "slots"), ["run", "size"]
     )
     slots = F.filter(F.arrays_zip("slots", "filled"), lambda s: s["slots"] != "")
-    matched = pairs.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("run").alias("n"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
+    distinct_slots = F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+    aligned = pairs.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"), "run", slots.alias("slots"))
+    aligned = aligned.groupBy("doc_id", "item_id", "start").agg(F.collect_set("run").alias("runs"), distinct_slots)
+    totals = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct("run").alias("total"), F.max(F.col("at") + F.col("size")).alias("length")
+    )
+    in_text = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce((F.col("start") - F.lag("start").over(in_text)) * 2 >= F.col("length"), F.lit(False))
+    shifted = aligned.join(totals, "item_id").withColumn("apart", apart.cast("int")).withColumn("near", F.sum("apart").over(in_text))
+    # Every run is judged with those of its own alignment, of near ones, and of the whole text.
+    reach = [("aligned", F.col("start")), ("near", F.col("near")), ("text", F.lit(0))]
+    reach = F.explode(F.array(*(F.struct(F.lit(name).alias("reach"), at.cast("long").alias("at")) for name, at in reach)))
+    matched = shifted.withColumn("occurrence", reach).groupBy("doc_id", "item_id", "total", "occurrence").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("n"), distinct_slots
     )
-    totals = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("run").alias("total"))
     same = F.size(F.array_distinct(F.transform("slots", lambda s: s["slots"]))) == F.size("slots")
     changed = F.size(F.filter("slots", lambda s: s["slots"] != s["filled"]))
     literal = F.size(F.array_distinct(F.filter(F.transform("slots", lambda s: F.when(s["slots"] == s["filled"], s["slots"])), F.isnotnull)))
     every = F.size(F.array_distinct(F.transform("slots", lambda s: s["slots"])))
+    share, changed = F.col("n") / F.col("total"), F.when(literal == every, 0).otherwise(changed)
     return (
-        matched.join(totals, "item_id")
-        .where((F.col("n") >= F.col("total") * min_share) & (same | (literal == every)))
-        .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("share"), F.when(literal == every, 0).otherwise(changed).alias("changed_slots"))
+        matched.where((F.col("n") >= F.col("total") * min_share) & (same | (literal == every)))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct(share.alias("share"), (-changed).alias("unchanged"))).alias("best"))
+        .select("doc_id", "item_id", "best.share", (-F.col("best.unchanged")).alias("changed_slots"))
     )
 
 

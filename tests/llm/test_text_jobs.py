@@ -96,6 +96,17 @@ def test_contamination_with_changed_values(spark):
     assert {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in got.collect()} == {(9, 1, 0), (10, 1, 2)}
 
 
+def test_contamination_by_several_copies_with_other_values(spark):
+    question = "if the trader Anna buys 12 apples for 3 euros each and sells them to the baker how much does she pay"
+    twice = [question.replace("12", "40"), question.replace("12", "55")]
+    story = f"{question} in the end if the baker gives back half of them on the next morning"
+    shifted = [story.replace("12", n).replace("how much", "so how much") for n in ("40", "55")]  # neither part alone is enough
+    questions = spark.createDataFrame([(1, question), (2, story)], "item_id bigint, text string")
+    got = decontaminate.contaminated(table(spark, [" ".join(twice), f"{twice[0]}. {prose(4)} {twice[1]}", " ".join(shifted), prose(5)]), questions)
+    found = {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in got.collect()}
+    assert found >= {(0, 1, 1), (1, 1, 1), (2, 2, 1)} and {f[0] for f in found} == {0, 1, 2}
+
+
 def test_boilerplate_lines(spark):
     texts = [*ODD, *[f"{prose(i)}\nAll rights reserved.\n{prose(i + 50)}" for i in range(12)]]
     got = line_spread.remove_boilerplate_lines(table(spark, texts, [f"site{i}" for i in range(len(texts))])).orderBy("doc_id").collect()

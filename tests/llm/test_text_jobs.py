@@ -88,6 +88,17 @@ def test_repeated_passages(spark):
     assert cleaned[5] == texts[5] and cleaned[6] == texts[6][: row["start"]] + texts[6][row["stop"] :]
 
 
+def test_passages_may_begin_and_end_inside_sentences(spark):
+    words = prose(20, 66).replace(".", "").lower().split()
+    shared = " ".join(words[:14]) + ". " + " ".join(words[14:50]) + ". " + " ".join(words[50:])
+    texts = [f"{prose(21, 20)} {shared} {prose(22, 20)}", f"{prose(23, 21)} {shared} {prose(24, 21)}", "word " * 30, prose(25, 90)]
+    texts.append(f"{prose(26, 13)} {' '.join(words[:45])} {prose(27, 13)}")  # no whole sentence in common
+    found = {r["doc_id"]: r for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert {i: (texts[i][r["start"] : r["stop"]], r["n_words"], r["first_doc_id"]) for i, r in found.items()} == {
+        1: (shared, 66, 0), 4: (" ".join(words[:45]), 45, 0)
+    }
+
+
 def test_contamination_with_changed_values(spark):
     question = "if the trader Anna buys 12 apples for 3 euros each and sells them to the baker how much does she pay"
     questions = spark.createDataFrame([(1, question), (2, None), (3, "short one")], "item_id bigint, text string")

@@ -46,9 +46,10 @@ def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc):
             seen = True
             x = featurizer.matrix(batch)
             idx, dist = nearest(x, c)
-            np.add.at(sums, idx, x)
-            np.add.at(size, idx, 1.0)
-            np.add.at(cost, idx, dist)
+            members = (idx == np.arange(k)[:, None]).astype(np.float64)
+            sums += members @ x
+            size += members.sum(axis=1)
+            cost += members @ dist
             if prev is not None:
                 changed += int((nearest(x, prev)[0] != idx).sum())
             else:

@@ -17,6 +17,7 @@ from tessella.functions.pixels import gray_features
 from tessella.functions.udfs import feature_column, nearest_centre_column
 from tessella.functions.vectors import top_class
 from tessella.ml import FeatureStandardizer, GrayPixelFeaturizer, InterceptAdder, LinearClassifier
+from tessella.operators.coarse_index import approximate_neighbours, build_index
 from tessella.operators.features import moments, standardized
 from tessella.operators.image import grayscale
 from tessella.operators.linear import (
@@ -38,6 +39,7 @@ from tessella.session import new_work_dir
 from tessella.sources.cifar import read_cifar
 from tessella.sources.records import (
     COPY_WEIGHT,
+    content_digest,
     copy_weighted,
     is_valid,
     label_byte,
@@ -369,3 +371,15 @@ def knn_pixels_error(spark: SparkSession, folder: str) -> DataFrame:
                             sizes.get("test", 0), sizes.get("train", 0))
     return nn.select("record_id", "neighbour_id", "distance", "label",
                      F.col("neighbour_label").alias("predicted"))
+
+
+def approx_knn_pixels_error(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``knn_pixels_error``, with a neighbour that is the nearest one for at least nine records in ten.
+
+    All train records are indexed; images of equal pixels are searched once, under one of their ids.
+    """
+    train = records(spark, folder).where((F.col("split") == "train") & is_valid())
+    images = train.select("record_id", label_byte().cast("int").alias("label"), "payload", content_digest().alias("content"))
+    test = valid(spark, folder, "test", ["record_id", "payload"])
+    near = approximate_neighbours(test, build_index(images.dropDuplicates(["content"])))
+    return near.select("record_id", "neighbour_id", "distance", "label", F.col("neighbour_label").alias("predicted"))

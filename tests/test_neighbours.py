@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import gray, valid_records
+from tessella.operators import coarse_index
 from tessella.operators.neighbours import gray_thousandths
 from tessella.plans import pixels
 
@@ -89,3 +90,43 @@ def test_knn_built_rows(spark, tmp_path):
     g = gray(np.stack([near_b, b]).astype(float))
     assert got[101]["neighbour_id"] == 20 and got[101]["predicted"] == 1
     assert got[101]["distance"] == pytest.approx(((g[0] - g[1]) ** 2).sum(), rel=1e-12)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd", "small"])
+def test_approximate_neighbours(spark, which, request):
+    folder = request.getfixturevalue(which)
+    records = valid_records(folder)
+    known = {int(r): (gray(p), int(label)) for r, p, label in zip(records.record_id, records.px, records.label)}
+    train = {int(r) for r in records.record_id[records.split == "train"]}
+    want = brute_force(records)
+    got = pixels.approx_knn_pixels_error(spark, folder).collect()
+    assert sorted(r["record_id"] for r in got) == sorted(want)
+    nearest = 0
+    for r in got:
+        x, label = known[r["record_id"]]
+        y, neighbours_label = known[r["neighbour_id"]]
+        assert r["neighbour_id"] in train and (r["label"], r["predicted"]) == (label, neighbours_label)
+        assert r["distance"] == pytest.approx(float(((x - y) ** 2).sum()), rel=1e-9, abs=1e-6)
+        nearest += r["distance"] <= want[r["record_id"]][1] * (1 + 1e-6) + 1e-6
+    assert nearest >= 0.9 * len(want)
+
+
+def test_index_splits_long_lists_and_skips_empty_ones(spark, monkeypatch):
+    monkeypatch.setattr(coarse_index, "BLOCK_ROWS", 8)
+    rng = np.random.default_rng(8)
+    near = rng.integers(0, 9, (70, 3072))
+    rows = [(i, 1, _payload(1, near[i])) for i in range(60)] + [(99, 2, _payload(2, near[0] + 200))]
+    index = coarse_index.build_index(spark.createDataFrame(rows, "record_id bigint, label int, payload binary"))
+    assert index.sizes.sum() == 61 and (index.sizes > 0).all()
+    queries = [(1000 + i, 1, _payload(1, near[60 + i])) for i in range(10)] + [(1010, 2, _payload(2, near[0] + 201))]
+    got = {r["record_id"]: r for r in coarse_index.approximate_neighbours(spark.createDataFrame(queries, "record_id bigint, label int, payload binary"), index, 1.0).collect()}
+    assert got[1010]["neighbour_id"] == 99 and got[1010]["distance"] == pytest.approx(1024)
+    for i in range(10):
+        d = ((gray(near[:60].astype(float)) - gray(near[60 + i].astype(float))) ** 2).sum(1)
+        assert got[1000 + i]["distance"] == pytest.approx(d.min())
+
+
+def test_no_records_to_search_gives_null_neighbours(spark):
+    rows = spark.createDataFrame([(1, 3, _payload(3, np.zeros(3072, int)))], "record_id bigint, label int, payload binary")
+    got = coarse_index.approximate_neighbours(rows, coarse_index.build_index(rows.limit(0))).collect()
+    assert [tuple(r) for r in got] == [(1, 3, None, None, None)]

@@ -8,6 +8,7 @@ intermediate features never enter Spark rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,6 +27,10 @@ class Featurizer:
     def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
         raise NotImplementedError
 
+    def parts(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The batch in parts whose matrices fit in memory."""
+        yield batch
+
     def width(self) -> int | None:
         return None
 
@@ -154,6 +159,36 @@ class ConvFeatures(Featurizer):
         return oh, ow, 2 * self.filters.shape[0]
 
 
+@dataclass(frozen=True)
+class ImagePatches(Featurizer):
+    """Every normalized (optionally whitened) p x p patch of an image: one matrix row per patch, not per image."""
+
+    p: int = 6
+    var_const: float = 10.0
+    source: Featurizer = field(default_factory=ColourPixels)
+    whitener: tuple | None = field(default=None, compare=False)  # (W, mu) from fit_zca
+
+    @property
+    def columns(self):
+        return self.source.columns
+
+    def parts(self, batch):
+        for start in range(0, batch.num_rows, 32):
+            yield batch.slice(start, 32)
+
+    def grid(self, batch) -> np.ndarray:
+        """The patches as (images, rows, columns, values)."""
+        pt = kernels.normalize_patches(kernels.patches(self.source.images(batch), self.p), self.var_const)
+        if self.whitener is None:
+            return pt
+        w, mu = self.whitener
+        return (pt - mu) @ w
+
+    def matrix(self, batch):
+        pt = self.grid(batch)
+        return pt.reshape(-1, pt.shape[-1])
+
+
 @dataclass(frozen=True)
 class Standardized(Featurizer):
     """(x - mean) / scale per column, on top of another featurizer."""

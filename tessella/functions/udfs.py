@@ -82,3 +82,10 @@ def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     d = squared_distances(x, c)
     idx = np.argmin(d, axis=1) if len(c) else np.zeros(len(x), dtype=np.int64)
     return idx, d[np.arange(len(x)), idx] if len(c) else np.zeros(len(x))
+
+
+def nearest_by_products(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``nearest``, from one matrix product; distances within 1e-9 of the least count as ties."""
+    d = np.maximum((x * x).sum(1)[:, None] + (c * c).sum(1) - 2.0 * (x @ c.T), 0.0)
+    least = d.min(axis=1)
+    return np.argmax(d <= (least * (1 + 1e-9))[:, None], axis=1), least

@@ -28,7 +28,7 @@ from tessella.sources.records import spread
 MAX_ROUNDS = 100
 
 
-def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc):
+def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc, nearest):
     """Per task: [size, cost, sum of points] per cluster, and the number reassigned."""
 
     def run(batches):
@@ -40,11 +40,9 @@ def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc):
         cost = np.zeros(k)
         changed = 0
         seen = False
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for part in (part for batch in batches if batch.num_rows for part in featurizer.parts(batch)):
             seen = True
-            x = featurizer.matrix(batch)
+            x = featurizer.matrix(part)
             idx, dist = nearest(x, c)
             members = (idx == np.arange(k)[:, None]).astype(np.float64)
             sums += members @ x
@@ -53,7 +51,7 @@ def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc):
             if prev is not None:
                 changed += int((nearest(x, prev)[0] != idx).sum())
             else:
-                changed += batch.num_rows
+                changed += len(x)
         if not seen:
             return
         rows = np.hstack([size[:, None], cost[:, None], sums])
@@ -84,12 +82,13 @@ class ClusterSums:
         return out
 
 
-def cluster_sums(points: DataFrame, featurizer: Featurizer, centres: np.ndarray, previous: np.ndarray | None = None) -> ClusterSums:
+def cluster_sums(points: DataFrame, featurizer: Featurizer, centres: np.ndarray, previous: np.ndarray | None = None,
+                 nearest=nearest) -> ClusterSums:
     """One distributed pass: sizes, costs and sums per nearest centre."""
     sc = points.sparkSession.sparkContext
     cbc = sc.broadcast(np.asarray(centres, dtype=np.float64))
     pbc = sc.broadcast(np.asarray(previous, dtype=np.float64)) if previous is not None else None
-    partial = points.select(*featurizer.columns).mapInArrow(_round_kernel(featurizer, cbc, pbc), PARTIAL_SCHEMA)
+    partial = points.select(*featurizer.columns).mapInArrow(_round_kernel(featurizer, cbc, pbc, nearest), PARTIAL_SCHEMA)
     summed = sum_arrays_by_key(partial, ["row"])
     k, d = centres.shape
     out = ClusterSums(np.zeros(k), np.zeros(k), np.zeros((k, d)), 0)

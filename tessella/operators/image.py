@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tessella.functions import kernels
 from tessella.functions.arrow import matrix_to_list
+from tessella.functions.featurizers import ImagePatches
 from tessella.functions.pixels import IMAGE_TYPE, image_struct
 from tessella.functions.vectors import gray_image_data, unit_hash
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
 from tessella.operators.reduce import sum_arrays_by_key
+from tessella.sources.records import IMAGE_CHANNELS
 
 
 def grayscale(image: str = "image") -> Column:
@@ -162,22 +164,25 @@ def conv_features(image: str, filters: np.ndarray, alpha: float, pool_size: int,
     return image_kernel(fn, image)
 
 
-def _patch_moment_kernel(image: str, p: int, channels: int, var_const: float):
-    width = p * p * channels
+def _tile_patches(image: str, p: int, channels: int, var_const: float):
+    def patches_of(batch):
+        groups, _ = _images_by_shape(batch.column(image))
+        for (h, w, c), (_, arr) in groups.items():
+            if c == channels and h >= p and w >= p:
+                yield kernels.normalize_patches(kernels.patches(arr, p), var_const).reshape(-1, p * p * channels)
+
+    return patches_of
+
 
+def _patch_moment_kernel(patches_of, width: int):
     def run(batches):
         s = np.zeros(width)
         ss = np.zeros((width, width))
         n = 0
-        for batch in batches:
-            groups, _ = _images_by_shape(batch.column(image))
-            for (h, w, c), (_, arr) in groups.items():
-                if c != channels or h < p or w < p:
-                    continue
-                pt = kernels.normalize_patches(kernels.patches(arr, p), var_const).reshape(-1, width)
-                s += pt.sum(axis=0)
-                ss += pt.T @ pt
-                n += pt.shape[0]
+        for pt in (pt for batch in batches if batch.num_rows for pt in patches_of(batch)):
+            s += pt.sum(axis=0)
+            ss += pt.T @ pt
+            n += pt.shape[0]
         if n == 0:
             return
         yield pa.RecordBatch.from_arrays(
@@ -191,14 +196,22 @@ def _patch_moment_kernel(image: str, p: int, channels: int, var_const: float):
 
 def fit_zca(tiles: DataFrame, image: str = "image", p: int = 3, channels: int = 3,
             var_const: float = 10.0, eps: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Whitening matrix V diag((e + eps)^-1/2) V^T of normalized patches, and their mean.
+    """Whitening matrix V diag((e + eps)^-1/2) V^T of normalized patches, and their mean."""
+    return _fit_whitener(tiles.select(image), _tile_patches(image, p, channels, var_const), p * p * channels, eps)
 
-    Patch sums and cross-products are accumulated per task and added up by
-    Spark; the covariance (divisor n - 1) is decomposed on the driver.
-    """
-    width = p * p * channels
-    partial = tiles.select(image).mapInArrow(_patch_moment_kernel(image, p, channels, var_const), PARTIAL_SCHEMA)
-    summed = sum_arrays_by_key(partial, ["row"])
+
+def fit_record_zca(records: DataFrame, patches: ImagePatches, eps: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """As ``fit_zca``, over all patches of record payloads."""
+    def patches_of(batch):
+        return (patches.matrix(part) for part in patches.parts(batch))
+
+    return _fit_whitener(records.select(*patches.columns), patches_of, patches.p**2 * IMAGE_CHANNELS, eps)
+
+
+def _fit_whitener(rows: DataFrame, patches_of, width: int, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Patch sums and cross-products are accumulated per task and added up by Spark; the covariance
+    (divisor n - 1) is decomposed on the driver."""
+    summed = sum_arrays_by_key(rows.mapInArrow(_patch_moment_kernel(patches_of, width), PARTIAL_SCHEMA), ["row"])
     ss = np.zeros((width, width))
     s = np.zeros(width)
     n = 0

@@ -105,15 +105,17 @@ def conv_pooled(
     normalize: bool = True,
     var_const: float = 10.0,
     floor: float = 0.0,
-    chunk: int = 16,
+    chunk: int | None = None,
     whitener: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Fused correlate -> rectify -> sum-pool -> flatten, a few images at a time.
 
-    The rectified maps (27x27x400 doubles per CIFAR image) never exist for more
-    than ``chunk`` images, so memory stays bounded whatever the batch size.
+    The rectified maps (27x27x400 doubles per CIFAR image and 200 filters) never exist for more
+    than ``chunk`` images, so memory stays bounded whatever the batch size. By default that is
+    16 images, and fewer with more than 200 filters.
     """
     n = images.shape[0]
+    chunk = chunk or max(1, 16 * 200 // max(len(filters), 200))
     outs = []
     for s in range(0, n, chunk):
         resp = correlate(images[s : s + chunk], filters, normalize, var_const, whitener)

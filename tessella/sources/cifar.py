@@ -1,4 +1,4 @@
-"""A splittable scan of ten-class binary image files: ``spark.read.format("cifar")``.
+"""Ten-class binary image files: a splittable scan and a writer, ``format("cifar")``.
 
 A file is a sequence of fixed-size records with no header: label bytes, then
 each colour plane row-major. The scan plans partitions as record-aligned byte
@@ -10,17 +10,23 @@ Options: ``path`` (file, folder or glob), ``height``, ``width``, ``channels``
 (32, 32, 3), ``records_per_partition`` (65536) and ``allow_partial``
 (false: a file whose size is not a whole number of records is an error;
 true: its trailing partial record is skipped).
+
+``write_cifar`` writes record payloads to such files. Tasks write under hidden names; the files of
+those attempts that counted get their own names once all tasks are done. An attempt that fails, is
+repeated or runs twice at a time leaves no file that the scan would read.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
 SCHEMA = (
     "id bigint, file_name string, record_no bigint, label int, "
@@ -70,6 +76,11 @@ class CifarDataSource(DataSource):
     def reader(self, schema):
         return CifarReader(dict(self.options))
 
+    def writer(self, schema, overwrite):
+        if overwrite:
+            raise ValueError("image files are only added; write to a new folder instead")
+        return CifarWriter(self.options["path"])
+
 
 class CifarReader(DataSourceReader):
     def __init__(self, options: dict):
@@ -127,6 +138,67 @@ class CifarReader(DataSourceReader):
         )
 
 
+@dataclass
+class WrittenFiles(WriterCommitMessage):
+    names: dict[str, str]  # hidden name -> name below the target
+
+
+class CifarWriter(DataSourceArrowWriter):
+    """Writes rows (file_name, payload), sorted by file_name within each task."""
+
+    def __init__(self, path: str):
+        self.path, self.run = path, f"_writing-{uuid.uuid4().hex}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
+        fs, root = file_system(self.path)
+        fs.create_dir(f"{root}/{self.run}", recursive=True)
+        names, current, out = {}, None, None
+        for batch in iterator:
+            for name, payload in zip(batch.column("file_name").to_pylist(), batch.column("payload")):
+                if name != current:
+                    if out is not None:
+                        out.close()
+                    hidden = f"_{uuid.uuid4().hex}"
+                    current, names[hidden] = name, name
+                    out = fs.open_output_stream(f"{root}/{self.run}/{hidden}", compression=None)
+                out.write(payload.as_buffer())
+        if out is not None:
+            out.close()
+        return WrittenFiles(names)
+
+    def commit(self, messages: list[WrittenFiles | None]) -> None:
+        fs, root = file_system(self.path)
+        found = [pair for message in messages if message for pair in message.names.items()]
+        if len({name for _, name in found}) < len(found):
+            self.abort(messages)
+            raise ValueError("rows of one file_name were written by several tasks")
+        for folder in {f"{root}/{name}".rpartition("/")[0] for _, name in found}:
+            fs.create_dir(folder, recursive=True)
+        for hidden, name in found:
+            fs.move(f"{root}/{self.run}/{hidden}", f"{root}/{name}")
+        self.abort(messages)
+
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        """Remove the folder of this run's hidden files."""
+        fs, root = file_system(self.path)
+        if fs.get_file_info(f"{root}/{self.run}").type.name == "Directory":
+            fs.delete_dir(f"{root}/{self.run}")
+
+
+def write_cifar(records: DataFrame, path: str, add: bool = False) -> None:
+    """Write the payloads of (file_name, payload) end to end to the files they name below ``path``.
+
+    All rows of a file belong to one partition, in the order wanted. A ``path`` that exists is left
+    unchanged and raises an error, unless ``add`` is true.
+    """
+    spark = records.sparkSession
+    fs, root = file_system(path)
+    if not add and fs.get_file_info(root).type.name != "NotFound":
+        raise FileExistsError(f"{path} exists")
+    register(spark)
+    records.select("file_name", "payload").write.format("cifar").mode("append").save(path)
+
+
 def register(spark: SparkSession) -> None:
     """Make ``spark.read.format("cifar")`` available in this session."""
     spark.dataSource.register(CifarDataSource)

@@ -11,7 +11,7 @@ from tessella.functions.pixels import decoded_image
 from tessella.operators.linear import LinearModel
 from tessella.plans.pixels import least_squares_fit
 from tessella.session import new_work_dir
-from tessella.sources.records import is_valid, label_byte, record_status, utc_day
+from tessella.sources.records import MICROS_PER_DAY, is_valid, label_byte, record_status, utc_day
 from tessella.sources.tables import read_if_exists
 from tessella.streaming.runner import read_batches, record_stream, run_to_completion, write_batch
 
@@ -98,20 +98,18 @@ def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Per-batch counts of valid first arrivals by (write day, split, on time); closed days emitted once.
 
-    A record is on time when loaded at most a day after it was written. The
-    watermark trails the latest written_at seen by one day; a day whose end
-    falls behind it is closed and its totals are appended to ``closed_days``.
+    A record is on time when loaded at most a day after it was written. Once the stream has reached
+    a loaded_at a day after a day's end, no record can still be on time for that day: it is closed,
+    and its on-time counts are appended to ``closed_days``. Invalid records move the stream on too.
     Closing reads only the small per-batch count table, never raw arrivals.
     """
     out = out or new_work_dir(spark, "stream-daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = (F.unix_micros("loaded_at") - F.unix_micros("written_at")) > F.lit(LATE_MICROS)
-        counts = batch.where(is_valid()).groupBy(utc_day("written_at").alias("day"), "split").agg(
-            F.count(F.when(~late, 1)).cast("bigint").alias("on_time"),
-            F.count(F.when(late, 1)).cast("bigint").alias("dropped"),
-            F.max("written_at").alias("latest"),
-        )
+        valid = F.coalesce(is_valid(), F.lit(False))
+        counts = batch.groupBy(utc_day("written_at").alias("day"), "split").agg(
+            F.count_if(valid & ~late).alias("on_time"), F.count_if(valid & late).alias("dropped"), F.max("loaded_at").alias("latest"))
         write_batch(counts, f"{out}/day_counts", batch_id)
         _close_days(spark, out)
 
@@ -119,25 +117,23 @@ def stream_daily(spark: SparkSession, folder: str, out: str | None = None) -> st
     return out
 
 
-def _day_totals(spark: SparkSession, out: str) -> DataFrame | None:
-    counts = read_if_exists(spark, f"{out}/day_counts")
-    if counts is None:
-        return None
-    return counts.groupBy("day", "split").agg(
-        F.sum("on_time").cast("bigint").alias("on_time"), F.sum("dropped").cast("bigint").alias("dropped"),
-        F.max("latest").alias("latest"))
+def _day_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Totals of the days and splits with valid records."""
+    return read_batches(spark, f"{out}/day_counts").groupBy("day", "split").agg(
+        F.sum("on_time").alias("on_time"), F.sum("dropped").alias("dropped")).where("on_time + dropped > 0")
 
 
 def _close_days(spark: SparkSession, out: str) -> None:
-    totals = _day_totals(spark, out)
-    if totals is None:
+    reached = F.max(F.unix_micros("latest")).alias("reached")
+    mark = read_batches(spark, f"{out}/day_counts").agg(reached).first()["reached"]
+    if mark is None:
         return
-    mark = totals.agg(F.max("latest")).first()[0]
-    totals = totals.where(F.date_add(F.col("day"), 1) <= utc_day(F.lit(mark) - F.expr("INTERVAL 1 DAY")))
+    end = (F.unix_date("day") + 1).cast("bigint") * MICROS_PER_DAY
+    totals = _day_totals(spark, out).where(end + LATE_MICROS <= mark)
     emitted = read_if_exists(spark, f"{out}/closed_days")
     if emitted is not None:
-        totals = totals.join(emitted.select("day", "split"), ["day", "split"], "left_anti")
-    totals.select("day", "split", "on_time", "dropped").write.mode("append").parquet(f"{out}/closed_days")
+        totals = totals.join(emitted, ["day", "split"], "left_anti")
+    totals.select("day", "split", "on_time").write.mode("append").parquet(f"{out}/closed_days")
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,5 +174,3 @@ def stream_score_records(spark: SparkSession, folder: str) -> DataFrame:
     weights.write.parquet(path)
     out = stream_score(spark, folder, path)
     return read_batches(spark, f"{out}/predictions")
-
-

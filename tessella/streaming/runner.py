@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 from tessella.sources.records import RECORD_SCHEMA
 
 
-def record_stream(spark: SparkSession, folder: str, table: str = "image_records", files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH_CONF = "spark.tessella.filesPerBatch"
+
+
+def files_per_batch(spark: SparkSession) -> int:
+    """Files in a micro-batch: the setting ``spark.tessella.filesPerBatch``, 100 if unset."""
+    return int(spark.conf.get(FILES_PER_BATCH_CONF, "100"))
+
+
+def record_stream(spark: SparkSession, folder: str, table: str = "image_records") -> DataFrame:
     """The record table as a stream, oldest file first, with the fixed schema.
 
-    The table is one file or a folder of part files. ``files_per_batch`` sets the size of a
-    micro-batch; raise it for tables of many files.
+    The table is one file or a folder of part files.
     """
     return (
         spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch(spark))
         .option("latestFirst", "false")
         .parquet(f"{folder}/{table}.[p]arquet")  # as a pattern, the path may also be a single file
     )

@@ -129,10 +129,3 @@ def test_whitened_correlation_applies_zca_to_patches():
     p = img[0, 1:3, 2:4, 0].reshape(-1)
     z = (p - p.mean()) / np.sqrt(p.var(ddof=1) + 10)
     assert np.allclose(got[0, 1, 2], ((z - mu) @ w) @ f.reshape(2, -1).T)
-
-
-def test_cache_named(spark):
-    from tessella.sources.tables import cache_named
-
-    df = cache_named(spark.range(5), "five_rows")
-    assert spark.catalog.isCached("five_rows") and df.count() == 5

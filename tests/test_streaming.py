@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,8 +14,12 @@ from tessella.streaming import records as stream_records
 
 
 @pytest.fixture()
-def arriving(tmp_path, small):
-    """The record table cut into four files by loaded_at, copied into a fresh folder, plus one repeat file."""
+def arriving(spark, tmp_path, small):
+    """The record table cut into four files by loaded_at, copied into a fresh folder, plus one repeat file.
+
+    The streams take one file in a micro-batch.
+    """
+    spark.conf.set("spark.tessella.filesPerBatch", "1")
     t = pq.read_table(os.path.join(small, "image_records.parquet")).sort_by("loaded_at")
     step = (t.num_rows + 3) // 4
     folder = tmp_path / "arriving"
@@ -23,7 +28,8 @@ def arriving(tmp_path, small):
     for i in range(4):
         pq.write_table(t.slice(i * step, step), table / f"part-{i}.parquet")
     pq.write_table(t.slice(0, 20), table / "part-9.parquet")  # a re-delivered slice
-    return str(folder)
+    yield str(folder)
+    spark.conf.unset("spark.tessella.filesPerBatch")
 
 
 def test_stream_decode_equals_batch_and_survives_restart(spark, arriving, small, tmp_path):
@@ -56,6 +62,33 @@ def test_daily_counts_close_days(spark, arriving, tmp_path):
     stream_records.stream_daily(spark, arriving, out)
     closed = spark.read.parquet(f"{out}/closed_days").toPandas()
     assert not closed.duplicated(["day", "split"]).any()
+    assert sorted(map(tuple, closed.values)) == plain_closed_days(arriving)
+
+
+def plain_closed_days(folder):
+    """(day, split, on_time) of the days that end a day or more before the latest arrival."""
+    t = pq.read_table(os.path.join(folder, "image_records.parquet")).to_pandas()
+    day, end = pd.Timedelta(days=1), t.loaded_at.max()
+    t = t[t.payload.map(lambda p: p is not None and len(p) == 3073 and p[0] < 10)].drop_duplicates("record_id")
+    t["day"] = t.written_at.dt.floor("D")
+    t = t[t.day + 2 * day <= end]
+    on_time = (t.loaded_at - t.written_at <= day).groupby([t.day, t.split]).sum()
+    return sorted((d.date(), split, n) for (d, split), n in on_time.items())
+
+
+def test_closed_days_after_stops_within_a_day(spark, arriving, tmp_path):
+    parts = sorted(os.listdir(f"{arriving}/image_records.parquet"))
+    folder, out = tmp_path / "slowly", str(tmp_path / "daily")
+    (folder / "image_records.parquet").mkdir(parents=True)
+    closed = 0
+    for part in parts:
+        os.link(f"{arriving}/image_records.parquet/{part}", folder / "image_records.parquet" / part)
+        stream_records.stream_daily(spark, str(folder), out)
+        got = spark.read.parquet(f"{out}/closed_days").collect()
+        assert sorted(map(tuple, got)) == plain_closed_days(str(folder))
+        assert len(got) >= closed
+        closed = len(got)
+    assert closed > 10
 
 
 def test_decode_after_lost_checkpoint_rewrites_same_batches(spark, arriving, tmp_path):

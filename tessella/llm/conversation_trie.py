@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessella.llm.running import SUM_RANGE, running_sums
 from tessella.llm.text import stored
+from tessella.operators.running import SUM_RANGE, running_sums
 
 MAX_CELLS = 1 << 25  # of each of the sketch's two rows; every worker holds a bit for each cell
 WORD = r"[^\x20\x09-\x0D]+"

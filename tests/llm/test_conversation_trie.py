@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 
 from tessella.llm.conversation_trie import prefix_trie
-from tessella.llm.running import SUM_RANGE, running_sums
+from tessella.operators.running import SUM_RANGE, running_sums
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, depth int, a string"  # also names the job uses
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -62,3 +64,11 @@ def constant_pixel(payload: pa.Array) -> pa.Array:
     px = raw[:, 1:]
     flat = (px == px[:, :1]).all(axis=1) & mask
     return pa.array(np.where(flat, px[:, 0], 0).astype(np.int32), mask=~flat)
+
+
+@F.arrow_udf(T.BinaryType())
+def gray_digest(payload: pa.Array) -> pa.Array:
+    """A digest of the exact gray vector: equal for payloads of equal gray values."""
+    raw, _ = binary_rows(payload, RECORD_BYTES)
+    red, green, blue = raw[:, 1:].reshape(len(raw), 3, -1).transpose(1, 0, 2).astype(np.int32)
+    return pa.array([hashlib.md5(row.tobytes()).digest() for row in 299 * red + 587 * green + 114 * blue], pa.binary())

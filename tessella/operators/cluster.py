@@ -120,17 +120,17 @@ def stable_points(points: DataFrame) -> DataFrame:
     return spread(points).checkpoint(eager=True)
 
 
-def lloyd(points: DataFrame, featurizer: Featurizer, start: np.ndarray, max_rounds: int = MAX_ROUNDS) -> LloydResult:
+def lloyd(points: DataFrame, featurizer: Featurizer, start: np.ndarray, max_rounds: int | None = MAX_ROUNDS) -> LloydResult:
     """Lloyd's algorithm from ``start`` until no point changes cluster, or ``max_rounds``.
 
     Round t assigns every point to the nearest of the current centres (ties
     to the lower index) and moves each non-empty cluster's centre to the mean
-    of its points; an empty cluster keeps its centre.
+    of its points; an empty cluster keeps its centre. ``max_rounds`` None goes on until then.
     """
     centres = np.asarray(start, dtype=np.float64)
     previous = None
     rounds = 0
-    while rounds < max_rounds:
+    while max_rounds is None or rounds < max_rounds:
         sums = cluster_sums(points, featurizer, centres, previous)
         rounds += 1
         moved = sums.means(centres)

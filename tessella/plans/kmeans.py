@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.featurizers import GrayPixels
-from tessella.functions.pixels import gray_features
+from tessella.functions.pixels import gray_digest, gray_features
 from tessella.operators.cluster import (
     assign,
     centres_table,
@@ -20,7 +20,6 @@ from tessella.operators.cluster import (
 from tessella.operators.metrics import purity
 from tessella.plans.common import label_names, table_path, valid
 from tessella.session import new_work_dir
-from tessella.sources.records import content_digest
 from tessella.sources.sinks import write_json_lines
 
 GRAY = GrayPixels()
@@ -105,8 +104,9 @@ def kmeans_fixed_start(spark: SparkSession, folder: str, k: int = DEFAULT_K) ->
     ).select("cluster", "rounds", "size", "cost", "center")
 
 
-def distinct_points(points: DataFrame) -> int:
-    return points.select(content_digest().alias("d")).distinct().count()
+def distinct_points(points: DataFrame, most: int) -> int:
+    """The number of distinct gray vectors, counted up to ``most``; different colours may have one gray."""
+    return points.select(gray_digest("payload").alias("d")).distinct().limit(most).count()
 
 
 def fit_centres(points: DataFrame, k: int, seed: int = 42) -> tuple[np.ndarray, int]:
@@ -114,13 +114,13 @@ def fit_centres(points: DataFrame, k: int, seed: int = 42) -> tuple[np.ndarray,
 
     k is capped by the number of distinct points, so no cluster must stay empty.
     """
-    k = min(k, distinct_points(points))
+    k = distinct_points(points, k)
     if k == 0:
         return np.zeros((0, GRAY.width())), 0
     start = mllib_centres(points, GRAY, k, seed)
     if len(start) < k:
         start = np.vstack([start, lowest_id_start(points, GRAY, k)[len(start):]])
-    res = lloyd(points, GRAY, start)
+    res = lloyd(points, GRAY, start, max_rounds=None)
     return res.centres, res.rounds
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline
@@ -9,7 +12,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessella.functions.arrow import matrix_to_list
 from tessella.functions.featurizers import ArrayColumn, GrayPixels, WithIntercept
@@ -72,9 +74,17 @@ def weighted_scores(spark: SparkSession, folder: str, model: LinearModel) -> Dat
     return model.score(copy_weighted(records(spark, folder), ["record_id", "split", "payload"]))
 
 
-def scored_records(spark: SparkSession, folder: str, model: LinearModel, columns=None) -> DataFrame:
-    cols = columns or ["record_id", "file_name", "split", "record_no", "payload"]
-    return model.score(valid(spark, folder, None, cols))
+def scored_records(spark: SparkSession, folder: str, model: LinearModel, columns: list[str], split: str | None = None) -> DataFrame:
+    """``columns``, label, scores and predicted of every valid record once.
+
+    Records are scored where they are read. Copies are dropped afterwards, when a row is 80 bytes of
+    scores instead of a payload.
+    """
+    rows = records(spark, folder).where(is_valid())
+    if split is not None:
+        rows = rows.where(F.col("split") == split)
+    rows = rows.select("record_id", *columns, "payload", label_byte().cast("int").alias("label"))
+    return once_per_record(model.score(rows).drop("payload"))
 
 
 def linear_pixels(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +127,7 @@ def ridge_fit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> D
 
 def linear_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Class scores and top class of every valid test record under the least-squares model."""
-    model = pixel_model(spark, folder)
-    test = valid(spark, folder, "test", ["record_id", "payload"])
-    return model.score(test).select("record_id", "label", "scores", "predicted")
+    return scored_records(spark, folder, pixel_model(spark, folder), [], "test").select("record_id", "label", "scores", "predicted")
 
 
 def _all_splits(spark: SparkSession, df: DataFrame, extra: list[tuple], extra_schema: str, keys: list[str]) -> DataFrame:
@@ -166,15 +174,14 @@ def per_class_error(spark: SparkSession, folder: str) -> DataFrame:
 def per_file_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error rate of the least-squares model for each source file."""
     model = pixel_model(spark, folder)
-    scored = scored_records(spark, folder, model, ["record_id", "file_name", "split", "payload"])
+    scored = scored_records(spark, folder, model, ["file_name", "split"])
     return error_counts(scored, ["file_name", "split"]).select("file_name", "split", "n", "errors", "error_rate")
 
 
 def daily_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the least-squares model per UTC day the records arrived."""
     model = pixel_model(spark, folder)
-    test = valid(spark, folder, "test", ["record_id", "loaded_at", "payload"])
-    scored = model.score(test).withColumn("day", utc_day("loaded_at"))
+    scored = scored_records(spark, folder, model, ["loaded_at"], "test").withColumn("day", utc_day("loaded_at"))
     return error_counts(scored, ["day"]).select("day", "n", "errors", "error_rate")
 
 
@@ -249,39 +256,55 @@ def cross_validated_lambda(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_ridge_refit(spark: SparkSession, folder: str, lam: float = DEFAULT_RIDGE) -> DataFrame:
-    """Maintain ridge statistics over daily arrival batches of train records, refitting after each.
+    """Ridge weights from statistics that are kept up to date over daily arrivals of train records."""
+    work = new_work_dir(spark, "incremental-ridge")
+    model = LinearModel(np.zeros((WIDTH, CLASSES)), GRAY, 0, lam)
+    for day in arrival_days(spark, folder):
+        model = refit_with_day(spark, folder, work, day, lam)
+    return model.weights_table(spark)
+
 
-    A table of counted record_ids makes re-deliveries in later batches count
-    nothing; each batch's Gram sums are added to a stored statistics table.
+def arrival_days(spark: SparkSession, folder: str) -> list[datetime.date]:
+    """The UTC days on which valid train records arrived, in order."""
+    return [r[0] for r in _valid_train(spark, folder).select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+
+
+def _valid_train(spark: SparkSession, folder: str) -> DataFrame:
+    return records(spark, folder).where((F.col("split") == "train") & is_valid())
+
+
+def refit_with_day(spark: SparkSession, folder: str, work: str, day: datetime.date, lam: float = DEFAULT_RIDGE) -> LinearModel:
+    """Add the train records that arrived on ``day`` to the statistics stored in ``work``, and refit.
+
+    Every day leaves the ids it counted and then the new totals, which mark it as done. A day that
+    was cut short is done again, one that is done adds only records that it has not counted. Copies
+    of a record carry the same arrival time, so only the ids of the same day are compared.
     """
-    work = new_work_dir(spark, "incremental-ridge")
-    counted_path, stats_root = f"{work}/counted", f"{work}/stats"
-    recs = records(spark, folder).where((F.col("split") == "train") & is_valid())
-    days = [r[0] for r in recs.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
-    sums = GramSums(np.zeros((WIDTH, WIDTH)), np.zeros((WIDTH, CLASSES)), 0)
-    weights = np.zeros((WIDTH, CLASSES))
-    id_schema = T.StructType([T.StructField("record_id", T.LongType())])
-    for step, day in enumerate(days):
-        batch = once_per_record(recs.where(on_utc_day("loaded_at", day)).select("record_id", "payload"))
-        counted = read_if_exists(spark, counted_path, id_schema)
-        if counted is not None:
-            batch = batch.join(counted, "record_id", "left_anti")
-        batch = batch.withColumn("label", label_byte().cast("int")).persist()
-        got = _sums(spark, batch).get(0)
-        batch.select("record_id").write.mode("append").parquet(counted_path)
-        batch.unpersist()
-        if got is not None:
-            sums = sums + got
-            _write_stats(spark, sums, f"{stats_root}/v{step:05d}")
-            weights = solve(sums, lam)
-    return LinearModel(weights, GRAY, sums.n, lam).weights_table(spark)
-
-
-def _write_stats(spark: SparkSession, sums: GramSums, path: str) -> None:
-    rows = np.hstack([sums.gram, sums.xty])
-    table = pa.table({"row": pa.array(np.arange(WIDTH, dtype=np.int32)), "v": matrix_to_list(rows),
-                      "n": pa.array(np.full(WIDTH, sums.n, dtype=np.int64))})
-    spark.createDataFrame(table).write.parquet(path)
+    done = spark.createDataFrame([], "day date, version bigint, counted string, row int, v array<double>, n bigint")
+    stored = read_if_exists(spark, f"{work}/totals", done.schema)
+    totals = done if stored is None else stored
+    last = totals.agg(F.max("version")).first()[0]
+    sums = _read_stats(totals.where(F.col("version") == last)) if last is not None else GramSums(np.zeros((WIDTH, WIDTH)), np.zeros((WIDTH, CLASSES)), 0)
+
+    batch = _valid_train(spark, folder).where(on_utc_day("loaded_at", day)).select("record_id", "payload")
+    for earlier in totals.where(F.col("day") == F.lit(day)).select("counted").distinct().collect():
+        batch = batch.join(spark.read.parquet(f"{work}/{earlier['counted']}"), "record_id", "left_anti")
+    batch = once_per_record(batch).withColumn("label", label_byte().cast("int")).persist()
+    got = _sums(spark, batch).get(0)
+    if got is not None:
+        sums, counted = sums + got, f"counted-{uuid.uuid4().hex}"
+        batch.select("record_id").write.parquet(f"{work}/{counted}")
+        rows = pa.table({"row": pa.array(np.arange(WIDTH, dtype=np.int32)), "v": matrix_to_list(np.hstack([sums.gram, sums.xty]))})
+        rows = spark.createDataFrame(rows).select(F.lit(day).alias("day"), F.lit((last or 0) + 1).cast("bigint").alias("version"), F.lit(counted).alias("counted"), "row", "v", F.lit(sums.n).cast("bigint").alias("n"))
+        rows.coalesce(1).write.mode("append").parquet(f"{work}/totals")
+    batch.unpersist()
+    return LinearModel(solve(sums, lam), GRAY, sums.n, lam)
+
+
+def _read_stats(rows: DataFrame) -> GramSums:
+    found = rows.orderBy("row").select("v", "n").collect()
+    matrix = np.array([r["v"] for r in found])
+    return GramSums(matrix[:, :WIDTH], matrix[:, WIDTH:], found[0]["n"])
 
 
 def gray_pixel_features(spark: SparkSession, folder: str) -> DataFrame:

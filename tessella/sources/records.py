@@ -166,8 +166,8 @@ def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataF
     the sum of weight * f equals the sum of f over records taken once per
     record_id (counts, Gram sums, error counts).
 
-    Only record ids are shuffled to find the repeated ones. These are stored as
-    a narrow table, whose size tells Spark whether a broadcast join is safe.
+    Only record ids are shuffled to find the repeated ones. Of the payloads, only those of repeated
+    records move, and of a few others: ``may_hold`` drops the rest where they are read.
     """
     spark = records.sparkSession
     keep = columns or ["record_id", "file_name", "split", "record_no", "payload"]
@@ -178,6 +178,26 @@ def copy_weighted(records: DataFrame, columns: list[str] | None = None) -> DataF
     copies = rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     path = new_work_dir(spark, "repeated-records")
     copies.write.parquet(path)
-    extra = once_per_record(rows.join(spark.read.schema(copies.schema).parquet(path), "record_id").select(*keep, "_copies"))
+    repeated = spark.read.schema(copies.schema).parquet(path)
+    extra = once_per_record(may_hold(rows, repeated, "record_id").join(repeated, "record_id").select(*keep, "_copies"))
     weighted = weighted.unionByName(extra.select(*keep, (F.lit(1) - F.col("_copies")).cast("int").alias(COPY_WEIGHT)))
     return weighted.withColumn("label", label_byte().cast("int"))
+
+
+FILTER_BITS = 1 << 26
+
+
+def may_hold(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``; no row that is in it is lost.
+
+    A bit stands for each hash of a wanted key. The bits are sent to all executors as at most
+    FILTER_BITS / 64 rows of 64 bits, however long ``wanted`` is. Up to four million keys, one row in
+    seventeen or fewer passes without need; with many more keys, more rows pass.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
+
+    bits = wanted.select(place(key).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+    bits = bits.agg(F.expr("bit_or(shiftleft(1L, _bit & 63))").alias("_bits"))
+    placed = rows.withColumn("_bit", place(key)).withColumn("_word", F.shiftright("_bit", 6))
+    return placed.join(F.broadcast(bits), "_word").where(F.expr("(shiftright(_bits, _bit & 63) & 1L) = 1")).select(*rows.columns)

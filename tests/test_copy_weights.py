@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tessella.plans import quality
+from tessella.plans import pixels, quality
 from tessella.plans import records as records_jobs
 from tessella.plans.common import records
-from tessella.sources.records import COPY_WEIGHT, copy_weighted
+from tessella.sources.records import COPY_WEIGHT, copy_weighted, may_hold
 
 
 def _table(rows):
@@ -67,3 +67,16 @@ def test_narrow_answers_do_not_shuffle_payloads(spark, tiny):
         plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         below = [line for line in plan.splitlines() if "Aggregate" in line and "payload" in line and "first(payload" in line]
         assert not below, job.__name__
+
+
+def test_payloads_of_unrepeated_records_stay_where_they_are(spark):
+    rows, repeated = spark.range(200_000).withColumnRenamed("id", "record_id"), spark.range(0, 200_000, 100).withColumnRenamed("id", "record_id")
+    passed = {r["record_id"] for r in may_hold(rows, repeated, "record_id").collect()}
+    assert set(range(0, 200_000, 100)) <= passed and len(passed) < 2_100
+    assert may_hold(rows, repeated.limit(0), "record_id").count() == 0
+
+
+def test_jobs_that_score_shuffle_no_payload(spark, tiny):
+    for job in (pixels.linear_predict, pixels.per_file_error, pixels.daily_error_monitor):
+        plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+        assert "first(payload" not in plan and "payload" in plan, job.__name__

@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import gray, valid_records
 from tessella.plans import pixels
+from tessella.session import new_work_dir
 
 
 def numpy_fit(t, lam=0.0):
@@ -156,3 +157,19 @@ def test_nearest_class_mean(spark, small):
     for split in ("train", "test"):
         sel = (t.split == split).values
         assert got[split] == int((pred[sel] != t.label.values[sel]).sum())
+
+
+def test_daily_refit_goes_on_after_a_stop(spark, tiny):
+    work = new_work_dir(spark, "refit")
+    days = pixels.arrival_days(spark, tiny)
+    for day in days[:3]:
+        pixels.refit_with_day(spark, tiny, work, day)
+    # A day cut short has left ids but no totals.
+    spark.range(5).withColumnRenamed("id", "record_id").write.parquet(f"{work}/counted-before-the-stop")
+    for day in [days[1], *days[3:], days[0]]:  # days that are done add nothing
+        model = pixels.refit_with_day(spark, tiny, work, day)
+    want = np.zeros((1024, 10))
+    for r in pixels.ridge_fit(spark, tiny).collect():
+        want[r["feature_idx"], r["class"]] = r["weight"]
+    assert model.n == (valid_records(tiny).split == "train").sum()
+    assert np.allclose(model.weights, want, rtol=1e-6, atol=1e-9)

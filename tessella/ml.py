@@ -5,6 +5,8 @@
 Transformers add a column and keep the rest; estimators fit with the same
 distributed jobs as the plain functions (Gram sums per task, one solve on
 the driver, Summarizer moments) and return models that score in Arrow batches.
+Stages and fitted pipelines are saved with ``model.write().save(path)`` and loaded with
+``PipelineModel.load(path)``.
 """
 
 from __future__ import annotations
@@ -14,16 +16,75 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from tessella.functions.featurizers import ArrayColumn, ConvFeatures, GrayPixels, Standardized
+from tessella.functions.featurizers import ArrayColumn, ColourPixels, ConvFeatures, GrayPixels, Standardized, TileImages
 from tessella.functions.udfs import feature_column
 from tessella.functions.vectors import add_intercept, label_indicators
 from tessella.operators.features import moments
+from tessella.operators.image import resized
 from tessella.operators.linear import LinearModel, fit_linear
+from tessella.sources.records import IMAGE_CHANNELS, IMAGE_SIDE
 
 
-class GrayPixelFeaturizer(Transformer, HasInputCol, HasOutputCol):
+class Saved(DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that its parameters describe in full."""
+
+
+class SavedWithArrays(MLReadable, MLWritable):
+    """A stage with fitted arrays: the first arguments of its constructor, kept under the names in ``arrays``."""
+
+    arrays: tuple[str, ...] = ()
+
+    def write(self) -> "ArraysWriter":
+        return ArraysWriter(self)
+
+    @classmethod
+    def read(cls) -> "ArraysReader":
+        return ArraysReader(cls)
+
+
+class ArraysWriter(MLWriter):
+    def __init__(self, stage: SavedWithArrays):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        rows = [(name, list(value.shape), value.astype(np.float64).ravel().tolist()) for name in self.stage.arrays for value in [getattr(self.stage, name)]]
+        self.sparkSession.createDataFrame(rows, "name string, shape array<int>, data array<double>").write.parquet(f"{path}/arrays")
+
+
+class ArraysReader(MLReader):
+    def __init__(self, cls: type):
+        super().__init__()
+        self.cls = cls
+
+    def load(self, path: str):
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        rows = self.sparkSession.read.parquet(f"{path}/arrays").collect()
+        found = {r["name"]: np.array(r["data"]).reshape(r["shape"]) for r in rows}
+        stage = self.cls(*[found[name] for name in self.cls.arrays])
+        stage._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage
+
+
+class ImageResizer(Transformer, HasInputCol, HasOutputCol, Saved):
+    """An image of any size with one or three channels -> 32x32x3, taking the nearest value above and to the left."""
+
+    @keyword_only
+    def __init__(self, inputCol: str = "image", outputCol: str = "resized"):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.getOutputCol(), resized(self.getInputCol(), IMAGE_SIDE, IMAGE_CHANNELS))
+
+
+class GrayPixelFeaturizer(Transformer, HasInputCol, HasOutputCol, Saved):
     """Record payload -> 1,024 gray values (0.299R + 0.587G + 0.114B), row-major."""
 
     @keyword_only
@@ -35,8 +96,10 @@ class GrayPixelFeaturizer(Transformer, HasInputCol, HasOutputCol):
         return df.withColumn(self.getOutputCol(), feature_column(GrayPixels(self.getInputCol())))
 
 
-class ConvFeaturizer(Transformer, HasInputCol, HasOutputCol):
-    """Record payload -> pooled features of normalized correlation with ``filters`` and rectification."""
+class ConvFeaturizer(Transformer, HasInputCol, HasOutputCol, SavedWithArrays):
+    """Record payload or 32x32x3 image -> pooled features of normalized correlation with ``filters`` and rectification."""
+
+    arrays = ("filters",)
 
     alpha = Param(Params._dummy(), "alpha", "rectifier threshold", TypeConverters.toFloat)
     poolSize = Param(Params._dummy(), "poolSize", "pooling window side", TypeConverters.toInt)
@@ -49,14 +112,14 @@ class ConvFeaturizer(Transformer, HasInputCol, HasOutputCol):
         self._set(inputCol=inputCol, outputCol=outputCol, alpha=alpha, poolSize=poolSize, poolStride=poolStride)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        f = ConvFeatures(self.filters, self.getOrDefault(self.alpha), self.getOrDefault(self.poolSize),
-                         self.getOrDefault(self.poolStride))
-        if self.getInputCol() != "payload":
-            raise ValueError("ConvFeaturizer reads record payloads from the 'payload' column")
+        column = self.getInputCol()
+        image = isinstance(df.schema[column].dataType, T.StructType)
+        source = TileImages(IMAGE_SIDE, IMAGE_SIDE, IMAGE_CHANNELS, column) if image else ColourPixels(column)
+        f = ConvFeatures(self.filters, self.getOrDefault(self.alpha), self.getOrDefault(self.poolSize), self.getOrDefault(self.poolStride), source=source)
         return df.withColumn(self.getOutputCol(), feature_column(f))
 
 
-class InterceptAdder(Transformer, HasInputCol, HasOutputCol):
+class InterceptAdder(Transformer, HasInputCol, HasOutputCol, Saved):
     """Append 1.0 to a vector column."""
 
     @keyword_only
@@ -68,7 +131,7 @@ class InterceptAdder(Transformer, HasInputCol, HasOutputCol):
         return df.withColumn(self.getOutputCol(), add_intercept(self.getInputCol()))
 
 
-class LabelIndicators(Transformer, HasLabelCol, HasOutputCol):
+class LabelIndicators(Transformer, HasLabelCol, HasOutputCol, Saved):
     """Integer label -> +1/-1 indicator vector of ``numClasses`` values."""
 
     numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
@@ -83,7 +146,7 @@ class LabelIndicators(Transformer, HasLabelCol, HasOutputCol):
         return df.withColumn(self.getOutputCol(), label_indicators(self.getLabelCol(), k))
 
 
-class FeatureStandardizer(Estimator, HasInputCol, HasOutputCol):
+class FeatureStandardizer(Estimator, HasInputCol, HasOutputCol, Saved):
     """Fit per-column mean and sample variance; the model maps x -> (x - mean) / sqrt(var + 1e-12)."""
 
     @keyword_only
@@ -96,8 +159,10 @@ class FeatureStandardizer(Estimator, HasInputCol, HasOutputCol):
         return FeatureStandardizerModel(m.mean, m.scale(), self.getInputCol(), self.getOutputCol())
 
 
-class FeatureStandardizerModel(Model, HasInputCol, HasOutputCol):
-    def __init__(self, mean: np.ndarray, scale: np.ndarray, inputCol: str, outputCol: str):
+class FeatureStandardizerModel(Model, HasInputCol, HasOutputCol, SavedWithArrays):
+    arrays = ("mean", "scale")
+
+    def __init__(self, mean: np.ndarray, scale: np.ndarray, inputCol: str = "features", outputCol: str = "features"):
         super().__init__()
         self.mean, self.scale = mean, scale
         self._set(inputCol=inputCol, outputCol=outputCol)
@@ -107,7 +172,7 @@ class FeatureStandardizerModel(Model, HasInputCol, HasOutputCol):
         return df.withColumn(self.getOutputCol(), feature_column(f))
 
 
-class LinearClassifier(Estimator, HasInputCol, HasLabelCol):
+class LinearClassifier(Estimator, HasInputCol, HasLabelCol, Saved):
     """Multi-output least squares (lam 0, minimum norm) or ridge on +1/-1 indicators."""
 
     lam = Param(Params._dummy(), "lam", "L2 penalty, not scaled by n", TypeConverters.toFloat)
@@ -126,10 +191,12 @@ class LinearClassifier(Estimator, HasInputCol, HasLabelCol):
         return LinearClassifierModel(model.weights, self.getInputCol())
 
 
-class LinearClassifierModel(Model, HasInputCol):
+class LinearClassifierModel(Model, HasInputCol, SavedWithArrays):
     """Adds ``scores`` (x W) and ``predicted`` (top class, ties to the lower index)."""
 
-    def __init__(self, weights: np.ndarray, inputCol: str):
+    arrays = ("weights",)
+
+    def __init__(self, weights: np.ndarray, inputCol: str = "features"):
         super().__init__()
         self.weights = weights
         self._set(inputCol=inputCol)

@@ -137,6 +137,21 @@ def correlate(image: str, filters: np.ndarray, normalize: bool = False, var_cons
     return image_kernel(fn, image)
 
 
+def resized(image: str, side: int, channels: int) -> Column:
+    """The image as ``side`` x ``side``: value (y, x) is the one at row floor(y * height / side) and
+    column floor(x * width / side). A single channel is repeated; other numbers of channels give null.
+    """
+    def fn(arr):
+        _, h, w, c = arr.shape
+        if c not in (1, channels):
+            return None
+        to = np.arange(side)
+        out = arr[:, to * h // side][:, :, to * w // side]
+        return out if c == channels else np.repeat(out, channels, axis=3)
+
+    return image_kernel(fn, image)
+
+
 def pool(image: str, size: int, stride: int, reducer="sum", pixel_fn=None) -> Column:
     """Reduce each channel over strided windows of side ``size`` that fit entirely."""
 

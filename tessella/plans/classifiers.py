@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.functions.vectors import top_class
+from tessella.ml import ConvFeaturizer, FeatureStandardizerModel, ImageResizer, InterceptAdder, LinearClassifierModel
 from tessella.plans.conv import ConvClassifier, ConvSettings, conv_featurizer, filters_for, fit_classifier, saved_classifier, store_features
-from tessella.plans.common import valid
+from tessella.plans.common import label_names, table_path, valid
 from tessella.plans.pixels import pixel_model
 from tessella.session import new_work_dir
 from tessella.sources.records import pixel_bytes
+from tessella.sources.tiles import read_tiles, usable_image
 
 FOLDS = 5
 QUEUE = 100  # doubtful records listed for each label
@@ -75,3 +78,27 @@ def doubtful_labels(spark: SparkSession, folder: str) -> DataFrame:
     order = Window.partitionBy("label").orderBy(F.round("margin", 9).desc(), "record_id")
     return judged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= QUEUE).select(
         "record_id", "split", "label", "rank", "suggested", "margin")
+
+
+def as_pipeline(model: ConvClassifier) -> PipelineModel:
+    """The fitted classifier as one chain of stages, from an ``image`` of any size to scores."""
+    s = model.settings
+    return PipelineModel([
+        ImageResizer(), ConvFeaturizer(model.filters, "resized", "features", s.alpha, s.pool_size, s.pool_stride),
+        FeatureStandardizerModel(model.mean, model.scale), InterceptAdder(), LinearClassifierModel(model.weights),
+    ])
+
+
+def classify_assorted_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores and class of every usable tile under a classifier trained on the records.
+
+    The whole chain is saved, and only the loaded chain scores. Tiles have one or three channels and
+    any size; their own labels are not used.
+    """
+    path, _ = saved_classifier(spark, folder)
+    chain = new_work_dir(spark, "image-chain")
+    as_pipeline(ConvClassifier.load(spark, path)).write().save(chain)
+    tiles = read_tiles(spark, table_path(folder, "image_tiles")).where(usable_image() & (F.col("image.height") >= 1) & (F.col("image.width") >= 1) & F.col("image.channels").isin(1, 3))
+    scored = PipelineModel.load(chain).transform(tiles.select("tile_id", "image")).select("tile_id", "scores", "predicted")
+    names = label_names(spark, folder).withColumnRenamed("label", "predicted")
+    return scored.join(F.broadcast(names), "predicted", "left").select("tile_id", "scores", "predicted", "name")

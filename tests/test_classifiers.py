@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.parquet as pq
+from pyspark.ml import Pipeline, PipelineModel
+
+from tests.test_conv import features as plain_features
+from tessella.ml import ConvFeaturizer, FeatureStandardizer, GrayPixelFeaturizer, InterceptAdder, LinearClassifier
 from tessella.plans import classifiers, conv, pixels
+from tessella.plans.common import valid
+from tessella.session import new_work_dir
 
 
 def test_saved_and_compared_models_match_their_error_reports(spark, small):
@@ -26,3 +34,37 @@ def test_doubtful_labels_are_ranked_by_margin(spark, small):
     for rows in queue.values():
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= classifiers.QUEUE
         assert all(a["margin"] >= b["margin"] - 1e-8 for a, b in zip(rows, rows[1:]))
+
+
+def test_saved_chain_classifies_images_of_any_size(spark, tiny):
+    got = {r["tile_id"]: r for r in classifiers.classify_assorted_images(spark, tiny).collect()}
+    tiles = {}
+    for r in pq.read_table(f"{tiny}/image_tiles.parquet").to_pylist():
+        image = r["image"]
+        if image and image["data"] is not None and image["channels"] in (1, 3) and min(image["height"], image["width"]) > 0:
+            shape, data = (image["height"], image["width"], image["channels"]), np.array(image["data"], float)
+            if len(data) == np.prod(shape) and np.isfinite(data).all():
+                tiles[r["tile_id"]] = data.reshape(shape)
+    assert set(got) == set(tiles)
+    path, _ = conv.saved_classifier(spark, tiny)
+    model = conv.ConvClassifier.load(spark, path)
+    names = {r["label"]: r["name"] for r in pq.read_table(f"{tiny}/label_names.parquet").to_pylist()}
+    for tile_id, tile in tiles.items():
+        h, w, c = tile.shape
+        image = np.array([[[tile[y * h // 32, x * w // 32, k if c == 3 else 0] for k in range(3)] for x in range(32)] for y in range(32)])
+        scores = np.append((plain_features(image, model.filters.reshape(200, -1)) - model.mean) / model.scale, 1.0) @ model.weights
+        assert np.allclose(got[tile_id]["scores"], scores, rtol=1e-6, atol=1e-8)
+        assert got[tile_id]["predicted"] == scores.argmax() and got[tile_id]["name"] == names[scores.argmax()]
+
+
+def test_reloaded_pipelines_predict_identically(spark, tiny):
+    records = valid(spark, tiny, None, ["record_id", "split", "payload"])
+    filters = np.random.default_rng(1).standard_normal((5, 6, 6, 3))
+    for featurizer in (GrayPixelFeaturizer(), ConvFeaturizer(filters, alpha=0.5)):
+        stages = [featurizer, FeatureStandardizer(), InterceptAdder(), LinearClassifier(lam=3.0)]
+        path = new_work_dir(spark, "pipeline")
+        Pipeline(stages=stages).write().save(f"{path}/stages")
+        model = Pipeline.load(f"{path}/stages").fit(records.where("split = 'train'"))
+        model.write().save(f"{path}/model")
+        a, b = ({r["record_id"]: r["scores"] for r in m.transform(records).collect()} for m in (model, PipelineModel.load(f"{path}/model")))
+        assert a == b and len(a) > 30

@@ -1,12 +1,13 @@
 """A small weighted sample that stands for all points in k-means, made in one pass.
 
-A point is kept with a probability that grows with its weight and its squared distance from the
-mean, and the weight of a kept point makes up for those left out. The weighted cost of any centres
-over the sample is thus close to their cost over all points. Samples of parts can be put together
-and sampled again, so tasks work alone, and later points are added without the earlier ones.
-
-Centres fitted to a sample of m points cost about k / m more than the best ones for each time that
-the points were sampled: a quarter of a percent for 10 clusters and the default size.
+Each record draws a random number from its id. Its priority is its spread divided by that number,
+and the records of highest priority are kept (priority sampling). A record's weight makes up for
+those like it that were left out, so the weighted cost of any centres over the sample is close to
+their cost over all records. Priorities don't depend on other records: later records are added by
+keeping the highest of both, which gives the sample that all of them together would have given.
+
+Centres fitted to a sample of m records cost about k / m more than the best ones: a quarter of a
+percent for 10 clusters and the default size.
 """
 
 from __future__ import annotations
@@ -15,88 +16,63 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tessella.operators.neighbours import gray_thousandths
 from tessella.sources.tables import stored
 
-SIZE = 4096  # points of 4 KB in a summary
-FAN_IN = 8  # summaries put together by one task
-SCHEMA = "weight double, point binary"  # gray values in thousandths, as 32-bit integers
-
-
-def reduced(points: np.ndarray, weights: np.ndarray, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` of the weighted points with new weights; exact if there are no more distinct ones."""
-    rows = np.ascontiguousarray(points).view(np.dtype((np.void, points.itemsize * points.shape[1]))).ravel()
-    _, first, where = np.unique(rows, return_index=True, return_inverse=True)
-    points, weights = points[first], np.bincount(where, weights, len(first))
-    if len(points) <= size:
-        return points, weights
-    share = weights / weights.sum()
-    far = ((points - share @ points) ** 2).sum(1) * share
-    chance = share / 2 + far / (2 * far.sum())
-    drawn = np.bincount(np.random.default_rng(seed).choice(len(points), size, p=chance), minlength=len(points))
-    kept = np.flatnonzero(drawn)
-    return points[kept], weights[kept] * drawn[kept] / (size * chance[kept])
-
-
-def _batch(points: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(weights, pa.float64()), pa.array([p.tobytes() for p in points.astype("<i4")], pa.binary())], ["weight", "point"])
-
+SIZE = 4096  # records of 3 KB in a summary
+TRIED = 8  # points tried as the next start centre
 
-def _points(batch: pa.RecordBatch) -> np.ndarray:
-    return np.array([np.frombuffer(p.as_buffer(), "<i4") for p in batch.column("point")], np.float64)
 
-
-def _summarize(read, size: int):
-    """A task's rows as one summary; no more than two summaries' points are held at a time."""
-    def run(batches):
-        points, weights = [], []
-        for batch in (part for b in batches for start in range(0, b.num_rows, size) for part in [b.slice(start, size)]):
-            x, w = read(batch)
-            points.append(x)
-            weights.append(w)
-            if sum(map(len, weights)) > size:
-                x, w = reduced(np.concatenate(points), np.concatenate(weights), size)
-                points, weights = [x], [w]
-        if points:
-            yield _batch(*reduced(np.concatenate(points), np.concatenate(weights), size))
-
-    return run
+@F.arrow_udf(DoubleType())
+def _spread(payload: pa.Array) -> pa.Array:
+    """How far an image is from plain gray; far ones count for more in the cost, so they are kept more often."""
+    x = gray_thousandths(payload) / 1000.0
+    return pa.array(1.0 + ((x - 128.0) ** 2).mean(axis=1) / 64.0**2)
 
 
 def summary(records: DataFrame, earlier: DataFrame | None = None, size: int = SIZE) -> DataFrame:
-    """The stored summary of the gray vectors of ``records`` (payload), each counting once, and of an earlier summary."""
-    def read(batch):
-        x = gray_thousandths(batch.column("payload"))
-        return x, np.ones(len(x))
+    """The stored summary of ``records`` (record_id, payload), one row per record_id, and of an earlier summary.
 
-    rows = stored(records.select("payload").mapInArrow(_summarize(read, size), SCHEMA).withColumn("part", F.spark_partition_id()), "summary")
+    Records that the earlier summary has seen may come again; they count once. One row more than
+    ``size`` is kept, as its priority sets the weights.
+    """
+    drawn = (F.shiftrightunsigned(F.xxhash64("record_id"), 11) + 1) / F.lit(2.0**53)
+    rows = records.select("record_id", "payload", _spread("payload").alias("spread")).withColumn("priority", F.col("spread") / drawn)
     if earlier is not None:
-        rows = stored(rows.union(earlier.select("weight", "point", F.lit(-1))), "summary")
-    parts = rows.select("part").distinct().count()
-    while parts > 1:
-        parts = -(-parts // FAN_IN)
-        together = rows.repartition(parts, F.pmod("part", F.lit(parts)))
-        rows = stored(together.select("weight", "point").mapInArrow(_summarize(lambda b: (_points(b), b.column("weight").to_numpy()), size), SCHEMA).withColumn("part", F.spark_partition_id()), "summary")
-    return rows.select("weight", "point")
+        rows = rows.union(earlier).dropDuplicates(["record_id"])
+    return stored(rows.orderBy(F.desc("priority"), "record_id").limit(size + 1), "summary")
 
 
-def summary_centres(rows: DataFrame, k: int, starts: int = 10, rounds: int = 100) -> np.ndarray:
-    """The best of several weighted k-means fits to a summary, in gray units; fewer centres if there are fewer distinct points."""
-    table = rows.orderBy("point").toArrow().combine_chunks()
+def weighted_points(summary: DataFrame, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
+    """The gray vectors of a summary and the number of records that each stands for."""
+    table = summary.orderBy(F.desc("priority"), "record_id").toArrow().combine_chunks()
     if not table.num_rows:
-        return np.zeros((0, 1024))
-    batch = table.to_batches()[0]
-    x, w = _points(batch) / 1000.0, batch.column("weight").to_numpy()
-    squares, best = (x * x).sum(1), (np.inf, None)
+        return np.zeros((0, 1024)), np.zeros(0)
+    x, spread, priority = gray_thousandths(table["payload"]) / 1000.0, table["spread"].to_numpy(), table["priority"].to_numpy()
+    if len(x) <= size:
+        return x, np.ones(len(x))
+    return x[:size], np.maximum(1.0, priority[size] / spread[:size])
+
+
+def summary_centres(summary: DataFrame, k: int, size: int = SIZE, starts: int = 10, rounds: int = 100) -> np.ndarray:
+    """The best of several weighted k-means fits to a summary; fewer centres if it has fewer distinct points."""
+    x, w = weighted_points(summary, size)
     k = min(k, len(np.unique(x, axis=0)))
+    if not k:
+        return x
+    squares, best = (x * x).sum(1), (np.inf, x)
     for seed in range(starts):
         rng = np.random.default_rng(seed)
         chosen = [rng.choice(len(x), p=w / w.sum())]
         near = ((x - x[chosen[0]]) ** 2).sum(1)
-        while len(chosen) < k:
-            chosen.append(rng.choice(len(x), p=w * near / (w * near).sum()))
-            near = np.minimum(near, ((x - x[chosen[-1]]) ** 2).sum(1))
+        while len(chosen) < k:  # of several points drawn by their distance, the one that lowers the cost most
+            tried = rng.choice(len(x), TRIED, p=w * near / (w * near).sum())
+            left = np.minimum(near[:, None], np.maximum(squares[:, None] + squares[tried] - 2.0 * (x @ x[tried].T), 0.0))
+            i = int((w @ left).argmin())
+            chosen.append(tried[i])
+            near = left[:, i] * (np.abs(left[:, i]) > 1e-6)
         centres, before = x[chosen], None
         for _ in range(rounds):
             d = squares[:, None] + (centres * centres).sum(1) - 2.0 * (x @ centres.T)

@@ -25,23 +25,26 @@ def test_cost_is_close_to_full_kmeans(spark, which, request):
     assert cost(x, centres) <= 1.05 * full + 1e-6 * len(x)
 
 
-def payloads(x: np.ndarray) -> list[tuple[bytes]]:
-    return [(b"\x01" + np.tile(p, 3).astype(np.uint8).tobytes(),) for p in x]
+def records(spark, x: np.ndarray, first: int = 0):
+    rows = [(first + i, b"\x01" + np.tile(p, 3).astype(np.uint8).tobytes()) for i, p in enumerate(x)]
+    return spark.createDataFrame(rows, "record_id bigint, payload binary").repartition(5)
 
 
 def test_small_summaries_and_later_records(spark):
     rng = np.random.default_rng(9)
     middle = rng.integers(20, 200, (12, 1024))
-    x = np.clip(middle[rng.integers(0, 12, 3000)] + rng.normal(0, 25, (3000, 1024)), 0, 255).astype(np.uint8).astype(float)
-    first = coreset.summary(spark.createDataFrame(payloads(x[:1800]), "payload binary").repartition(9), size=1000)
-    both = coreset.summary(spark.createDataFrame(payloads(x[1800:]), "payload binary").repartition(5), first, 1000)
+    own = rng.choice(12, 3000, p=[0.3, 0.3, *[0.04] * 10])
+    x = np.clip(middle[own] + rng.normal(0, 25, (3000, 1024)), 0, 255).astype(np.uint8).astype(float)
+    first = coreset.summary(records(spark, x[:1800]), size=1000)
+    both = coreset.summary(records(spark, x[1500:], 1500), first, 1000)  # 300 records come again
+    at_once = coreset.summary(records(spark, x), size=1000)
+    assert {r["record_id"] for r in both.collect()} == {r["record_id"] for r in at_once.collect()}
     for rows, n in ((first, 1800), (both, 3000)):
-        assert rows.count() <= 1000 and rows.agg({"weight": "sum"}).first()[0] == pytest.approx(n, rel=0.1)
-        home = ((x[:n, None, :50] - middle[:, :50]) ** 2).sum(2).argmin(1)
-        means = np.array([x[:n][home == i].mean(0) for i in range(12)])
-        assert cost(x[:n], coreset.summary_centres(rows, 12)) <= 1.05 * cost(x[:n], means)
+        _, weights = coreset.weighted_points(rows, 1000)
+        assert len(weights) == 1000 and weights.sum() == pytest.approx(n, rel=0.1)
+        means = np.array([x[:n][own[:n] == i].mean(0) for i in range(12)])
+        assert cost(x[:n], coreset.summary_centres(rows, 12, 1000)) <= 1.05 * cost(x[:n], means)
 
 
 def test_no_points_have_no_centres(spark):
-    empty = coreset.summary(spark.createDataFrame([], "payload binary"))
-    assert coreset.summary_centres(empty, 10).shape == (0, 1024)
+    assert coreset.summary_centres(coreset.summary(records(spark, np.zeros((1, 1024))).limit(0)), 10).shape == (0, 1024)

@@ -26,6 +26,7 @@ from tessella.llm.text import stored
 from tessella.session import new_work_dir
 
 END_ID = 1
+FILE_BYTES = 1 << 28
 CACHED_WORDS = 1_000_000  # words whose ids a worker process remembers
 _FOOT = "<qqq8s"  # sizes of both codes and of an id, and _MAGIC
 _MAGIC = b"TOKENS01"
@@ -74,11 +75,27 @@ class WordEncoder:
         self.width = 2 if self._tokenizer.get_vocab_size() <= 2**16 else 4
         one, other, both = self._encode(["one", "other", "one other"])
         self._by_word = one + other == both
+        mark, joined = self._encode(["|", "one | other"])
+        self._mark = int.from_bytes(mark, "little") if len(mark) == self.width and joined == one + mark + other else None
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids.
+
+        Most words are encoded together, a thousand in a text, which takes half the time. Bars stand
+        between them; no word that holds a bar itself is among them, so the bars' ids part their ids.
+        """
+        together = [w for w in words if b"|" not in w] if self._mark is not None else []
+        apart = [w for w in words if b"|" in w] if self._mark is not None else words
+        yield from zip(apart, self._encode([w.decode("utf-8", "replace") for w in apart]))
+        groups = [together[i : i + 1000] for i in range(0, len(together), 1000)]
+        for group, data in zip(groups, self._encode([b" | ".join(g).decode("utf-8", "replace") for g in groups])):
+            bars = self.width * np.flatnonzero(np.frombuffer(data, f"<u{self.width}") == self._mark)
+            yield from zip(group, map(data.__getitem__, map(slice, [0, *(bars + self.width).tolist()], [*bars.tolist(), len(data)])))
+
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned integers of ``width`` bytes."""
         for text in texts:
@@ -91,7 +108,7 @@ class WordEncoder:
                 self._known.clear()
                 new = list(set(words))
             if new:
-                self._known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+                self._known.update(self._encode_words(new))
             yield b"".join(map(self._known.__getitem__, words))
 
 
@@ -109,11 +126,13 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, doc_id:
     have no place in that order and are left out. Texts are encoded where they are read, and only
     their token ids move. ``tokenizer`` is a file that the driver and each executor can read.
     A task that is run again writes a new file, and only files of the rows returned count.
+    A file holds about FILE_BYTES of text, or less where that leaves fewer files than shuffle partitions.
     """
     width = word_encoder(tokenizer).width
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).where("doc_id is not null")
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = np.unique(np.array(rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts), np.float64))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES))
+    bounds = np.unique(np.array(rows.approxQuantile("doc_id", [i / parts for i in range(parts)], 0.2 / parts)[1:], np.float64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)

@@ -193,3 +193,17 @@ def test_empty_tables(spark):
     none = table(spark, [])
     assert near_dedup.near_duplicates(none).count() == quality_rules.judge_quality(none).count() == 0
     assert passages.repeated_passages(none).count() == line_spread.remove_boilerplate_lines(none).count() == 0
+
+
+def test_single_documents_are_read_through_their_codes(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [*ODD, "a | b", "||", "x|y " * 3, "été | fin", "'s don't|won't"]
+    files = token_files.write_token_files(table(spark, texts).repartition(3), tokenizer, new_work_dir(spark, "tokens")).collect()
+    library = Tokenizer.from_file(tokenizer)
+    seen = {}
+    for row in files:
+        tokens = token_files.TokenFile(row["path"])
+        for i, doc_id in enumerate(tokens.doc_ids.values().tolist()):
+            seen[doc_id] = tokens.document(i).tolist()
+        tokens.close()
+    assert seen == {i: [*library.encode(t or "", add_special_tokens=False).ids, token_files.END_ID] for i, t in enumerate(texts)}

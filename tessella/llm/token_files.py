@@ -28,6 +28,7 @@ from tessella.session import new_work_dir
 END_ID = 1
 FILE_BYTES = 1 << 28
 CACHED_WORDS = 1_000_000  # words whose ids a worker process remembers
+TEXTS_AT_ONCE = 100
 _FOOT = "<qqq8s"  # sizes of both codes and of an id, and _MAGIC
 _MAGIC = b"TOKENS01"
 
@@ -98,18 +99,17 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned integers of ``width`` bytes."""
-        for text in texts:
-            if not self._by_word:
-                yield self._encode([(text or b"").decode("utf-8", "replace")])[0]
-                continue
-            words = (text or b"").split()
-            new = list({w for w in words if w not in self._known})
-            if len(self._known) + len(new) > CACHED_WORDS:
+        if not self._by_word:
+            yield from self._encode([(text or b"").decode("utf-8", "replace") for text in texts])
+            return
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [(text or b"").split() for text in texts[start : start + TEXTS_AT_ONCE]]
+            every = set().union(*words)
+            if len(self._known) + len(every) > CACHED_WORDS:
                 self._known.clear()
-                new = list(set(words))
-            if new:
-                self._known.update(self._encode_words(new))
-            yield b"".join(map(self._known.__getitem__, words))
+            self._known.update(self._encode_words(list(every.difference(self._known))))
+            for found in words:
+                yield b"".join(map(self._known.__getitem__, found))
 
 
 @cache

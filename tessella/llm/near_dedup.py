@@ -8,7 +8,7 @@
 3. Remaining candidates are compared on their full sets. In each bucket all members first meet
    a centre. Once the links found are contracted, only members of different groups are left, and
    texts with too many shingles that no other group has are proved unlinked. The rest meet another
-   centre, and then those texts of other groups with which they share rare shingles.
+   centre, and then those texts of other groups that differ from a centre in the same rare way.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tessella.llm.text import lookup, lookup_join, stored, window_hashes, word_h
 
 SHINGLE = 5
 SIMILARITY = 75  # percent
+PARTS = 100 + SIMILARITY  # sets of n and m shingles are linked if PARTS * shared >= SIMILARITY * (n + m)
 BANDS, ROWS = 32, 4  # two texts of similarity 0.75 agree on no band once in 200,000 times
 SKETCH_BITS = 512
 MAX_ODD_BITS = 104  # 57 expected at similarity 0.75; more than this once in about 100,000 pairs
@@ -177,23 +178,58 @@ def _undecided(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(rows.where(_similar_enough(F.col("shared"), F.col("n_shingles"), partner)).drop("smallest"), "undecided")
 
 
+def _differences(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """How the members of mixed buckets differ from the centre of their bucket, one row per centre and member.
+
+    ``differences`` holds the shingles that the member lacks, and those that only it has, as
+    complements. ``need`` is 75 times its size and 175 times what it lacks: two members x and y of a
+    centre c are linked just if 175 * (shared differences) >= need(x) + need(y) - 175 * |c|. The
+    centre is the member that is in most buckets, so most buckets have the same one.
+    """
+    rows = stored(_mixed(undecided).select("key", "id", "component", "n_shingles"), "mixed-members")
+    ranked = lookup_join(rows, rows.groupBy("id").agg(F.count("*").alias("reach")), ["id"])
+    centres = ranked.groupBy("key").agg(F.max_by("id", F.struct("reach", "id")).alias("centre"))
+    members = lookup_join(rows, centres, ["key"]).select("centre", "id", "component", "n_shingles").distinct()
+    both = members.join(sets.toDF("id", "own"), "id").join(sets.toDF("centre", "its"), "centre")
+    lacks, adds = F.array_except("its", "own"), F.transform(F.array_except("own", "its"), lambda s: F.bitwise_not(s))
+    return stored(both.select(
+        "centre", "id", "component", F.concat(lacks, adds).alias("differences"),
+        (SIMILARITY * F.col("n_shingles") + PARTS * F.size(lacks)).alias("need"), (PARTS * F.size("its")).alias("room"),
+    ), "differences")
+
+
 def _cross_pairs(undecided: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs from mixed buckets that components keep apart and that may be links.
 
-    Shingles are put in order, rare ones first. Linked sets have so much in common that they
-    already share one of their first shingles, so only such pairs are made.
+    Members that are linked whatever differences they share are paired with the one of least need in
+    another component, which connects them all. Other links share differences. These are put in
+    order, rare ones first, and a link has so many in common that the first of them comes early in
+    both lists; only such pairs are made. Copies of one text that are just too different from each
+    other thus meet only over a change that few of them have.
     """
-    rows = _mixed(undecided).groupBy("id").agg(*[F.min(c).alias(c) for c in ("component", "n_shingles", "smallest")])
-    rows = lookup(stored(rows, "mixed-members"))
-    shingles = sets.withColumnRenamed("doc_id", "id").join(rows.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    counts = lookup_join(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), ["shingle"])
-    ordered = counts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("shingles"))
-    n, smallest = F.col("n_shingles"), F.col("smallest")
-    common = F.floor(F.greatest(SIMILARITY * n / 100, SIMILARITY * (n + smallest) / (100 + SIMILARITY)))  # with any link, at least
-    first = ordered.join(rows, "id").select("id", "component", F.explode(F.slice("shingles", F.lit(1), (n - common + 1).cast("int"))).alias("s"))
-    first = stored(first.where("s.n > 1").select("id", "component", "s.shingle"), "first-shingles")
-    pairs = first.join(first.toDF("other", "other_component", "shingle"), "shingle").where("id > other and component != other_component")
-    return _ordered(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    rows = _differences(undecided, sets)
+    least = F.min(F.struct("need", "id", "component"))
+    first = stored(rows.groupBy("centre").agg(least.alias("first")), "least-needs")
+    others = lookup_join(rows, first, ["centre"])
+    second = others.where("component != first.component").groupBy("centre").agg(least.alias("second"))
+    rows = lookup_join(others, second, ["centre"], "inner")
+    rows = rows.withColumn("nearest", F.when(F.col("component") != F.col("first.component"), F.col("first")).otherwise(F.col("second")))
+    rows = stored(rows.withColumn("open", F.col("need") + F.col("nearest.need") - F.col("room")).drop("first", "second"), "needs")
+    certain = rows.where("open <= 0").select(F.col("id").alias("a"), F.col("nearest.id").alias("b"))
+
+    single = rows.select("centre", "id", F.explode("differences").alias("difference"))
+    counts = lookup_join(single, single.groupBy("centre", "difference").agg(F.count("*").alias("n")).where("n > 1"), ["centre", "difference"])
+    ordered = counts.groupBy("centre", "id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "difference"))).alias("ordered"))
+    common = F.greatest(F.ceil(F.col("open") / PARTS), F.lit(1))  # differences shared with any link, at least
+    size = F.size("ordered")
+    early = ordered.join(rows.drop("differences"), ["centre", "id"]).select(
+        "centre", "id", "component", "need", "room", size.alias("size"), F.posexplode(F.slice("ordered", F.lit(1), F.greatest(size - common + 1, F.lit(0)).cast("int"))).alias("at", "d")
+    )
+    early = stored(early.where("d.n > 1").select("centre", "d.difference", "id", "component", "need", "room", (F.col("size") - F.col("at")).alias("left")), "early-differences")
+    other = early.select("centre", "difference", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "need", "left")])
+    enough = PARTS * F.least("left", "other_left") >= F.col("need") + F.col("other_need") - F.col("room")
+    pairs = early.join(other, ["centre", "difference"]).where(enough & (F.col("id") > F.col("other_id")) & (F.col("component") != F.col("other_component")))
+    return _ordered(certain.union(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b"))))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -207,3 +207,26 @@ def test_single_documents_are_read_through_their_codes(spark):
             seen[doc_id] = tokens.document(i).tolist()
         tokens.close()
     assert seen == {i: [*library.encode(t or "", add_special_tokens=False).ids, token_files.END_ID] for i, t in enumerate(texts)}
+
+
+def test_many_copies_too_different_to_link(spark):
+    rng = np.random.default_rng(12)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)]
+    for i in range(400):  # most copies change eight words and share too little; some change the same ones
+        copy = list(base)
+        where = rng.choice(100, 8, replace=False) if i % 10 else np.arange(3, 90, 12) + i // 100
+        for w in where:
+            copy[w] = f"x{i}-{w}" if i % 10 else f"y{i // 100}-{w}"
+        if i % 3 == 0:
+            copy[i % 100] = f"z{i}"
+        texts.append(" ".join(copy))
+    sets = [set(near_dedup.shingle_set(t.encode()).tolist()) for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if e == high else e for e in expected]
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert got == dict(enumerate(expected)) and 5 < len(set(expected)) < 395

@@ -78,6 +78,7 @@ class WordEncoder:
         self._by_word = one + other == both
         mark, joined = self._encode(["|", "one | other"])
         self._mark = int.from_bytes(mark, "little") if len(mark) == self.width and joined == one + mark + other else None
+        self._lowers = '"type":"Lowercase"' in self._tokenizer.to_str()  # then case needs no entries of its own
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -103,7 +104,8 @@ class WordEncoder:
             yield from self._encode([(text or b"").decode("utf-8", "replace") for text in texts])
             return
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [(text or b"").split() for text in texts[start : start + TEXTS_AT_ONCE]]
+            part = [text or b"" for text in texts[start : start + TEXTS_AT_ONCE]]
+            words = [(text.lower() if self._lowers else text).split() for text in part]
             every = set().union(*words)
             if len(self._known) + len(every) > CACHED_WORDS:
                 self._known.clear()

@@ -18,6 +18,7 @@ from tessella.llm.text import SPACES, lookup_join, stored, window_hashes
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30  # of words that stand in repeated windows
 WINDOW = 8
+MAX_PRIOR = 1e6  # documents that the prior counts as at most
 MAX_HOST_FAILURES = 0.5  # shrunk share of failed documents from which a host is rejected
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that do not start a code point
@@ -64,8 +65,10 @@ def host_verdicts(judged: DataFrame, host: str) -> DataFrame:
     """Hosts to reject: (host, failure_rate), the rate after shrinking.
 
     ``judged`` has the host and ``base_failed``. The beta prior has the mean and variance that
-    hosts' failure rates show (method of moments, hosts weighing alike); with fewer than two
-    hosts or no spread it counts as one document. Rows without a host are never rejected.
+    hosts' failure rates show (method of moments, hosts weighing alike), less the variance that
+    chance gives the rates of hosts with few documents. If nothing else sets hosts apart, all get
+    the mean rate. With fewer than two hosts the prior counts as one document. Rows without a host
+    are never rejected.
     """
     hosts = (
         judged.where(F.col(host).isNotNull()).groupBy(host)
@@ -73,9 +76,12 @@ def host_verdicts(judged: DataFrame, host: str) -> DataFrame:
         .withColumn("rate", F.col("failed") / F.col("n"))
     )
     hosts = hosts.persist()  # one row per host
-    m, v = hosts.agg(F.avg("rate"), F.var_samp("rate")).first()
+    m, v, chance = hosts.agg(F.avg("rate"), F.var_samp("rate"), F.avg(1 / F.col("n"))).first()
     m = min(max(m if m is not None else 0.5, 1e-3), 1 - 1e-3)
-    weight = max(m * (1 - m) / v - 1, 1.0) if v else 1.0
+    weight = 1.0
+    if v:  # the share of the variance m (1 - m) that hosts, not chance, account for
+        share = (v / (m * (1 - m)) - chance) / (1 - chance) if chance < 1 else 0.0
+        weight = min(max(1 / max(share, 1e-9) - 1, 1.0), MAX_PRIOR)
     shrunk = (F.col("failed") + F.lit(m * weight)) / (F.col("n") + F.lit(weight))
     return hosts.select(host, shrunk.alias("failure_rate")).where(F.col("failure_rate") > MAX_HOST_FAILURES)
 

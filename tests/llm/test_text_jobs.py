@@ -230,3 +230,30 @@ def test_many_copies_too_different_to_link(spark):
             expected = [low if e == high else e for e in expected]
     got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
     assert got == dict(enumerate(expected)) and 5 < len(set(expected)) < 395
+
+
+def test_hosts_of_few_documents_are_not_rejected_by_chance(spark):
+    rng = np.random.default_rng(13)
+    rows = [(f"h{h}", bool(rng.random() < 0.2)) for h in range(8000) for _ in range(1 + h % 5)]
+    judged = spark.createDataFrame(rows, "host string, base_failed boolean")
+    assert quality_rules.host_verdicts(judged, "host").count() == 0
+    rows = [(f"h{h}", i < (19 if h % 10 == 0 else 2)) for h in range(100) for i in range(20)]
+    judged = spark.createDataFrame(rows, "host string, base_failed boolean")
+    assert {r["host"] for r in quality_rules.host_verdicts(judged, "host").collect()} == {f"h{h}" for h in range(0, 100, 10)}
+
+
+def test_quality_without_labels_of_both_kinds():
+    for good in (np.zeros(0, bool), np.ones(3, bool), np.zeros(3, bool)):
+        features = np.arange(2.0 * len(good)).reshape(-1, 2)
+        model = pairwise_quality.fit_pairwise(features, good)
+        assert model.score(np.array([[5.0, 1.0], [0.0, 0.0]])) == pytest.approx([pairwise_quality.CUT] * 2)
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    import corpus_pipeline
+
+    names = ["_host", "quality_rules", "removed_lines", "_measures", "_failed", "_out", "a.b"]
+    rows = [(i, prose(i), f"s{i % 2}", *range(7)) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.line_dedup):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows

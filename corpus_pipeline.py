@@ -19,15 +19,15 @@ from tessella.llm.text import lookup_join, stored
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text rules or come from a rejected host."""
-    return judge_quality(docs).where("quality_rules.kept").select(docs.columns)
+    return _unpacked(judge_quality(_packed(docs)).where("quality_rules.kept"), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines that stand on many sites out of the texts."""
-    cleaned = remove_boilerplate_lines(docs)
+    cleaned = _unpacked(remove_boilerplate_lines(_packed(docs)), docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +45,19 @@ def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return encoded_and_decoded(docs)
 
 
+NAMED = ("doc_id", "text", "source")  # columns that stages ask for
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all other columns in one, so that none has the name of a column that a stage adds."""
+    others = F.struct(F.lit(0).alias("0"), *[F.col(f"`{c}`") for c in docs.columns if c not in NAMED])
+    return docs.select(*NAMED, others.alias("other columns"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(c) if c in NAMED else F.col("other columns")[c].alias(c) for c in docs.columns])
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return lookup_join(docs, dropped.select("doc_id").distinct(), ["doc_id"], "left_anti").select(docs.columns)
 

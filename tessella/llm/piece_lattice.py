@@ -1,16 +1,16 @@
 """Encode texts with the pieces of a SentencePiece model, as a relational lattice, and decode them.
 
 A text is segmented so that the scores of its pieces add up to the most, as unigram models do.
-Texts are gathered in blocks and cut into units that no piece reaches across, mostly words.
-Every distinct unit is encoded once: its substrings are joined to the piece table, and the pieces
-found are the edges of a lattice whose best path is folded from left to right. The encoded units
-then return to the blocks that hold them.
+Texts are cut into units wherever no piece holds the two characters side by side, so no piece
+reaches across. Every distinct unit that a task meets is encoded once: its substrings are joined to
+the piece table, and the pieces found are the edges of a lattice, grouped by where they end, whose
+best path Spark folds from left to right. Texts are then put together from the encoded units in the
+same task, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,20 +18,52 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from tessella.llm.text import stored
 
 SPACE = "▁"
-BLOCK_UNITS = 3_000_000  # running units after which a task begins another block
-LONGEST = 48  # characters of a unit that the lattice takes; longer ones are rare and done one by one
-# Letters with the spaces before them, or a run of anything else.
-_WORD = re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_])+|{SPACE}+")
-_SPACED = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+BLOCK = 3_000_000  # characters of texts that a task cuts at once
+KNOWN = 1_000_000  # distinct units after which a task forgets those it has encoded
+CHUNK = 256  # positions of a unit folded into one array, so that long units aren't copied at every step
+ROWS = 2_000  # units sent to Spark at once
+_PAIRS, _MAYBE = 20, 22  # bits of the tables of neighbouring characters and of piece hashes
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
+_LATTICE = "array<array<array<struct<score:double,length:int,id:int>>>>"
+_WAY = pa.struct([("score", pa.float64()), ("length", pa.int32()), ("id", pa.int32())])
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _neighbours(points: np.ndarray) -> np.ndarray:
+    """A place in the table of neighbouring characters for each two of them."""
+    return (points[:-1] * np.uint32(0x9E3779B1) + points[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _PAIRS)
+
+
+class Substrings:
+    """64-bit hashes of any substrings of a text, from running sums."""
+
+    def __init__(self, points: np.ndarray):
+        values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xFF51AFD7ED558CCD)
+        values ^= values >> np.uint64(32)
+        powers = np.full(len(points) + 1, _STEP, np.uint64)
+        powers[0] = 1
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers)[:-1], dtype=np.uint64)])
+        powers[1:] = _BACK
+        self.back = np.cumprod(powers)
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        found = (self.sums[stops] - self.sums[starts]) * self.back[starts]
+        return found ^ (found >> np.uint64(31))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class PieceTable:
-    """Pieces of a model with their ids and scores."""
+    """Pieces of a model with their ids and scores, found by hash."""
 
     def __init__(self, model: bytes):
         self.model = model
@@ -39,14 +71,27 @@ class PieceTable:
         ids = range(reader.get_piece_size())
         special = lambda i: reader.is_control(i) or reader.is_unknown(i) or reader.is_unused(i) or reader.is_byte(i)
         self.unknown = reader.unk_id()
-        self.byte_ids = [i for i in ids if reader.is_byte(i)]
+        self.byte_ids = np.array([i for i in ids if reader.is_byte(i)], np.int32)
         self.pieces = {reader.id_to_piece(i): (i, reader.get_score(i)) for i in ids if not special(i)}
-        self.longest = max(map(len, self.pieces))
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
-        # Cut where no piece reaches across: between words and signs if that holds, else at spaces.
-        self.unit = next((p for p in (_WORD, _SPACED) if all(p.fullmatch(piece) for piece in self.pieces)), None)
         self.surface = [self._surface(reader, i) for i in ids]
 
+        points = [_code_points(piece) for piece in self.pieces]
+        sizes = np.array([len(p) for p in points])
+        self.longest = int(sizes.max())
+        if self.longest > CHUNK:
+            raise ValueError(f"pieces of more than {CHUNK} characters are not supported")
+        self.together = np.zeros(1 << _PAIRS, bool)  # a false hit only makes a unit longer
+        for piece in points:
+            self.together[_neighbours(piece)] = True
+        stops = np.cumsum(sizes)
+        hashes = Substrings(np.concatenate(points)).hashes(stops - sizes, stops)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids, self.scores = (np.array(values)[order] for values in zip(*self.pieces.values()))
+        self.maybe = np.zeros(1 << _MAYBE, bool)
+        self.maybe[hashes >> np.uint64(64 - _MAYBE)] = True
+
     @staticmethod
     def _surface(reader, i: int) -> str:
         """UTF-8 bytes of a piece in hexadecimal; none for control pieces."""
@@ -55,120 +100,197 @@ class PieceTable:
             return piece[3:5]
         return "" if reader.is_control(i) else piece.replace(SPACE, " ").encode().hex()
 
-    def units(self, text: str) -> list[str]:
-        return self.unit.findall(text) if self.unit else [text] if text else []
-
-    def best_path(self, unit: str) -> list[int]:
-        """Ids of one unit; characters without a piece become their bytes, or the unknown piece."""
-        best = [(0.0, 0, 0)] + [(-np.inf, 0, 0)] * len(unit)
-        for start in range(len(unit)):
-            score = best[start][0]
-            for end in range(start + 1, min(start + self.longest, len(unit)) + 1):
-                found = self.pieces.get(unit[start:end])
-                if found is None and end == start + 1:
-                    found = (-1, self.unknown_score)
-                if found and score + found[1] > best[end][0]:
-                    best[end] = (score + found[1], start, found[0])
-        out, end = [], len(unit)
-        while end:
-            _, start, piece = best[end]
-            if piece >= 0:
-                out.append([piece])
-            elif self.byte_ids:
-                out.append([self.byte_ids[b] for b in unit[start:end].encode("utf-8", "replace")])
-            elif not start or best[start][2] >= 0:  # neighbouring unknown characters are one piece
-                out.append([self.unknown])
-            end = start
-        return [i for ids in reversed(out) for i in ids]
-
-
-def _blocks(documents: DataFrame, table: PieceTable) -> DataFrame:
-    """Texts as numbers of their block's distinct units; a block's key follows from its units."""
+    def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are pieces, and their rows in the table."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _MAYBE)])
+        rows = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        found = self.hashes[rows] == hashes[at]
+        return at[found], rows[found]
+
+    def lattices(self, points: np.ndarray, text: Substrings, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """One lattice for each unit: for every end position, the pieces that end there.
+
+        A character that is no piece is an edge of its own, whose id is -1 less its code point.
+        """
+        at, left = _ranges(starts, sizes), _ranges(np.zeros(len(sizes), np.int64), sizes)
+        left = np.repeat(sizes, sizes) - left  # characters from here to the unit's end
+        edges, counts = [], np.zeros(len(at), np.int64)
+        for length in range(1, self.longest + 1):
+            begins = np.flatnonzero(left >= length)
+            if not len(begins):
+                break
+            found, rows = self.join(text.hashes(at[begins], at[begins] + length))
+            ends, ids, scores = begins[found] + length - 1, self.ids[rows], self.scores[rows]
+            if length == 1:
+                other = np.setdiff1d(begins, ends, assume_unique=True)
+                ends = np.concatenate([ends, other])
+                ids = np.concatenate([ids, -1 - points[at[other]].astype(np.int64)])
+                scores = np.concatenate([scores, np.full(len(other), self.unknown_score)])
+            edges.append((ends, length, ids, scores))
+            counts[ends] += 1
+        offsets = np.concatenate([[0], np.cumsum(counts)])
+        free = offsets[:-1].copy()  # a length has at most one piece for each end
+        columns = np.empty(offsets[-1]), np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.int32)
+        for ends, length, ids, scores in edges:
+            for column, values in zip(columns, (scores, length, ids)):
+                column[free[ends]] = values
+            free[ends] += 1
+        ways = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_WAY))
+        positions = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ways)
+        chunks = -(-sizes // CHUNK)
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = np.repeat(first[:-1], chunks) + CHUNK * _ranges(np.zeros(len(sizes), np.int64), chunks)
+        chunked = pa.ListArray.from_arrays(pa.array(np.append(cuts, first[-1]), pa.int32()), positions)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(chunks)]), pa.int32()), chunked)
+
+
+_CUT = pa.schema([
+    ("lattice", pa.list_(pa.list_(pa.list_(_WAY)))), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("units", pa.binary()), ("forget", pa.bool_()),
+])
+
+
+def _cut(table: PieceTable):
+    """Lattices of units not met before, then a row with a block's texts as numbers of units."""
+    def block(docs: list, texts: list[str], known: dict) -> Iterator[pa.RecordBatch]:
+        points = _code_points("".join(texts))
+        ends = np.cumsum([len(t) for t in texts])
+        cut = np.ones(len(points) + 1, bool)
+        cut[1:-1] = ~table.together[_neighbours(points)] if len(points) else True
+        cut[ends] = True
+        bounds = np.flatnonzero(cut)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        text = Substrings(points)
+        hashes, first, numbers = np.unique(text.hashes(starts, bounds[1:]), return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(known["hashes"], hashes), max(len(known["hashes"]) - 1, 0))
+        new = known["hashes"][place] != hashes if len(known["hashes"]) else np.ones(len(hashes), bool)
+        number = np.empty(len(hashes), np.int64)
+        number[~new] = known["numbers"][place[~new]]
+        number[new] = len(known["hashes"]) + np.arange(new.sum())
+        for i in range(0, int(new.sum()), 20 * ROWS):
+            some = first[new][i : i + 20 * ROWS]
+            lattices = table.lattices(points, text, starts[some], sizes[some])
+            for j in range(0, len(lattices), ROWS):
+                part = lattices.slice(j, ROWS)
+                yield pa.RecordBatch.from_arrays([part, *(pa.nulls(len(part), f.type) for f in list(_CUT)[1:])], schema=_CUT)
+        every = np.concatenate([known["hashes"], hashes[new]])
+        order = np.argsort(every, kind="stable")
+        known["numbers"] = np.concatenate([known["numbers"], number[new]])[order]
+        known["hashes"] = every[order]
+        forget = len(every) > KNOWN
+        if forget:
+            known.update(_nothing_known())
+        lengths = np.diff(np.searchsorted(bounds[:-1], np.concatenate([[0], ends])))
+        row = [None], [docs], [lengths], [number[numbers].astype(np.uint32).tobytes()], [forget]
+        yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, _CUT)], schema=_CUT)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = sentencepiece.SentencePieceProcessor(model_proto=table.model)
-        docs, texts, running = [], [], 0
+        docs, texts, size, known = [], [], 0, _nothing_known()
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 docs.append(doc)
-                texts.append(table.units(reader.normalize((text or b"").decode("utf-8", "replace"))))
-                running += len(texts[-1])
-                if running >= BLOCK_UNITS:
-                    yield block(docs, texts)
-                    docs, texts, running = [], [], 0
+                texts.append(reader.normalize((text or b"").decode("utf-8", "replace")))
+                size += len(texts[-1])
+                if size >= BLOCK:
+                    yield from block(docs, texts, known)
+                    docs, texts, size = [], [], 0
         if docs:
-            yield block(docs, texts)
-
-    def block(docs: list, texts: list[list[str]]) -> pa.RecordBatch:
-        units = sorted(set().union(*texts))
-        number = {unit: i for i, unit in enumerate(units)}
-        codes = np.concatenate([np.fromiter(map(number.__getitem__, t), np.uint32, len(t)) for t in texts])
-        key = xxh3_64_intdigest("\n\n".join(units).encode("utf-8", "replace")) - 2**63
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([key]), pa.array([units], pa.list_(pa.string())), pa.array([docs], pa.list_(pa.int64())),
-                pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                pa.array([pa.compress(codes.tobytes(), codec="zstd", asbytes=True)], pa.binary()),
-            ],
-            ["block", "units", "doc_ids", "lengths", "codes"],
-        )
-
-    return documents.mapInArrow(cut, "block bigint, units array<string>, doc_ids array<bigint>, lengths array<bigint>, codes binary")
-
-
-def fold_best_path(edges: Column) -> Column:
-    """Piece ids of the best path through a lattice of edges (end, start, id, score).
-
-    Edges are folded in the order of their ends, each of which must have one. The state holds the
-    best way to every position before ``end``, and in ``last`` the best so far to ``end`` itself.
-    Among equal scores the longest last piece wins. The pieces are then read from the end back.
-    """
-    way = lambda score, back, piece: F.struct(score.alias("score"), back.alias("back"), piece.alias("id"))
-    first = way(F.lit(0.0), F.lit(0), F.lit(-1))
-    begin = F.struct(F.array().cast("array<struct<score:double,back:int,id:int>>").alias("done"), first.alias("last"), F.lit(0).alias("end"))
-
-    def step(state: Column, edge: Column) -> Column:
-        from_last = edge["start"] == state["end"]
-        before = F.when(from_last, state["last"]["score"]).otherwise(F.get(state["done"], edge["start"])["score"])
-        arriving = way(before + edge["score"], -edge["start"], edge["id"])
-        further = edge["end"] > state["end"]
-        return F.struct(
-            F.when(further, F.concat(state["done"], F.array(state["last"]))).otherwise(state["done"]).alias("done"),
-            F.when(further, arriving).otherwise(F.greatest(state["last"], arriving)).alias("last"),
-            edge["end"].alias("end"),
-        )
-
-    def read_back(state: Column) -> Column:
-        ways = F.reverse(F.concat(state["done"], F.array(state["last"])))
-        path = F.aggregate(
-            ways,
-            F.struct(state["end"].alias("want"), state["end"].alias("at"), F.array().cast("array<int>").alias("ids")),
-            lambda path, w: F.struct(
-                F.when(path["at"] == path["want"], -w["back"]).otherwise(path["want"]).alias("want"),
-                (path["at"] - 1).alias("at"),
-                F.when((path["at"] == path["want"]) & (path["at"] > 0), F.concat(path["ids"], F.array(w["id"]))).otherwise(path["ids"]).alias("ids"),
-            ),
-        )
-        return F.reverse(path["ids"])
-
-    return F.aggregate(F.sort_array(edges), begin, step, read_back)
-
-
-def encode_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """(unit, ids) of the distinct units that the lattice covers.
-
-    Left out are units of more than LONGEST characters or with a character that is no piece.
+            yield from block(docs, texts, known)
+
+    return cut
+
+
+def _nothing_known() -> dict:
+    return {"hashes": np.zeros(0, np.uint64), "numbers": np.zeros(0, np.int64)}
+
+
+def fold_best_path(lattice: Column) -> Column:
+    """The best last piece (score, length, id) for every end position of a lattice, from left to right.
+
+    Only the ends that a piece can reach back to are looked at again. Among equal scores the longest
+    piece wins, then the one of larger id.
     """
-    units = units.withColumn("length", F.length("unit")).where(F.col("length").between(1, LONGEST))
-    starts = units.select("*", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("start"))
-    ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.col("length")))
-    spans = starts.select("*", F.explode(ends).alias("end"))
-    substrings = spans.select("unit", "length", "start", "end", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece"))
-    edges = substrings.join(F.broadcast(pieces), "piece")  # as large as the model's vocabulary
-    lattices = edges.groupBy("unit", "length").agg(
-        F.collect_list(F.struct("end", "start", "id", "score")).alias("edges"),
-        F.count_if(F.col("end") - F.col("start") == 1).alias("characters"),
+    def step(ways: Column, pieces: Column) -> Column:
+        def arrive(piece: Column) -> Column:
+            before = F.element_at(ways, -piece["length"])["score"]
+            return F.struct((before + piece["score"]).alias("score"), piece["length"].alias("length"), piece["id"].alias("id"))
+
+        return F.concat(ways, F.array(F.array_max(F.transform(pieces, arrive))))
+
+    def chunk(state: Column, positions: Column) -> Column:
+        def split(ways: Column) -> Column:
+            old = F.size(state["recent"])
+            return F.struct(
+                F.slice(ways, F.greatest(F.size(ways) - (CHUNK - 1), F.lit(1)), F.lit(CHUNK)).alias("recent"),
+                F.concat(state["done"], F.array(F.slice(ways, old + 1, F.size(ways) - old))).alias("done"),
+            )
+
+        return F.transform(F.array(F.aggregate(positions, state["recent"], step)), split)[0]
+
+    ways = "array<struct<score:double,length:int,id:int>>"
+    begin = F.struct(
+        F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("length"), F.lit(0).alias("id"))).cast(ways).alias("recent"),
+        F.array().cast(f"array<{ways}>").alias("done"),
     )
-    return lattices.where("characters = length").select("unit", fold_best_path(F.col("edges")).alias("ids"))
+    return F.aggregate(lattice, begin, chunk, lambda state: F.flatten(state["done"]))
+
+
+def _read_back(paths: pa.ListArray, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the units' best paths, one unit after the other, and how many each has."""
+    sizes = paths.value_lengths().to_numpy().astype(np.int64)
+    ways = paths.flatten()
+    lengths, ids = ways.field("length").to_numpy(), ways.field("id").to_numpy()
+    stops = np.cumsum(sizes)
+    taken, at, first = np.zeros(len(ids), bool), stops - 1, stops - sizes
+    while len(at):
+        taken[at] = True
+        at = at - lengths[at]
+        more = at >= first
+        at, first = at[more], first[more]
+    unit, ids = np.repeat(np.arange(len(sizes)), sizes)[taken], ids[taken]
+    other = np.flatnonzero(ids < 0)
+    if len(other) and len(table.byte_ids):  # characters without a piece become their bytes
+        coded = [np.frombuffer(chr(-1 - i).encode("utf-8", "replace"), np.uint8) for i in ids[other].tolist()]
+        times = np.ones(len(ids), np.int64)
+        times[other] = [len(c) for c in coded]
+        unit, spelled = np.repeat(unit, times), np.repeat(ids < 0, times)
+        ids = np.repeat(ids, times)
+        ids[spelled] = table.byte_ids[np.concatenate(coded)]
+    elif len(other):
+        ids = np.where(ids < 0, table.unknown, ids)
+    return ids, np.bincount(unit, minlength=len(sizes))
+
+
+def _assemble(table: PieceTable):
+    """Rows (doc_id, ids) from the encoded units and the texts that follow them."""
+    def texts(row: dict, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        units, lengths = np.frombuffer(row["units"], np.uint32), np.array(row["lengths"], np.int64)
+        flat = ids[_ranges((np.cumsum(sizes) - sizes)[units], sizes[units])]
+        offsets = np.concatenate([[0], np.cumsum(sizes[units])])[np.concatenate([[0], np.cumsum(lengths)])]
+        if not len(table.byte_ids) and len(flat):  # neighbouring unknown characters are one piece
+            again = np.concatenate([[False], (flat[1:] == table.unknown) & (flat[:-1] == table.unknown)])
+            again[offsets[offsets < len(flat)]] = False
+            flat, offsets = flat[~again], offsets - np.concatenate([[0], np.cumsum(again)])[offsets]
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), lists], ["doc_id", "ids"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        known = [none]
+        for batch in batches:
+            begin = 0
+            for end in [*np.flatnonzero(batch.column("units").is_valid().to_numpy(zero_copy_only=False)).tolist(), batch.num_rows]:
+                if end > begin:
+                    known.append(_read_back(batch.column("path").slice(begin, end - begin), table))
+                if end < batch.num_rows:
+                    known = [tuple(map(np.concatenate, zip(*known)))]
+                    row = batch.slice(end, 1).select(["doc_ids", "lengths", "units", "forget"]).to_pylist()[0]
+                    yield texts(row, *known[0])
+                    known = [none] if row["forget"] else known
+                begin = end + 1
+
+    return assemble
 
 
 def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,43 +298,15 @@ def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text:
 
     ``model_file`` is read here and travels with the tasks. Texts are normalised as the model
     asks. A null or empty text has no ids; repeated rows and rows without an id are encoded like
-    any other.
+    any other. Units are told apart by 64-bit hashes.
     """
-    spark = documents.sparkSession
     with open(model_file, "rb") as file:
         table = PieceTable(file.read())
-    pieces = spark.createDataFrame([(p, i, float(s)) for p, (i, s) in table.pieces.items()], "piece string, id int, score double")
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    blocks = stored(_blocks(texts, table), "text-blocks")
-    units = blocks.select("block", "units").dropDuplicates(["block"]).select("block", F.posexplode("units").alias("at", "unit"))
-
-    def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
-        units = texts.column("units")[0].values
-        at, found = encoded.column("at").to_numpy(), encoded.column("ids").combine_chunks()
-        left = np.setdiff1d(np.arange(len(units)), at)
-        rest = [table.best_path(units[i].as_py()) for i in left.tolist()]
-        order = np.concatenate([at, left]).astype(np.int64)  # of the units whose ids follow each other in flat
-        lengths = np.concatenate([found.value_lengths().to_numpy(), np.fromiter(map(len, rest), np.int64, len(rest))]).astype(np.int64)
-        flat = np.concatenate([found.flatten().to_numpy(), np.array([i for ids in rest for i in ids], np.int32)]).astype(np.int32)
-        sizes, firsts = np.empty(len(units), np.int64), np.empty(len(units), np.int64)
-        sizes[order], firsts[order] = lengths, np.cumsum(lengths) - lengths
-        out = []
-        for row in range(texts.num_rows):
-            lengths = texts.column("lengths")[row].values.to_numpy()
-            packed = texts.column("codes")[row].as_py()
-            codes = np.frombuffer(pa.decompress(packed, int(lengths.sum()) * 4, codec="zstd", asbytes=True), np.uint32)
-            ends = np.cumsum(sizes[codes])
-            within = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes[codes], sizes[codes])
-            offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lengths)])]
-            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat[np.repeat(firsts[codes], sizes[codes]) + within]))
-            out.append(pa.table({"doc_id": texts.column("doc_ids")[row].values, "ids": lists}))
-        return pa.concat_tables(out)
-
-    encoded = units.join(encode_units(units.select("unit").distinct(), pieces, table.longest), "unit")
-    encoded = encoded.select(F.col("block").alias("of_block"), "at", "ids")
-    return blocks.groupBy("block").cogroup(encoded.groupBy("of_block")).applyInArrow(assemble, "doc_id bigint, ids array<int>")
+    cut = texts.mapInArrow(_cut(table), f"lattice {_LATTICE}, doc_ids array<bigint>, lengths array<bigint>, units binary, forget boolean")
+    # The rows of a task keep their order from here to the next step.
+    folded = cut.select(fold_best_path(F.col("lattice")).alias("path"), "doc_ids", "lengths", "units", "forget")
+    return folded.mapInArrow(_assemble(table), "doc_id bigint, ids array<int>")
 
 
 def decoded(ids: Column, model_file: str) -> Column:

@@ -171,16 +171,44 @@ def test_elias_fano(values):
     assert coded.values().tolist() == values == [coded.select(i) for i in range(len(values))]
 
 
-def test_pieces_decode_to_the_text_and_score_best(spark):
+def best_pieces(text: str, pieces: dict, unknown_score: float) -> list:
+    """The pieces of the whole text, without cutting it first; characters that are no piece stand for themselves."""
+    best = [(0.0, 0, 0, None)] + [(-np.inf, 0, 0, None)] * len(text)
+    for end in range(1, len(text) + 1):
+        for start in range(max(0, end - 16), end):
+            found = pieces.get(text[start:end], (text[start:end], unknown_score) if end == start + 1 else None)
+            if found and best[start][0] + found[1] > best[end][0]:
+                best[end] = (best[start][0] + found[1], start, 0, found[0])
+    out, end = [], len(text)
+    while end:
+        out.append(best[end][3])
+        end = best[end][1]
+    return out[::-1]
+
+
+def test_pieces_decode_to_the_text_and_score_best(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
-        pieces = piece_lattice.PieceTable(file.read())
+        table_of_pieces = piece_lattice.PieceTable(file.read())
+    assert table_of_pieces.longest <= 16
     reader = sentencepiece.SentencePieceProcessor(model_file=path)
-    encoded = piece_lattice.encode(table(spark, ODD), path)
-    for row in encoded.select("doc_id", "ids", piece_lattice.decoded(encoded["ids"], path).alias("text")).collect():
-        text = ODD[row["doc_id"]] or ""
-        assert row["text"] == text.replace(piece_lattice.SPACE, " ")
-        assert row["ids"] == [i for unit in pieces.units(reader.normalize(text)) for i in pieces.best_path(unit)]
+    thai = "ภาษาไทยเป็นภาษาที่มีระดับเสียงของคำแน่นอน" * 3
+    texts = [*ODD, thai, "internationalisation" * 60, "=" * 3000, "a,b;c... (d) 12.5% 😀😀 it's", prose(2, 300)]
+    scores = {i: score for i, score in table_of_pieces.pieces.values()}
+    value = lambda ids: sum(scores[i] for i in ids if i in scores)
+    for block in (40, piece_lattice.BLOCK):  # small blocks reuse the units of earlier ones and forget them
+        monkeypatch.setattr(piece_lattice, "BLOCK", block)
+        monkeypatch.setattr(piece_lattice, "KNOWN", 30 if block == 40 else 1_000_000)
+        encoded = piece_lattice.encode(table(spark, texts).coalesce(1), path)
+        rows = encoded.select("doc_id", "ids", piece_lattice.decoded(encoded["ids"], path).alias("text")).collect()
+        assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+        for row in rows:
+            text = texts[row["doc_id"]] or ""
+            assert row["text"] == text.replace(piece_lattice.SPACE, " ")
+            best = best_pieces(reader.normalize(text), table_of_pieces.pieces, table_of_pieces.unknown_score)
+            spelled = sum(len(p.encode()) for p in best if isinstance(p, str))
+            assert len([i for i in row["ids"] if i not in scores]) == spelled
+            assert value(row["ids"]) == pytest.approx(value(best), abs=1e-6)
 
 
 def test_quality_ranking_on_held_out_documents(spark, small):

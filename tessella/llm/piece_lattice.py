@@ -93,12 +93,12 @@ class PieceTable:
         self.maybe[hashes >> np.uint64(64 - _MAYBE)] = True
 
     @staticmethod
-    def _surface(reader, i: int) -> str:
-        """UTF-8 bytes of a piece in hexadecimal; none for control pieces."""
+    def _surface(reader, i: int) -> bytes:
+        """UTF-8 bytes of a piece; none for control pieces."""
         piece = reader.id_to_piece(i)
         if reader.is_byte(i):
-            return piece[3:5]
-        return "" if reader.is_control(i) else piece.replace(SPACE, " ").encode().hex()
+            return bytes.fromhex(piece[3:5])
+        return b"" if reader.is_control(i) else piece.replace(SPACE, " ").encode()
 
     def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``hashes`` are pieces, and their rows in the table."""
@@ -309,13 +309,24 @@ def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text:
     return folded.mapInArrow(_assemble(table), "doc_id bigint, ids array<int>")
 
 
-def decoded(ids: Column, model_file: str) -> Column:
-    """The text of piece ids, without the space that encoding puts first; null for null."""
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, ids) with the ``text`` of the ids, without the space that encoding puts first; null for null."""
     with open(model_file, "rb") as file:
         surface = PieceTable(file.read()).surface
-    table = F.split(F.lit(",".join(surface)), ",")
-    text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")), "UTF-8")
-    return F.regexp_replace(text, "^ ", "")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(surface, pa.large_binary())
+        for batch in batches:
+            ids = batch.column(1)
+            letters = pieces.take(ids.flatten())
+            bounds = np.frombuffer(letters.buffers()[1], np.int64, len(letters) + 1, letters.offset * 8)
+            bounds = bounds[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])]
+            data, valid = memoryview(letters.buffers()[2] or b""), ids.is_valid().to_pylist()
+            texts = [bytes(data[i:j]).removeprefix(b" ") if v else None for i, j, v in zip(bounds, bounds[1:], valid)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
+
+    spelled = encoded.select("doc_id", "ids").mapInArrow(spell, "doc_id bigint, ids array<int>, text binary")
+    return spelled.withColumn("text", F.decode("text", "UTF-8"))
 
 
 def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,5 +337,4 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded(documents: DataFrame) -> DataFrame:
     """(doc_id, n_pieces, ids, text) with the model ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = encode(documents, model_file)
-    return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids", decoded(F.col("ids"), model_file).alias("text"))
+    return decode(encode(documents, model_file), model_file).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")

@@ -30,41 +30,54 @@ UNITS = frozenset(
     "kilogram kilograms gram grams pound pounds liter liters litre litres gallon gallons "
     "dollar dollars euro euros cent cents percent".split()
 )
+NUMBERS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen".split()
+)
+PLAIN_WORDS = 50_000  # most frequent lower-case words of questions, which are no names where they begin a sentence
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[%$€£]")
 
 
-def template(text: str | None) -> tuple[list[str], list[str]]:
+def plain_words(questions: DataFrame) -> frozenset[str]:
+    """The PLAIN_WORDS most frequent words that questions (column ``text``) write in lower case."""
+    words = questions.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where("word != '' and word = lower(word)")
+    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(PLAIN_WORDS)
+    return frozenset(row["word"] for row in counts.collect())
+
+
+def template(text: str | None, plain: frozenset[str]) -> tuple[list[str], list[str]]:
     """Template words of a text, and beside each the value if it is a slot, else ''.
 
-    Numbers become ``<number>``, units after a number ``<unit>``, and capitalised words within a
-    sentence ``<name>``. Other words are lower-cased; punctuation is dropped.
+    Numbers become ``<number>``, units after a number ``<unit>``, and capitalised words ``<name>``,
+    but for ``plain`` words that begin a sentence. Other words are lower-cased; punctuation is dropped.
     """
     words, values, text = [], [], text or ""
     end = 0
     for found in _TOKEN.finditer(text):
         word, gap, end = found[0], text[end : found.start()], found.end()
-        kind = ""
-        if word[0].isdigit():
+        kind, lower = "", word.lower()
+        if word[0].isdigit() or lower in NUMBERS:
             kind = "<number>"
-        elif words and words[-1] == "<number>" and (word.lower() in UNITS or not word[0].isalpha()):
+        elif words and words[-1] == "<number>" and (lower in UNITS or not word[0].isalpha()):
             kind = "<unit>"
-        elif words and word[0].isupper() and word[1:].islower() and not re.search(r"[.!?:\n]", gap):
-            kind = "<name>"
-        words.append(kind or word.lower())
-        values.append(word.lower() if kind else "")
+        elif lower != word and word[0].isupper() and word[1:].islower():
+            begins = not words or re.search(r"[.!?:\n]", gap)
+            kind = "" if begins and lower in plain else "<name>"
+        words.append(kind or lower)
+        values.append(lower if kind else "")
     return words, values
 
 
 _RUNS = "id bigint, at int, size int, run bigint, slots array<string>"
 
 
-def _runs(texts: DataFrame, sizes: list[int], wanted=None) -> DataFrame:
+def _runs(texts: DataFrame, plain: frozenset[str], sizes: list[int], wanted=None) -> DataFrame:
     """Rows _RUNS of a table (id, text); only the runs among ``wanted``, a broadcast sorted array, if given."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ats, lengths, runs, slots = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, values = template(text)
+                words, values = template(text, plain)
                 hashes = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
                 for size in sizes if wanted is not None else [min(WINDOW, len(words))]:
                     found = window_hashes(hashes, max(size, MIN_WORDS)).view(np.int64)
@@ -101,7 +114,9 @@ def contaminated(
     """
     spark = documents.sparkSession
     asked = questions.select(F.col(item_id).cast("long").alias("id"), F.col(question).cast("string").alias("text"))
-    items = stored(_runs(asked.where("id is not null").distinct(), []), "question-runs")
+    asked = asked.where("id is not null").distinct()
+    plain = plain_words(asked)
+    items = stored(_runs(asked, plain, []), "question-runs")
     sizes = [row["size"] for row in items.select("size").distinct().collect()]  # at most WINDOW of them
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
     blocks = max(1, -(-items.select("run").distinct().count() // BLOCK))
@@ -110,7 +125,7 @@ def contaminated(
         part = items.where(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block).select("run").distinct()
         wanted = np.sort(part.toPandas()["run"].to_numpy(np.int64))
         if len(wanted):
-            found.append(_runs(texts, sizes, spark.sparkContext.broadcast(wanted)))
+            found.append(_runs(texts, plain, sizes, spark.sparkContext.broadcast(wanted)))
     if not found:
         found = [items.limit(0)]
     hits = found[0]

@@ -118,6 +118,16 @@ def test_contamination_by_several_copies_with_other_values(spark):
     assert found >= {(0, 1, 1), (1, 1, 1), (2, 2, 1)} and {f[0] for f in found} == {0, 1, 2}
 
 
+def test_contamination_with_names_and_number_words_that_begin_sentences(spark):
+    apples = "Anna sold 48 apples to her friends in April. Anna then sold half as many apples in May. How many did she sell in all?"
+    cows = "Twelve cows stand on the meadow behind the barn and each of the cows gives milk to seven calves every morning"
+    changed = apples.replace("Anna", "Clara").replace("48", "96"), cows.replace("Twelve", "twenty").replace("seven", "three")
+    mixed = apples.replace("Anna then", "Clara then").replace("48", "96")  # one name became two
+    questions = spark.createDataFrame([(1, apples), (2, cows)], "item_id bigint, text string")
+    found = decontaminate.contaminated(table(spark, [*changed, f"{prose(3)} {cows}", mixed, prose(4)]), questions).collect()
+    assert {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in found} == {(0, 1, 2), (1, 2, 2), (2, 2, 0)}
+
+
 def test_boilerplate_lines(spark):
     texts = [*ODD, *[f"{prose(i)}\nAll rights reserved.\n{prose(i + 50)}" for i in range(12)]]
     got = line_spread.remove_boilerplate_lines(table(spark, texts, [f"site{i}" for i in range(len(texts))])).orderBy("doc_id").collect()
@@ -200,7 +210,7 @@ def test_pieces_decode_to_the_text_and_score_best(spark, monkeypatch):
         monkeypatch.setattr(piece_lattice, "BLOCK", block)
         monkeypatch.setattr(piece_lattice, "KNOWN", 30 if block == 40 else 1_000_000)
         encoded = piece_lattice.encode(table(spark, texts).coalesce(1), path)
-        rows = encoded.select("doc_id", "ids", piece_lattice.decoded(encoded["ids"], path).alias("text")).collect()
+        rows = piece_lattice.decode(encoded, path).collect()
         assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
         for row in rows:
             text = texts[row["doc_id"]] or ""
@@ -285,3 +295,12 @@ def test_pipeline_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
     for stage in (corpus_pipeline.quality_rules, corpus_pipeline.line_dedup):
         assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows
+
+
+def test_documents_delivered_twice_stay_once(spark):
+    import corpus_pipeline
+
+    rows = [(1, prose(1), "a"), (1, prose(1), "a"), (1, prose(2), "a"), (2, prose(3), "b"), (None, prose(4), "b"), (None, prose(4), "b"), (3, None, "b"), (3, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, `a.b` string")
+    kept = sorted(map(tuple, corpus_pipeline.near_dedup(spark, docs, "").collect()), key=str)
+    assert kept == sorted([*rows[1:6], rows[7]], key=str)

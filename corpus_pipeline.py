@@ -14,7 +14,7 @@ from tessella.llm.line_spread import remove_boilerplate_lines
 from tessella.llm.near_dedup import near_duplicates
 from tessella.llm.piece_lattice import encoded_and_decoded
 from tessella.llm.quality_rules import judge_quality
-from tessella.llm.text import lookup_join, stored
+from tessella.llm.text import lookup, lookup_join, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near duplicates, and one row of each document delivered again."""
+    return _once(_without(docs, near_duplicates(docs).where("not kept")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,20 @@ def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return lookup_join(docs, dropped.select("doc_id").distinct(), ["doc_id"], "left_anti").select(docs.columns)
+    return _same_columns(lookup_join(docs, dropped.select("doc_id").distinct(), ["doc_id"], "left_anti"), docs)
+
+
+def _same_columns(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` without rows that repeat the id and text of another; only such rows are shuffled whole."""
+    content = [F.col("doc_id"), F.xxhash64("text", F.length("text")).alias("content")]
+    again = docs.where("doc_id is not null").select(*content).groupBy("doc_id", "content").count().where("count > 1")
+    again = lookup(stored(again.select("doc_id").distinct(), "delivered-again"))
+    repeated = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return _same_columns(docs.join(again, "doc_id", "left_anti"), docs).union(_same_columns(repeated, docs))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-BLOCK = 3_000_000  # characters of texts that a task cuts at once
+BLOCK = 2_000_000  # characters of texts that a task cuts at once
 KNOWN = 1_000_000  # distinct units after which a task forgets those it has encoded
 CHUNK = 256  # positions of a unit folded into one array, so that long units aren't copied at every step
 ROWS = 2_000  # units sent to Spark at once
@@ -76,7 +76,8 @@ class PieceTable:
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
         self.surface = [self._surface(reader, i) for i in ids]
 
-        points = [_code_points(piece) for piece in self.pieces]
+        useful = [piece for piece in self.pieces if self._useful(piece)]
+        points = [_code_points(piece) for piece in useful]
         sizes = np.array([len(p) for p in points])
         self.longest = int(sizes.max())
         if self.longest > CHUNK:
@@ -88,10 +89,20 @@ class PieceTable:
         hashes = Substrings(np.concatenate(points)).hashes(stops - sizes, stops)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.ids, self.scores = (np.array(values)[order] for values in zip(*self.pieces.values()))
+        self.ids, self.scores = (np.array(values)[order] for values in zip(*map(self.pieces.get, useful)))
         self.maybe = np.zeros(1 << _MAYBE, bool)
         self.maybe[hashes >> np.uint64(64 - _MAYBE)] = True
 
+    def _useful(self, piece: str) -> bool:
+        """Whether a best path may hold the piece: none does if other pieces spell it with a higher score."""
+        best = [0.0] + [-np.inf] * len(piece)
+        for end in range(1, len(piece) + 1):
+            for start in range(end):
+                if end - start < len(piece):
+                    other = self.unknown_score if end == start + 1 else -np.inf
+                    best[end] = max(best[end], best[start] + self.pieces.get(piece[start:end], (0, other))[1])
+        return best[-1] <= self.pieces[piece][1] + 1e-6
+
     @staticmethod
     def _surface(reader, i: int) -> bytes:
         """UTF-8 bytes of a piece; none for control pieces."""
@@ -293,6 +304,37 @@ def _assemble(table: PieceTable):
     return assemble
 
 
+def _spell(table: PieceTable):
+    """Rows (doc_id, ids) with the text of the ids, in UTF-8."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(table.surface, pa.large_binary())
+        for batch in batches:
+            ids = batch.column(1)
+            letters = pieces.take(ids.flatten())
+            bounds = np.frombuffer(letters.buffers()[1], np.int64, len(letters) + 1, letters.offset * 8)
+            bounds = bounds[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])]
+            data, valid = memoryview(letters.buffers()[2] or b""), ids.is_valid().to_pylist()
+            texts = [bytes(data[i:j]).removeprefix(b" ") if v else None for i, j, v in zip(bounds, bounds[1:], valid)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
+
+    return spell
+
+
+_IDS = "doc_id bigint, ids array<int>"
+
+
+def _piece_table(model_file: str) -> PieceTable:
+    with open(model_file, "rb") as file:
+        return PieceTable(file.read())
+
+
+def _encoded_units(documents: DataFrame, table: PieceTable, doc_id: str, text: str) -> DataFrame:
+    """Best paths of units, each followed by the texts that they are for; a task's rows keep their order."""
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    cut = texts.mapInArrow(_cut(table), f"lattice {_LATTICE}, doc_ids array<bigint>, lengths array<bigint>, units binary, forget boolean")
+    return cut.select(fold_best_path(F.col("lattice")).alias("path"), "doc_ids", "lengths", "units", "forget")
+
+
 def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids) for every row of ``documents``.
 
@@ -300,32 +342,13 @@ def encode(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text:
     asks. A null or empty text has no ids; repeated rows and rows without an id are encoded like
     any other. Units are told apart by 64-bit hashes.
     """
-    with open(model_file, "rb") as file:
-        table = PieceTable(file.read())
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    cut = texts.mapInArrow(_cut(table), f"lattice {_LATTICE}, doc_ids array<bigint>, lengths array<bigint>, units binary, forget boolean")
-    # The rows of a task keep their order from here to the next step.
-    folded = cut.select(fold_best_path(F.col("lattice")).alias("path"), "doc_ids", "lengths", "units", "forget")
-    return folded.mapInArrow(_assemble(table), "doc_id bigint, ids array<int>")
+    table = _piece_table(model_file)
+    return _encoded_units(documents, table, doc_id, text).mapInArrow(_assemble(table), _IDS)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids) with the ``text`` of the ids, without the space that encoding puts first; null for null."""
-    with open(model_file, "rb") as file:
-        surface = PieceTable(file.read()).surface
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(surface, pa.large_binary())
-        for batch in batches:
-            ids = batch.column(1)
-            letters = pieces.take(ids.flatten())
-            bounds = np.frombuffer(letters.buffers()[1], np.int64, len(letters) + 1, letters.offset * 8)
-            bounds = bounds[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])]
-            data, valid = memoryview(letters.buffers()[2] or b""), ids.is_valid().to_pylist()
-            texts = [bytes(data[i:j]).removeprefix(b" ") if v else None for i, j, v in zip(bounds, bounds[1:], valid)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
-
-    spelled = encoded.select("doc_id", "ids").mapInArrow(spell, "doc_id bigint, ids array<int>, text binary")
+    spelled = encoded.select("doc_id", "ids").mapInArrow(_spell(_piece_table(model_file)), f"{_IDS}, text binary")
     return spelled.withColumn("text", F.decode("text", "UTF-8"))
 
 
@@ -336,5 +359,8 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(documents: DataFrame) -> DataFrame:
     """(doc_id, n_pieces, ids, text) with the model ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode(encode(documents, model_file), model_file).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
+    table = _piece_table(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assemble, spell = _assemble(table), _spell(table)
+    units = _encoded_units(documents, table, "doc_id", "text")
+    both = units.mapInArrow(lambda batches: spell(assemble(batches)), f"{_IDS}, text binary")
+    return both.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.decode("text", "UTF-8").alias("text"))

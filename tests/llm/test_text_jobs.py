@@ -231,6 +231,11 @@ def test_empty_tables(spark):
     none = table(spark, [])
     assert near_dedup.near_duplicates(none).count() == quality_rules.judge_quality(none).count() == 0
     assert passages.repeated_passages(none).count() == line_spread.remove_boilerplate_lines(none).count() == 0
+    questions = spark.createDataFrame([(1, prose(1)), (2, None)], "item_id bigint, text string")
+    assert decontaminate.contaminated(none, questions).count() == 0
+    assert decontaminate.contaminated(table(spark, ODD), questions.limit(0)).count() == 0
+    assert piece_lattice.encoded_and_decoded(none).count() == 0
+    assert [r["text"] for r in piece_lattice.encoded_and_decoded(table(spark, [None, ""])).collect()] == ["", ""]
 
 
 def test_single_documents_are_read_through_their_codes(spark):

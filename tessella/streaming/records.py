@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,8 +151,8 @@ def stream_score(spark: SparkSession, folder: str, weights_path: str, out: str |
     """
     out = out or new_work_dir(spark, "stream-score")
     rows = spark.read.parquet(weights_path).orderBy("feature_idx", "class").toArrow()
-    d = int(pa.compute.max(rows.column("feature_idx")).as_py()) + 1
-    k = int(pa.compute.max(rows.column("class")).as_py()) + 1
+    d = int(pc.max(rows.column("feature_idx")).as_py()) + 1
+    k = int(pc.max(rows.column("class")).as_py()) + 1
     model = LinearModel(rows.column("weight").to_numpy().reshape(d, k), GrayPixels())
 
     def handle(batch: DataFrame, batch_id: int) -> None:

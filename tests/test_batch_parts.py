@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessella.functions.arrow import PART_ROWS
 from tessella.functions.featurizers import GrayPixels
-from tessella.functions.udfs import feature_column
+from tessella.functions.udfs import feature_column, score_column
 
 ROWS = 2 * PART_ROWS + 5
 
@@ -34,3 +35,9 @@ def test_features_are_made_in_parts(rows):
     got = rows.select("label", F.size(feature_column(SmallParts())).alias("n"), feature_column(SmallParts())[9].alias("v")).collect()
     assert len(got) == ROWS
     assert all(r["n"] == 1024 and r["v"] == pytest.approx(r["label"]) for r in got)
+
+
+def test_scores_are_made_in_parts(spark, rows):
+    weights = spark.sparkContext.broadcast(np.full((1024, 1), 1 / 1024))
+    got = rows.select("label", score_column(SmallParts(), weights)[0].alias("v")).collect()
+    assert len(got) == ROWS and all(r["v"] == pytest.approx(r["label"]) for r in got)

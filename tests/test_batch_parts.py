@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessella.functions.arrow import PART_ROWS
 from tessella.functions.featurizers import GrayPixels
 from tessella.functions.udfs import feature_column, score_column
+from tessella.operators.linear import collect_gram, gram_statistics
 
 ROWS = 2 * PART_ROWS + 5
 
@@ -41,3 +42,9 @@ def test_scores_are_made_in_parts(spark, rows):
     weights = spark.sparkContext.broadcast(np.full((1024, 1), 1 / 1024))
     got = rows.select("label", score_column(SmallParts(), weights)[0].alias("v")).collect()
     assert len(got) == ROWS and all(r["v"] == pytest.approx(r["label"]) for r in got)
+
+
+def test_gram_sums_are_made_in_parts(rows):
+    sums = collect_gram(gram_statistics(rows, SmallParts()), 1024)[0]
+    assert sums.n == ROWS
+    assert sums.gram[3, 4] == pytest.approx(sum((i % 7) ** 2 for i in range(ROWS)))

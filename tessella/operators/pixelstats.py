@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tessella.functions.arrow import binary_rows, matrix_to_list
+from tessella.functions.arrow import binary_rows, matrix_to_list, row_parts
 from tessella.operators.reduce import sum_arrays_by_key
 from tessella.sources.records import COPY_WEIGHT, RECORD_BYTES
 
@@ -35,7 +35,7 @@ def _value_counts(df: DataFrame, schema: str, count) -> DataFrame:
     """
     def run(batches):
         acc: dict = {}
-        for b in batches:
+        for b in (part for batch in batches for part in row_parts(batch)):
             splits, weights = np.asarray(b.column("split").to_pylist(), dtype=object), b.column(COPY_WEIGHT).to_numpy()
             for split, weight in set(zip(splits, weights.tolist())):
                 for channel, found in count(_pixels(b)[(splits == split) & (weights == weight)]).items():
@@ -68,21 +68,27 @@ def gray_histogram(df: DataFrame) -> DataFrame:
     return _value_counts(df, "split string, value int", count)
 
 
+def partial_class_sums(batches, keys: list[str]) -> dict[tuple, np.ndarray]:
+    """Per key group: the weighted sums of the 3,072 pixel values, then of the weights."""
+    acc: dict = {}
+    for b in (part for batch in batches for part in row_parts(batch)):
+        px = _pixels(b).astype(np.float64).reshape(-1, 3, PLANE).transpose(0, 2, 1).reshape(-1, 3 * PLANE)
+        weights = b.column(COPY_WEIGHT).to_numpy().astype(np.float64)
+        groups: dict = {}
+        for i, key in enumerate(zip(*(b.column(k).to_pylist() for k in keys))):
+            groups.setdefault(key, []).append(i)
+        for key, rows in groups.items():
+            acc[key] = acc.get(key, 0) + np.append(weights[rows] @ px[rows], weights[rows].sum())
+    return acc
+
+
 def class_pixel_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key group of copy-weighted rows: n and the summed 3,072 pixel values in (y, x, c) order."""
     schema = T.StructType([*(df.schema[k] for k in keys), T.StructField("v", T.ArrayType(T.DoubleType()))])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        acc: dict = {}
-        for b in batches:
-            px = _pixels(b).astype(np.float64).reshape(-1, 3, PLANE).transpose(0, 2, 1).reshape(-1, 3 * PLANE)
-            weights = b.column(COPY_WEIGHT).to_numpy().astype(np.float64)
-            groups: dict = {}
-            for i, key in enumerate(zip(*(b.column(k).to_pylist() for k in keys))):
-                groups.setdefault(key, []).append(i)
-            for key, rows in groups.items():
-                acc[key] = acc.get(key, 0) + np.append(weights[rows] @ px[rows], weights[rows].sum())
+        acc = partial_class_sums(batches, keys)
         if acc:
             data = dict(zip(keys, map(list, zip(*acc)))) | {"v": matrix_to_list(np.vstack(list(acc.values())))}
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)

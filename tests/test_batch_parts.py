@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessella.functions.arrow import PART_ROWS
 from tessella.functions.featurizers import GrayPixels
 from tessella.functions.udfs import feature_column, score_column
+from tessella.operators import pixelstats
 from tessella.operators.linear import collect_gram, gram_statistics
 
 ROWS = 2 * PART_ROWS + 5
@@ -48,3 +50,16 @@ def test_gram_sums_are_made_in_parts(rows):
     sums = collect_gram(gram_statistics(rows, SmallParts()), 1024)[0]
     assert sums.n == ROWS
     assert sums.gram[3, 4] == pytest.approx(sum((i % 7) ** 2 for i in range(ROWS)))
+
+
+def test_class_sums_are_made_in_parts(rows, monkeypatch):
+    most, pixels = PART_ROWS, pixelstats._pixels
+
+    def small(batch):
+        assert batch.num_rows <= most
+        return pixels(batch)
+
+    monkeypatch.setattr(pixelstats, "_pixels", small)
+    batch = pa.RecordBatch.from_pydict({"label": [1] * ROWS, "copy_weight": [1] * ROWS, "payload": [bytes([1, *[2] * 3072])] * ROWS})
+    (got,) = pixelstats.partial_class_sums([batch], ["label"]).items()
+    assert got[0] == (1,) and got[1][-1] == ROWS and got[1][0] == 2 * ROWS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.arrow import PART_ROWS
 from tessella.functions.featurizers import GrayPixels
-from tessella.functions.udfs import feature_column, score_column
+from tessella.functions.udfs import feature_column, nearest_centre_column, score_column
 from tessella.operators import pixelstats
 from tessella.operators.linear import collect_gram, gram_statistics
 
@@ -46,6 +46,12 @@ def test_scores_are_made_in_parts(spark, rows):
     assert len(got) == ROWS and all(r["v"] == pytest.approx(r["label"]) for r in got)
 
 
+def test_nearest_centres_are_found_in_parts(spark, rows):
+    centres = spark.sparkContext.broadcast(np.repeat(np.arange(7.0)[:, None], 1024, axis=1))
+    got = rows.select("label", nearest_centre_column(SmallParts(), centres)["prediction"].alias("p")).collect()
+    assert len(got) == ROWS and all(r["p"] == r["label"] for r in got)
+
+
 def test_gram_sums_are_made_in_parts(rows):
     sums = collect_gram(gram_statistics(rows, SmallParts()), 1024)[0]
     assert sums.n == ROWS

@@ -11,8 +11,9 @@ import pytest
 
 from tests.helpers import gray, valid_records
 from tessella.operators import coarse_index
-from tessella.operators.neighbours import gray_thousandths
+from tessella.operators.neighbours import gray_thousandths, nearest_neighbours
 from tessella.plans import pixels
+from tessella.plans.common import valid
 
 
 def brute_force(t):
@@ -130,3 +131,10 @@ def test_no_records_to_search_gives_null_neighbours(spark):
     rows = spark.createDataFrame([(1, 3, _payload(3, np.zeros(3072, int)))], "record_id bigint, label int, payload binary")
     got = coarse_index.approximate_neighbours(rows, coarse_index.build_index(rows.limit(0))).collect()
     assert [tuple(r) for r in got] == [(1, 3, None, None, None)]
+
+
+def test_records_are_not_copied_for_pairs_of_blocks(spark, tiny):
+    records = {split: valid(spark, tiny, split, ["record_id", "payload"]) for split in ("test", "train")}
+    plan = nearest_neighbours(records["test"], records["train"])._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanged) == 1 and "record_id" in exchanged[0]  # the candidates alone

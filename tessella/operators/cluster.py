@@ -20,49 +20,46 @@ from pyspark.sql import functions as F
 from tessella.functions.arrow import matrix_to_list
 from tessella.functions.featurizers import Featurizer
 from tessella.functions.udfs import feature_column, nearest, nearest_centre_column
-from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
+from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA, gram_tasks
 from tessella.operators.reduce import sum_arrays_by_key
 from tessella.session import ensure_checkpoint_dir
 from tessella.sources.records import spread
 
 MAX_ROUNDS = 100
+SUMS_PER_TASK = 64  # clusters whose partial sums one task adds up
 
 
-def _round_kernel(featurizer: Featurizer, centres_bc, previous_bc, nearest):
-    """Per task: [size, cost, sum of points] per cluster, and the number reassigned."""
+def _round_kernel(featurizer: Featurizer, sent, nearest):
+    """Per task and set of centres: [size, cost, sum of points] per cluster, and the number reassigned."""
 
     def run(batches):
-        c = centres_bc.value
-        prev = previous_bc.value if previous_bc is not None else None
-        k, d = c.shape
-        sums = np.zeros((k, d))
-        size = np.zeros(k)
-        cost = np.zeros(k)
-        changed = 0
+        sets = sent.value
+        sums = [np.zeros((len(c), c.shape[1] + 2)) for c, _ in sets]
+        changed = [0] * len(sets)
         seen = False
         for part in (part for batch in batches if batch.num_rows for part in featurizer.parts(batch)):
             seen = True
             x = featurizer.matrix(part)
-            idx, dist = nearest(x, c)
-            members = (idx == np.arange(k)[:, None]).astype(np.float64)
-            sums += members @ x
-            size += members.sum(axis=1)
-            cost += members @ dist
-            if prev is not None:
-                changed += int((nearest(x, prev)[0] != idx).sum())
-            else:
-                changed += len(x)
+            for i, (c, prev) in enumerate(sets):
+                idx, dist = nearest(x, c)
+                order = np.argsort(idx, kind="stable")
+                found, first = np.unique(idx[order], return_index=True)
+                sums[i][found, 0] += np.diff(np.append(first, len(x)))
+                sums[i][found, 1] += np.add.reduceat(dist[order], first)
+                sums[i][found, 2:] += np.add.reduceat(x[order], first, axis=0)
+                changed[i] += len(x) if prev is None else int((nearest(x, prev)[0] != idx).sum())
         if not seen:
             return
-        rows = np.hstack([size[:, None], cost[:, None], sums])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.zeros(k, np.int64)), pa.array(np.arange(k, dtype=np.int32)), matrix_to_list(rows)],
-            schema=PARTIAL_ARROW,
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([0], pa.int64()), pa.array([-1], pa.int32()), matrix_to_list(np.array([[float(changed)]]))],
-            schema=PARTIAL_ARROW,
-        )
+        for i, rows in enumerate(sums):
+            k = len(rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(k, i, np.int64)), pa.array(np.arange(k, dtype=np.int32)), matrix_to_list(rows)],
+                schema=PARTIAL_ARROW,
+            )
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int64()), pa.array([-1], pa.int32()), matrix_to_list(np.array([[float(changed[i])]]))],
+                schema=PARTIAL_ARROW,
+            )
 
     return run
 
@@ -82,25 +79,31 @@ class ClusterSums:
         return out
 
 
-def cluster_sums(points: DataFrame, featurizer: Featurizer, centres: np.ndarray, previous: np.ndarray | None = None,
-                 nearest=nearest) -> ClusterSums:
+def cluster_sums(points: DataFrame, featurizer: Featurizer, centres: np.ndarray, nearest=nearest) -> ClusterSums:
     """One distributed pass: sizes, costs and sums per nearest centre."""
-    sc = points.sparkSession.sparkContext
-    cbc = sc.broadcast(np.asarray(centres, dtype=np.float64))
-    pbc = sc.broadcast(np.asarray(previous, dtype=np.float64)) if previous is not None else None
-    partial = points.select(*featurizer.columns).mapInArrow(_round_kernel(featurizer, cbc, pbc, nearest), PARTIAL_SCHEMA)
-    summed = sum_arrays_by_key(partial, ["row"])
-    k, d = centres.shape
-    out = ClusterSums(np.zeros(k), np.zeros(k), np.zeros((k, d)), 0)
-    for r in summed.collect():
-        v = np.asarray(r["v"])
+    return sums_of_sets(points, featurizer, [(centres, None)], nearest)[0]
+
+
+def sums_of_sets(points: DataFrame, featurizer: Featurizer, sets: list[tuple[np.ndarray, np.ndarray | None]],
+                 nearest=nearest) -> list[ClusterSums]:
+    """As ``cluster_sums`` for several sets of centres in one pass.
+
+    A set is (centres, previous centres or None); ``changed`` counts the points whose cluster differs
+    between the two.
+    """
+    spark = points.sparkSession
+    sent = spark.sparkContext.broadcast([tuple(None if c is None else np.asarray(c, dtype=np.float64) for c in s) for s in sets])
+    rows = points.select(*featurizer.columns).coalesce(gram_tasks(spark))
+    partial = rows.mapInArrow(_round_kernel(featurizer, sent, nearest), PARTIAL_SCHEMA)
+    clusters = sum(len(c) for c, _ in sets)
+    out = [ClusterSums(np.zeros(len(c)), np.zeros(len(c)), np.zeros(c.shape), 0) for c, _ in sets]
+    for r in sum_arrays_by_key(partial, ["grp", "row"], partitions=1 + clusters // SUMS_PER_TASK).collect():
+        v, found = np.asarray(r["v"]), out[r["grp"]]
         if r["row"] < 0:
-            out.changed = int(round(v[0]))
+            found.changed = int(round(v[0]))
         else:
-            out.size[r["row"]], out.cost[r["row"]], out.sums[r["row"]] = v[0], v[1], v[2:]
-    cbc.unpersist()
-    if pbc is not None:
-        pbc.unpersist()
+            found.size[r["row"]], found.cost[r["row"]], found.sums[r["row"]] = v[0], v[1], v[2:]
+    sent.unpersist()
     return out
 
 
@@ -127,19 +130,28 @@ def lloyd(points: DataFrame, featurizer: Featurizer, start: np.ndarray, max_roun
     to the lower index) and moves each non-empty cluster's centre to the mean
     of its points; an empty cluster keeps its centre. ``max_rounds`` None goes on until then.
     """
-    centres = np.asarray(start, dtype=np.float64)
-    previous = None
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        sums = cluster_sums(points, featurizer, centres, previous)
-        rounds += 1
-        moved = sums.means(centres)
-        if previous is not None and sums.changed == 0:
-            centres = moved
-            break
-        previous, centres = centres, moved
-    final = cluster_sums(points, featurizer, centres)
-    return LloydResult(centres, rounds, final)
+    return lloyd_from_each(points, featurizer, [start], max_rounds)[0]
+
+
+def lloyd_from_each(points: DataFrame, featurizer: Featurizer, starts: list[np.ndarray],
+                    max_rounds: int | None = MAX_ROUNDS) -> list[LloydResult]:
+    """``lloyd`` from each start; a round of all those that still change is one pass over the points."""
+    centres = [np.asarray(start, dtype=np.float64) for start in starts]
+    previous: list = [None] * len(starts)
+    rounds = [0] * len(starts)
+    moving = list(range(len(starts)))
+    passes = 0
+    while moving and (max_rounds is None or passes < max_rounds):
+        passes += 1
+        found = sums_of_sets(points, featurizer, [(centres[i], previous[i]) for i in moving])
+        settled = set()
+        for i, sums in zip(moving, found):
+            if previous[i] is not None and sums.changed == 0:
+                settled.add(i)
+            rounds[i], previous[i], centres[i] = passes, centres[i], sums.means(centres[i])
+        moving = [i for i in moving if i not in settled]
+    final = sums_of_sets(points, featurizer, [(c, None) for c in centres]) if starts else []
+    return [LloydResult(*result) for result in zip(centres, rounds, final)]
 
 
 def lowest_id_start(points: DataFrame, featurizer: Featurizer, k: int, id_col: str = "record_id") -> np.ndarray:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.featurizers import GrayPixels
@@ -12,7 +14,9 @@ from tessella.operators.cluster import (
     assign,
     centres_table,
     cluster_sums,
+    LloydResult,
     lloyd,
+    lloyd_from_each,
     lowest_id_start,
     mllib_centres,
     stable_points,
@@ -168,19 +172,22 @@ def kmeans_holdout_assign(spark: SparkSession, folder: str, k: int = DEFAULT_K)
     return p.select("split", "n", "majority", "purity")
 
 
+def fixed_start_fits(points: DataFrame, runs: list[Row]) -> Iterator[tuple[Row, int, LloydResult, int, int]]:
+    """Each run with its k, its fixed-start fit, the number of points and how many have their cluster's commonest label."""
+    ks = [int(r["k"] or DEFAULT_K) for r in runs]
+    first = fixed_centres(points, max(ks, default=0))
+    for r, k, res in zip(runs, ks, lloyd_from_each(points, GRAY, [first[:k] for k in ks])):
+        found = purity(assign(points, GRAY, res.centres)).first()
+        yield r, k, res, *((int(found["n"]), int(found["majority"])) if found else (0, 0))
+
+
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """For each k-means run in the run settings: rounds, cost and purity of a fixed-start fit on test points."""
     params = spark.read.parquet(table_path(folder, "run_params"))
     runs = params.where(F.col("program") == "kmeans_pixels").select("run_id", "k").orderBy("run_id").collect()
     points = stable_points(test_points(spark, folder))
     rows = []
-    for r in runs:
-        k = int(r["k"] or DEFAULT_K)
-        res = lloyd(points, GRAY, fixed_centres(points, k))
-        assigned = assign(points, GRAY, res.centres)
-        pr = purity(assigned).collect()
-        n, majority = (pr[0]["n"], pr[0]["majority"]) if pr else (0, 0)
-        rows.append((int(r["run_id"]), k, res.rounds, int(n), float(res.final.cost.sum()),
-                     int(majority), (majority / n) if n else None))
+    for r, k, res, n, majority in fixed_start_fits(points, runs):
+        rows.append((int(r["run_id"]), k, res.rounds, n, float(res.final.cost.sum()), majority, (majority / n) if n else None))
     schema = "run_id int, k int, rounds int, n bigint, cost double, majority bigint, purity double"
     return spark.createDataFrame(rows, schema)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessella.functions.featurizers import GrayPixels
-from tessella.operators.cluster import assign, lloyd, stable_points
+from tessella.operators.cluster import stable_points
 from tessella.operators.linear import fit_linear
-from tessella.operators.metrics import error_by_split, purity
+from tessella.operators.metrics import error_by_split
 from tessella.plans.common import table_path, valid
 from tessella.plans.conv import conv_runs, run_grid, sampled_train
-from tessella.plans.kmeans import fixed_centres, test_points
+from tessella.plans.kmeans import fixed_start_fits, test_points
 
 GRAY = GrayPixels()
 SCHEMA = ("run_id int, program string, split string, n bigint, errors bigint, error_rate double, "
@@ -42,13 +42,9 @@ def run_params_batch(spark: SparkSession, folder: str) -> DataFrame:
     kruns = [r for r in params if r["program"] == "kmeans_pixels"]
     if kruns:
         points = stable_points(test_points(spark, folder))
-        for r in kruns:
-            k = int(r["k"] or 10)
-            res = lloyd(points, GRAY, fixed_centres(points, k))
-            p = purity(assign(points, GRAY, res.centres)).collect()
-            n = p[0]["n"] if p else 0
+        for r, k, res, n, majority in fixed_start_fits(points, kruns):
             out.append((int(r["run_id"]), "kmeans_pixels", "test", n, None, None, k, res.rounds,
-                        float(res.final.cost.sum()), p[0]["purity"] if p else None))
+                        float(res.final.cost.sum()), majority / n if n else None))
     return spark.createDataFrame(sorted(out, key=lambda x: (x[0], x[2])), SCHEMA)
 
 

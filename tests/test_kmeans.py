@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import gray, valid_records
+from tessella.functions.udfs import nearest as nearest_centre, squared_distances
+from tessella.operators import cluster
 from tessella.plans import kmeans
 
 
@@ -93,3 +95,23 @@ def test_json_assignments_round_trip_and_refuse_overwrite(spark, small, tmp_path
     with pytest.raises(Exception):
         write_json_lines(df, target)
     assert write_json_lines.__name__ and spark.read.json(target).count() == 1
+
+
+def test_several_starts_share_each_pass(spark, tiny, monkeypatch):
+    points = cluster.stable_points(kmeans.test_points(spark, tiny))
+    first = kmeans.fixed_centres(points, 6)
+    alone = [cluster.lloyd(points, kmeans.GRAY, first[:k]) for k in (2, 4, 6)]
+    passes, one_pass = [], cluster.sums_of_sets
+    monkeypatch.setattr(cluster, "sums_of_sets", lambda *given: passes.append(1) or one_pass(*given))
+    together = cluster.lloyd_from_each(points, kmeans.GRAY, [first[:k] for k in (2, 4, 6)])
+    assert len(passes) == max(r.rounds for r in alone) + 1
+    for a, b in zip(alone, together):
+        assert a.rounds == b.rounds and np.allclose(a.centres, b.centres) and np.allclose(a.final.cost, b.final.cost)
+
+
+def test_nearest_equals_the_search_by_differences():
+    x = np.random.default_rng(5).integers(0, 256, (300, 64)).astype(float)
+    centres = np.vstack([x[:9], x[3:5], (x[20] + x[21])[None] / 2])  # equal ones, and one halfway between two points
+    all_distances = squared_distances(x, centres)
+    found, distance = nearest_centre(x, centres)
+    assert (found == all_distances.argmin(1)).all() and (distance == all_distances.min(1)).all()

@@ -129,3 +129,13 @@ def test_whitened_correlation_applies_zca_to_patches():
     p = img[0, 1:3, 2:4, 0].reshape(-1)
     z = (p - p.mean()) / np.sqrt(p.var(ddof=1) + 10)
     assert np.allclose(got[0, 1, 2], ((z - mu) @ w) @ f.reshape(2, -1).T)
+
+
+@pytest.mark.parametrize("cached", [1, 40, 1 << 17])
+def test_blocks_of_filter_responses_give_the_same_features(monkeypatch, cached):
+    monkeypatch.setattr(kernels, "CACHED_VALUES", cached)
+    rng = np.random.default_rng(4)
+    images, filters = rng.uniform(0, 255, size=(5, 9, 8, 3)), rng.normal(size=(7, 3, 3, 3))
+    maps = kernels.rectify(kernels.correlate(images, filters, normalize=True), 0.25, 0.1)
+    want = kernels.pool(maps, 4, 2).reshape(5, -1)
+    assert np.allclose(kernels.conv_pooled(images, filters, 0.25, 4, 2, floor=0.1), want)

@@ -3,19 +3,29 @@
 The Bradley-Terry model gives each text a strength, here linear in features of its writing; the
 chance that one text beats another is the logistic function of the difference. The threshold is
 the quantile of strengths that leaves out as large a share as the labels do.
+
+All labelled texts are learned from. As all pairs of many texts can't be compared, texts are dealt
+to blocks by a hash of their id, and each meets all texts of the other kind in its block.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TRAIN_ROWS = 20_000  # labelled texts to learn from, at most; chosen by a hash of their id
-PAIRS = 100_000
+from tessella.functions.arrow import list_rows, matrix_to_list
+from tessella.operators.features import moments
+from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
+from tessella.operators.reduce import sum_arrays_by_key
+from tessella.sources.tables import stored
+
+BLOCK_TEXTS = 1000
+RIVALS = 8  # texts of the rarer kind in a block, at least, on average
 PENALTY = 1e-3
 CUT = 0.3  # score at the threshold
 _CAPITALS = bytes(range(65, 91))
@@ -54,52 +64,106 @@ class PairwiseModel:
     weights: np.ndarray
     cut: float
 
-    def strength(self, features: np.ndarray) -> np.ndarray:
+    def standard(self, features: np.ndarray) -> np.ndarray:
         # Beyond six deviations a feature says no more.
-        return np.clip((features - self.centre) / self.scale, -6, 6) @ self.weights
+        return np.clip((features - self.centre) / self.scale, -6, 6)
+
+    def strength(self, features: np.ndarray) -> np.ndarray:
+        return self.standard(features) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1, and CUT at the threshold."""
         return 1 / (1 + np.exp(np.clip(self.cut - self.strength(features), -30, 30)) * (1 - CUT) / CUT)
 
 
-def fit_pairwise(features: np.ndarray, good: np.ndarray) -> PairwiseModel:
-    """Fit strengths to random pairs of a good and a bad text by Newton's method.
+def unranked(width: int) -> PairwiseModel:
+    """Without texts of both kinds nothing can be ranked, and every text will score CUT."""
+    return PairwiseModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
 
-    Without texts of both kinds nothing can be ranked, and every text will score CUT.
-    """
-    if good.all() or not good.any():
-        width = features.shape[1]
-        return PairwiseModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-    x = np.clip((features - centre) / scale, -6, 6)
-    rng = np.random.default_rng(7)
-    better, worse = (rng.choice(np.flatnonzero(side), PAIRS) for side in (good, ~good))
-    d = x[better] - x[worse]
-    w = np.zeros(x.shape[1])
+
+def pair_sums(x: np.ndarray, good: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Over all pairs of a good and a bad text: their number, then gradient and curvature of the log-likelihood at ``w``."""
+    better, worse = x[good], x[~good]
+    p = 1 / (1 + np.exp(np.clip((better @ w)[:, None] - worse @ w, -30, 30)))  # chance that the worse text wins
+    h = p * (1 - p)
+    cross = better.T @ h @ worse
+    curvature = (better.T * h.sum(1)) @ better + (worse.T * h.sum(0)) @ worse - cross - cross.T
+    return np.concatenate([[p.size], p.sum(1) @ better - p.sum(0) @ worse, curvature.ravel()])
+
+
+def fit_weights(width: int, sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Weights of the strength by Newton's method; ``sums`` gives the ``pair_sums`` at given weights."""
+    w = np.zeros(width)
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))  # chance that the worse text wins
-        gradient = d.T @ p / PAIRS - PENALTY * w
-        step = np.linalg.solve((d * (p * (1 - p))[:, None]).T @ d / PAIRS + PENALTY * np.eye(len(w)), gradient)
+        pairs, *rest = sums(w)
+        gradient, curvature = np.array(rest[:width]) / pairs, np.reshape(rest[width:], (width, width)) / pairs
+        step = np.linalg.solve(curvature + PENALTY * np.eye(width), gradient - PENALTY * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    return PairwiseModel(centre, scale, w, float(np.quantile(x @ w, 1 - good.mean(), method="midpoint")))
+    return w
+
+
+def fit_pairwise(features: np.ndarray, good: np.ndarray) -> PairwiseModel:
+    """Fit strengths to all pairs of a good and a bad text, for few texts."""
+    if good.all() or not good.any():
+        return unranked(features.shape[1])
+    model = PairwiseModel(features.mean(axis=0), features.std(axis=0) + 1e-9, np.zeros(0), 0.0)
+    x = model.standard(features)
+    weights = fit_weights(x.shape[1], lambda w: pair_sums(x, good, w))
+    return replace(model, weights=weights, cut=float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint")))
+
+
+def fit_blocks(labelled: DataFrame) -> PairwiseModel:
+    """As ``fit_pairwise``, for any number of rows (doc_id, features, quality): all pairs within blocks of them.
+
+    A text of a kind that is rare goes to several blocks, so that no text is without a rival.
+    """
+    counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        return unranked(len(FEATURES))
+    n, rare = sum(counts.values()), min(counts, key=counts.get)
+    m = moments(labelled, "features")
+    model = PairwiseModel(m.mean, np.sqrt(m.variance * (n - 1) / n) + 1e-9, np.zeros(0), 0.0)
+
+    blocks = -(-n // BLOCK_TEXTS)
+    copies = min(blocks, -(-RIVALS * blocks // counts[rare]))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == rare, copies - 1).otherwise(0)))
+    dealt = labelled.select("*", copy.alias("copy")).groupBy(F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(blocks)).alias("block"))
+    dealt = stored(dealt.agg(F.flatten(F.collect_list("features")).alias("features"), F.collect_list(F.col("quality") == 1).alias("good")), "quality-pairs")
+
+    def sums(w: np.ndarray) -> np.ndarray:
+        def add(batches):
+            total = np.zeros(1 + len(w) + len(w) ** 2)
+            for features, good in (block for batch in batches for block in zip(*batch.columns)):
+                x = model.standard(features.values.to_numpy().reshape(-1, len(w)))
+                total += pair_sums(x, good.values.to_numpy(zero_copy_only=False), w)
+            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int64()), pa.array([0], pa.int32()), matrix_to_list(total[None])], schema=PARTIAL_ARROW)
+
+        partial = dealt.select("features", "good").mapInArrow(add, PARTIAL_SCHEMA)
+        return np.array(sum_arrays_by_key(partial, ["row"], partitions=1).first()["v"])
+
+    model = replace(model, weights=fit_weights(len(FEATURES), sums))
+
+    @F.arrow_udf("double")
+    def strength(features: pa.Array) -> pa.Array:
+        return pa.array(model.strength(list_rows(features, len(FEATURES))[0]))
+
+    # Between the strongest text that is left out and the weakest that is not.
+    bad = counts[0]
+    ends = F.percentile_approx("strength", F.array(F.lit((bad - 0.5) / n), F.lit((bad + 0.5) / n)), F.lit(1_000_000))
+    return replace(model, cut=float(np.mean(labelled.select(strength("features").alias("strength")).agg(ends).first()[0])))
 
 
-def labelled_features(documents: DataFrame, labels: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most TRAIN_ROWS labelled texts: rows (doc_id, quality) of ``labels``."""
-    chosen = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS)
-    rows = documents.select("doc_id", F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+def labelled_features(documents: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """(doc_id, features, quality) of every labelled text, stored: rows (doc_id, quality) of ``labels``."""
+    chosen = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
 
-    def measure(batches):
-        for batch in batches:
-            features = [text_features(t) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), batch.column(1)], ["features", "quality"])
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array([text_features(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
 
-    sample = rows.select("text", F.col("quality").cast("int")).mapInArrow(measure, "features array<double>, quality int").toPandas()
-    return np.array(sample["features"].tolist()).reshape(-1, len(FEATURES)), sample["quality"].to_numpy() == 1
+    return stored(documents.select("doc_id", measured(F.col(text).cast("binary")).alias("features")).join(chosen, "doc_id"), "quality-features")
 
 
 def score_quality(documents: DataFrame, model: PairwiseModel, text: str = "text") -> DataFrame:
@@ -122,5 +186,6 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels of documents not held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    scored = score_quality(documents.select("doc_id", "text"), fit_pairwise(*labelled_features(documents, labels)))
+    model = fit_blocks(labelled_features(documents.where(~held_out()), labels))
+    scored = score_quality(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))

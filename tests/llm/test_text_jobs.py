@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessella.llm import decontaminate, line_spread, near_dedup, pairwise_quality, passages, piece_lattice, quality_rules, token_files, url_filter, warc
@@ -309,3 +310,19 @@ def test_documents_delivered_twice_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, `a.b` string")
     kept = sorted(map(tuple, corpus_pipeline.near_dedup(spark, docs, "").collect()), key=str)
     assert kept == sorted([*rows[1:6], rows[7]], key=str)
+
+
+def test_quality_is_learned_from_all_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(pairwise_quality, "BLOCK_TEXTS", 50)
+    documents = spark.range(0, 600, 1, 3).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('word', id % 7, ' '), cast(1 + id * 7 % 601 as int))").alias("text"))
+    labels = documents.select("doc_id", F.when(F.col("doc_id") % 100 == 99, 0).otherwise(1).alias("quality"))
+    labelled = pairwise_quality.labelled_features(documents, labels)
+    rows = labelled.collect()
+    assert len(rows) == 600
+    model = pairwise_quality.fit_blocks(labelled)
+    strengths = model.strength(np.array([r["features"] for r in rows]))
+    assert (strengths < model.cut).sum() == 6  # as many as are labelled bad, though most blocks would hold none of these
+
+    monkeypatch.setattr(pairwise_quality, "BLOCK_TEXTS", 1000)
+    one, plain = pairwise_quality.fit_blocks(labelled), pairwise_quality.fit_pairwise(np.array([r["features"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
+    assert np.allclose(one.weights, plain.weights, atol=1e-6) and one.cut == pytest.approx(plain.cut)

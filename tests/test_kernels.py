@@ -139,3 +139,10 @@ def test_blocks_of_filter_responses_give_the_same_features(monkeypatch, cached):
     maps = kernels.rectify(kernels.correlate(images, filters, normalize=True), 0.25, 0.1)
     want = kernels.pool(maps, 4, 2).reshape(5, -1)
     assert np.allclose(kernels.conv_pooled(images, filters, 0.25, 4, 2, floor=0.1), want)
+
+
+@pytest.mark.parametrize("kind", [np.float64, np.float32])
+def test_responses_below_the_threshold_leave_features_of_exactly_zero(kind):
+    rng = np.random.default_rng(6)
+    images, filters = rng.uniform(0, 255, size=(3, 9, 8, 3)), rng.normal(size=(7, 3, 3, 3))
+    assert not kernels.conv_pooled(images, filters, 1000.0, 4, 2, kind=kind).any()

@@ -12,10 +12,12 @@ from tessella.plans.pixels import errors_from_image_files
 from tessella.session import new_work_dir
 from tessella.sources.cifar import file_system, read_cifar, write_cifar
 from tessella.sources.records import RECORD_BYTES, label_byte
+from tessella.sources.tables import stored
 from tessella.streaming.runner import files_per_batch, read_batches, run_to_completion, write_batch
 
 SHUFFLE_KEY = 42
 FILE_RECORDS = 1000
+ARRIVING_RECORDS = 4096  # in one of the files that arrive, about
 ARRIVALS = 3  # batches in which files reach the watched folder
 SPLITS = ("train", "test")
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -90,18 +92,20 @@ def train_from_image_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_image_files(spark: SparkSession, folder: str, arrivals: int = ARRIVALS) -> DataFrame:
     """Binary image files reach a folder in batches; a stream takes each in once, between stops.
 
-    Records are exported in order of arrival. After every batch of files the stream is started from
-    its checkpoint, reads what is new, and stops.
+    Records are exported in order of arrival, to more files if there are more records. After every
+    batch of files the stream is started from its checkpoint, reads what is new, and stops.
     """
     work = new_work_dir(spark, "arriving-images")
     rows = valid(spark, folder, None, ["record_id", "split", "loaded_at", "payload"]).withColumn("at", F.unix_micros("loaded_at"))
+    rows = stored(rows, "arriving-records")
+    shares = 4 + rows.count() // (arrivals * ARRIVING_RECORDS)
     cuts = rows.approxQuantile("at", [i / arrivals for i in range(arrivals)], 0.01)[1:]
     batch = sum((F.col("at") > F.lit(cut)).cast("int") for cut in cuts) if cuts else F.lit(0)
     rows = rows.withColumn("batch", batch)
     for i in range(arrivals):
-        share = F.pmod(F.xxhash64("record_id"), F.lit(4))
+        share = F.pmod(F.xxhash64("record_id"), F.lit(shares))
         arrived = rows.where(F.col("batch") == i)
-        write_cifar(by_file(arrived, numbered_file(F.col("split"), 4 * F.lit(i) + share), "record_id"), f"{work}/files", add=True)
+        write_cifar(by_file(arrived, numbered_file(F.col("split"), F.lit(shares * i) + share), "record_id"), f"{work}/files", add=True)
         take_in_images(spark, f"{work}/files", f"{work}/images", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/images")
 

@@ -107,3 +107,16 @@ def test_a_restart_reads_only_new_files(spark, tmp_path):
     image_files.take_in_images(spark, *paths)
     assert sorted(r["label"] for r in spark.read.parquet(paths[1]).collect()) == [1, 2, 3]
     assert read_cifar(spark, paths[0]).count() == 3
+
+
+def test_more_records_arrive_in_more_files(spark, small, monkeypatch):
+    monkeypatch.setattr(image_files, "ARRIVING_RECORDS", 10)
+    take_in, found = image_files.take_in_images, []
+
+    def counted(session, files, *rest):
+        found.append(session.read.format("binaryFile").option("recursiveFileLookup", "true").load(files).count())
+        take_in(session, files, *rest)
+
+    monkeypatch.setattr(image_files, "take_in_images", counted)
+    assert image_files.stream_image_files(spark, small, 1).count() == decode_image_records(spark, small).count()
+    assert found[0] > 2 * 4

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pytest
 
 from tests.helpers import gray, valid_records
 from tessella.plans import pixels
+from tessella.plans.common import records
 from tessella.session import new_work_dir
+from tessella.sources.records import RECORD_SCHEMA
 
 
 def numpy_fit(t, lam=0.0):
@@ -173,3 +177,15 @@ def test_daily_refit_goes_on_after_a_stop(spark, tiny):
         want[r["feature_idx"], r["class"]] = r["weight"]
     assert model.n == (valid_records(tiny).split == "train").sum()
     assert np.allclose(model.weights, want, rtol=1e-6, atol=1e-9)
+
+
+def test_daily_refits_read_the_whole_table_once_for_all_days(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(3)  # images made up for the test
+    rows = [(i, "made-up", "train", i, bytes([i % 10]) + draw.bytes(3072), None, datetime.datetime(2024, 1, 1 + i % 6)) for i in range(30)]
+    spark.createDataFrame([*rows, rows[4]], RECORD_SCHEMA).write.parquet(f"{tmp_path}/image_records.parquet")
+    whole = {(r["feature_idx"], r["class"]): r["weight"] for r in pixels.ridge_fit(spark, str(tmp_path)).collect()}
+    opened = []
+    monkeypatch.setattr(pixels, "records", lambda *a: opened.append(a) or records(*a))
+    daily = {(r["feature_idx"], r["class"]): r["weight"] for r in pixels.incremental_ridge_refit(spark, str(tmp_path)).collect()}
+    assert daily == pytest.approx(whole, rel=1e-6, abs=1e-9)
+    assert len(opened) == 2  # for the days and to store the records by day, not for each of six days

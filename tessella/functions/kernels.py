@@ -11,6 +11,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 CACHED_VALUES = 1 << 17  # doubles in a block of filter responses: 1 MB
+GRAY_ROWS = 64
 GRAY_WEIGHTS = (0.299, 0.587, 0.114)  # ITU-R BT.601 luma weights for R, G, B
 
 
@@ -22,12 +23,19 @@ def planar_to_images(pixels: np.ndarray, side: int = 32, channels: int = 3) -> n
 
 
 def gray_from_planes(pixels: np.ndarray, plane: int = 1024) -> np.ndarray:
-    """uint8 (n, 3*plane) planar RGB -> float64 (n, plane) gray, 0.299R + 0.587G + 0.114B."""
-    r = pixels[:, :plane].astype(np.float64)
-    g = pixels[:, plane : 2 * plane].astype(np.float64)
-    b = pixels[:, 2 * plane : 3 * plane].astype(np.float64)
-    wr, wg, wb = GRAY_WEIGHTS
-    return wr * r + wg * g + wb * b
+    """uint8 (n, 3*plane) planar RGB -> float64 (n, plane) gray, 0.299R + 0.587G + 0.114B.
+
+    GRAY_ROWS rows are made at a time, so their sums stay in the processor's cache.
+    """
+    out = np.empty((len(pixels), plane))
+    part = np.empty((min(len(pixels), GRAY_ROWS), plane))
+    for s in range(0, len(pixels), GRAY_ROWS):
+        gray, rows = out[s : s + GRAY_ROWS], pixels[s : s + GRAY_ROWS]
+        np.multiply(rows[:, :plane], GRAY_WEIGHTS[0], out=gray, dtype=np.float64)
+        for colour in (1, 2):
+            values = rows[:, colour * plane : (colour + 1) * plane]
+            gray += np.multiply(values, GRAY_WEIGHTS[colour], out=part[: len(gray)], dtype=np.float64)
+    return out
 
 
 def patches(images: np.ndarray, p: int) -> np.ndarray:

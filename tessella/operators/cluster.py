@@ -2,8 +2,7 @@
 
 A Lloyd round is one distributed pass: each task assigns its points to the
 broadcast centres and emits per-cluster sums, sizes and costs; Spark adds
-them up by cluster, and the driver divides k sums into k new centres. Only
-k x d numbers cross to the driver per round.
+them up by cluster, and the driver divides k sums into k new centres.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.functions.arrow import matrix_to_list
+from tessella.functions.arrow import matrix_to_list, row_parts
 from tessella.functions.featurizers import Featurizer
-from tessella.functions.udfs import feature_column, nearest, nearest_centre_column
+from tessella.functions.udfs import feature_column, nearest, nearest_centre_column, nearest_only
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA, gram_tasks
 from tessella.operators.reduce import sum_arrays_by_key
 from tessella.session import ensure_checkpoint_dir
@@ -27,6 +26,21 @@ from tessella.sources.records import spread
 
 MAX_ROUNDS = 100
 SUMS_PER_TASK = 64  # clusters whose partial sums one task adds up
+ROUND_ROWS = 128  # points that are assigned at a time: 1 MB of gray values, which stay in the processor's cache
+FEW_CLUSTERS = 32
+
+
+def _sums_by_cluster(x: np.ndarray, idx: np.ndarray, k: int) -> np.ndarray:
+    """The sum of the rows of each cluster, (k, d)."""
+    if k <= FEW_CLUSTERS:
+        member = np.zeros((k, len(x)))
+        member[idx, np.arange(len(x))] = 1.0
+        return member @ x
+    sums = np.zeros((k, x.shape[1]))
+    order = np.argsort(idx, kind="stable")
+    found, first = np.unique(idx[order], return_index=True)
+    sums[found] = np.add.reduceat(x[order], first, axis=0)
+    return sums
 
 
 def _round_kernel(featurizer: Featurizer, sent, nearest):
@@ -37,17 +51,17 @@ def _round_kernel(featurizer: Featurizer, sent, nearest):
         sums = [np.zeros((len(c), c.shape[1] + 2)) for c, _ in sets]
         changed = [0] * len(sets)
         seen = False
-        for part in (part for batch in batches if batch.num_rows for part in featurizer.parts(batch)):
+        slices = (rows for batch in batches if batch.num_rows for rows in row_parts(batch, ROUND_ROWS))
+        for part in (part for rows in slices for part in featurizer.parts(rows)):
             seen = True
             x = featurizer.matrix(part)
             for i, (c, prev) in enumerate(sets):
                 idx, dist = nearest(x, c)
-                order = np.argsort(idx, kind="stable")
-                found, first = np.unique(idx[order], return_index=True)
-                sums[i][found, 0] += np.diff(np.append(first, len(x)))
-                if dist is not None:
-                    sums[i][found, 1] += np.add.reduceat(dist[order], first)
-                sums[i][found, 2:] += np.add.reduceat(x[order], first, axis=0)
+                if len(c):
+                    sums[i][:, 0] += np.bincount(idx, minlength=len(c))
+                    if dist is not None:
+                        sums[i][:, 1] += np.bincount(idx, dist, minlength=len(c))
+                    sums[i][:, 2:] += _sums_by_cluster(x, idx, len(c))
                 changed[i] += len(x) if prev is None else int((nearest(x, prev)[0] != idx).sum())
         if not seen:
             return
@@ -97,13 +111,17 @@ def sums_of_sets(points: DataFrame, featurizer: Featurizer, sets: list[tuple[np.
     rows = points.select(*featurizer.columns).coalesce(gram_tasks(spark))
     partial = rows.mapInArrow(_round_kernel(featurizer, sent, nearest), PARTIAL_SCHEMA)
     clusters = sum(len(c) for c, _ in sets)
+    partial = sum_arrays_by_key(partial, ["grp", "row"], partitions=1 + clusters // SUMS_PER_TASK)
     out = [ClusterSums(np.zeros(len(c)), np.zeros(len(c)), np.zeros(c.shape), 0) for c, _ in sets]
-    for r in sum_arrays_by_key(partial, ["grp", "row"], partitions=1 + clusters // SUMS_PER_TASK).collect():
-        v, found = np.asarray(r["v"]), out[r["grp"]]
-        if r["row"] < 0:
-            found.changed = int(round(v[0]))
-        else:
-            found.size[r["row"]], found.cost[r["row"]], found.sums[r["row"]] = v[0], v[1], v[2:]
+    for batch in partial.toArrow().to_batches():
+        for grp, row, values in zip(batch["grp"].to_pylist(), batch["row"].to_pylist(), batch["v"]):
+            v, found = values.values.to_numpy(), out[grp]
+            if row < 0:
+                found.changed += int(round(v[0]))
+            else:
+                found.size[row] += v[0]
+                found.cost[row] += v[1]
+                found.sums[row] += v[2:]
     sent.unpersist()
     return out
 
@@ -144,7 +162,7 @@ def lloyd_from_each(points: DataFrame, featurizer: Featurizer, starts: list[np.n
     passes = 0
     while moving and (max_rounds is None or passes < max_rounds):
         passes += 1
-        found = sums_of_sets(points, featurizer, [(centres[i], previous[i]) for i in moving])
+        found = sums_of_sets(points, featurizer, [(centres[i], previous[i]) for i in moving], nearest_only)
         settled = set()
         for i, sums in zip(moving, found):
             if previous[i] is not None and sums.changed == 0:

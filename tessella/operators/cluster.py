@@ -1,8 +1,9 @@
 """k-means clustering: nearest-centre assignment, Lloyd rounds and MLlib fits.
 
 A Lloyd round is one distributed pass: each task assigns its points to the
-broadcast centres and emits per-cluster sums, sizes and costs; Spark adds
-them up by cluster, and the driver divides k sums into k new centres.
+broadcast centres and emits per-cluster sums, sizes and costs, and the driver
+divides k sums into k new centres. Where the sums of all tasks are too many
+for the driver, Spark adds them up by cluster first.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ MAX_ROUNDS = 100
 SUMS_PER_TASK = 64  # clusters whose partial sums one task adds up
 ROUND_ROWS = 128  # points that are assigned at a time: 1 MB of gray values, which stay in the processor's cache
 FEW_CLUSTERS = 32
+DIRECT_VALUES = 1 << 22  # numbers in all tasks' sums (32 MB) up to which they are added up without a shuffle
 
 
 def _sums_by_cluster(x: np.ndarray, idx: np.ndarray, k: int) -> np.ndarray:
@@ -111,7 +113,8 @@ def sums_of_sets(points: DataFrame, featurizer: Featurizer, sets: list[tuple[np.
     rows = points.select(*featurizer.columns).coalesce(gram_tasks(spark))
     partial = rows.mapInArrow(_round_kernel(featurizer, sent, nearest), PARTIAL_SCHEMA)
     clusters = sum(len(c) for c, _ in sets)
-    partial = sum_arrays_by_key(partial, ["grp", "row"], partitions=1 + clusters // SUMS_PER_TASK)
+    if gram_tasks(spark) * sum(c.size for c, _ in sets) > DIRECT_VALUES:
+        partial = sum_arrays_by_key(partial, ["grp", "row"], partitions=1 + clusters // SUMS_PER_TASK)
     out = [ClusterSums(np.zeros(len(c)), np.zeros(len(c)), np.zeros(c.shape), 0) for c, _ in sets]
     for batch in partial.toArrow().to_batches():
         for grp, row, values in zip(batch["grp"].to_pylist(), batch["row"].to_pylist(), batch["v"]):

@@ -115,3 +115,18 @@ def test_nearest_equals_the_search_by_differences():
     all_distances = squared_distances(x, centres)
     found, distance = nearest_centre(x, centres)
     assert (found == all_distances.argmin(1)).all() and (distance == all_distances.min(1)).all()
+
+
+def test_small_sums_are_added_up_without_a_shuffle(spark, small, monkeypatch):
+    points = kmeans.test_points(spark, small)
+    centres = kmeans.fixed_centres(points)
+    shuffled = []
+    add = cluster.sum_arrays_by_key
+    monkeypatch.setattr(cluster, "sum_arrays_by_key", lambda *a, **k: shuffled.append(1) or add(*a, **k))
+    direct = cluster.cluster_sums(points, kmeans.GRAY, centres)
+    assert not shuffled
+    monkeypatch.setattr(cluster, "DIRECT_VALUES", 0)
+    by_spark = cluster.cluster_sums(points, kmeans.GRAY, centres)
+    assert shuffled
+    assert (direct.size == by_spark.size).all() and direct.changed == by_spark.changed
+    assert np.allclose(direct.sums, by_spark.sums, rtol=1e-12) and np.allclose(direct.cost, by_spark.cost, rtol=1e-12)

@@ -13,18 +13,18 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tessella.functions.featurizers import ArrayColumn, ColourPixels, ConvFeatures, GrayPixels, Standardized, TileImages
+from tessella.functions.featurizers import ArrayColumn, ColourPixels, ConvFeatures, Featurizer, GrayPixels, Standardized, TileImages, WithIntercept
 from tessella.functions.udfs import feature_column
 from tessella.functions.vectors import add_intercept, label_indicators
 from tessella.operators.features import moments
-from tessella.operators.image import resized
+from tessella.operators.image import ResizedImages, resized
 from tessella.operators.linear import LinearModel, fit_linear
 from tessella.sources.records import IMAGE_CHANNELS, IMAGE_SIDE
 
@@ -83,6 +83,9 @@ class ImageResizer(Transformer, HasInputCol, HasOutputCol, Saved):
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.getOutputCol(), resized(self.getInputCol(), IMAGE_SIDE, IMAGE_CHANNELS))
 
+    def featurizer(self, source: Featurizer | None) -> Featurizer:
+        return ResizedImages(self.getInputCol())
+
 
 class GrayPixelFeaturizer(Transformer, HasInputCol, HasOutputCol, Saved):
     """Record payload -> 1,024 gray values (0.299R + 0.587G + 0.114B), row-major."""
@@ -115,8 +118,11 @@ class ConvFeaturizer(Transformer, HasInputCol, HasOutputCol, SavedWithArrays):
         column = self.getInputCol()
         image = isinstance(df.schema[column].dataType, T.StructType)
         source = TileImages(IMAGE_SIDE, IMAGE_SIDE, IMAGE_CHANNELS, column) if image else ColourPixels(column)
-        f = ConvFeatures(self.filters, self.getOrDefault(self.alpha), self.getOrDefault(self.poolSize), self.getOrDefault(self.poolStride), source=source)
-        return df.withColumn(self.getOutputCol(), feature_column(f))
+        return df.withColumn(self.getOutputCol(), feature_column(self.featurizer(source)))
+
+    def featurizer(self, source: Featurizer | None) -> Featurizer:
+        return ConvFeatures(self.filters, self.getOrDefault(self.alpha), self.getOrDefault(self.poolSize), self.getOrDefault(self.poolStride),
+                            source=source or ColourPixels(self.getInputCol()))
 
 
 class InterceptAdder(Transformer, HasInputCol, HasOutputCol, Saved):
@@ -130,6 +136,9 @@ class InterceptAdder(Transformer, HasInputCol, HasOutputCol, Saved):
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.getOutputCol(), add_intercept(self.getInputCol()))
 
+    def featurizer(self, source: Featurizer | None) -> Featurizer:
+        return WithIntercept(source or ArrayColumn(self.getInputCol()))
+
 
 class LabelIndicators(Transformer, HasLabelCol, HasOutputCol, Saved):
     """Integer label -> +1/-1 indicator vector of ``numClasses`` values."""
@@ -168,8 +177,10 @@ class FeatureStandardizerModel(Model, HasInputCol, HasOutputCol, SavedWithArrays
         self._set(inputCol=inputCol, outputCol=outputCol)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        f = Standardized(ArrayColumn(self.getInputCol(), len(self.mean)), self.mean, self.scale)
-        return df.withColumn(self.getOutputCol(), feature_column(f))
+        return df.withColumn(self.getOutputCol(), feature_column(self.featurizer(None)))
+
+    def featurizer(self, source: Featurizer | None) -> Featurizer:
+        return Standardized(source or ArrayColumn(self.getInputCol(), len(self.mean)), self.mean, self.scale)
 
 
 class LinearClassifier(Estimator, HasInputCol, HasLabelCol, Saved):
@@ -203,3 +214,16 @@ class LinearClassifierModel(Model, HasInputCol, SavedWithArrays):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return LinearModel(self.weights, ArrayColumn(self.getInputCol(), self.weights.shape[0])).score(df)
+
+
+def scored_at_once(chain: PipelineModel, df: DataFrame) -> DataFrame:
+    """``chain.transform(df)`` without the columns in between, for a chain that ends in a linear classifier.
+
+    Each stage reads what the one before it made. All run in one Python worker a task instead of one worker
+    each, and the wide values between them never become Spark rows.
+    """
+    *steps, classifier = chain.stages
+    source = None
+    for step in steps:
+        source = step.featurizer(source)
+    return LinearModel(classifier.weights, source or ArrayColumn(classifier.getInputCol(), len(classifier.weights))).score(df)

@@ -9,6 +9,7 @@ batches; rows of one shape are processed together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tessella.functions import kernels
 from tessella.functions.arrow import matrix_to_list, row_parts
-from tessella.functions.featurizers import ImagePatches
+from tessella.functions.featurizers import Featurizer, ImagePatches
 from tessella.functions.pixels import IMAGE_TYPE, image_struct
 from tessella.functions.vectors import gray_image_data, unit_hash
 from tessella.operators.linear import PARTIAL_ARROW, PARTIAL_SCHEMA
 from tessella.operators.reduce import sum_arrays_by_key
-from tessella.sources.records import IMAGE_CHANNELS
+from tessella.sources.records import IMAGE_CHANNELS, IMAGE_SIDE
 
 PART_IMAGES = 64  # images that a kernel works on at a time; with many filters, an output has many times the size of an image
 
@@ -151,15 +152,47 @@ def resized(image: str, side: int, channels: int) -> Column:
     """The image as ``side`` x ``side``: value (y, x) is the one at row floor(y * height / side) and
     column floor(x * width / side). A single channel is repeated; other numbers of channels give null.
     """
-    def fn(arr):
-        _, h, w, c = arr.shape
-        if c not in (1, channels):
-            return None
-        to = np.arange(side)
-        out = arr[:, to * h // side][:, :, to * w // side]
-        return out if c == channels else np.repeat(out, channels, axis=3)
-
-    return image_kernel(fn, image)
+    return image_kernel(lambda arr: _nearest_values(arr, side, channels), image)
+
+
+def _nearest_values(arr: np.ndarray, side: int, channels: int) -> np.ndarray | None:
+    _, h, w, c = arr.shape
+    if c not in (1, channels):
+        return None
+    to = np.arange(side)
+    out = arr[:, to * h // side][:, :, to * w // side]
+    return out if c == channels else np.repeat(out, channels, axis=3)
+
+
+@dataclass(frozen=True)
+class ResizedImages(Featurizer):
+    """Images of any size as ``resized`` makes them, for featurizers that start from images of one shape."""
+
+    column: str = "image"
+    side: int = IMAGE_SIDE
+    channels: int = IMAGE_CHANNELS
+
+    @property
+    def columns(self):
+        return (self.column,)
+
+    def images(self, batch) -> np.ndarray:
+        groups, n = _images_by_shape(batch.column(self.column))
+        out, made = np.empty((n, self.side, self.side, self.channels)), 0
+        for rows, arr in groups.values():
+            values = _nearest_values(arr, self.side, self.channels)
+            if values is not None:
+                out[rows] = values
+                made += len(rows)
+        if made < n:
+            raise ValueError(f"column {self.column!r} holds images that cannot be resized")
+        return out
+
+    def matrix(self, batch):
+        return self.images(batch).reshape(batch.num_rows, -1)
+
+    def width(self):
+        return self.side**2 * self.channels
 
 
 def pool(image: str, size: int, stride: int, reducer="sum", pixel_fn=None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.functions.vectors import top_class
-from tessella.ml import ConvFeaturizer, FeatureStandardizerModel, ImageResizer, InterceptAdder, LinearClassifierModel
+from tessella.ml import ConvFeaturizer, FeatureStandardizerModel, ImageResizer, InterceptAdder, LinearClassifierModel, scored_at_once
 from tessella.plans.conv import ConvClassifier, ConvSettings, conv_featurizer, filters_for, fit_classifier, saved_classifier, store_features
 from tessella.plans.common import label_names, table_path, valid
 from tessella.plans.pixels import pixel_model
@@ -99,6 +99,6 @@ def classify_assorted_images(spark: SparkSession, folder: str) -> DataFrame:
     chain = new_work_dir(spark, "image-chain")
     as_pipeline(ConvClassifier.load(spark, path)).write().save(chain)
     tiles = read_tiles(spark, table_path(folder, "image_tiles")).where(usable_image() & (F.col("image.height") >= 1) & (F.col("image.width") >= 1) & F.col("image.channels").isin(1, 3))
-    scored = PipelineModel.load(chain).transform(tiles.select("tile_id", "image")).select("tile_id", "scores", "predicted")
+    scored = scored_at_once(PipelineModel.load(chain), tiles.select("tile_id", "image")).select("tile_id", "scores", "predicted")
     names = label_names(spark, folder).withColumnRenamed("label", "predicted")
     return scored.join(F.broadcast(names), "predicted", "left").select("tile_id", "scores", "predicted", "name")

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.ml import Pipeline, PipelineModel
 
 from tests.test_conv import features as plain_features
-from tessella.ml import ConvFeaturizer, FeatureStandardizer, GrayPixelFeaturizer, InterceptAdder, LinearClassifier
+from tessella.ml import ConvFeaturizer, FeatureStandardizer, FeatureStandardizerModel, GrayPixelFeaturizer, ImageResizer, InterceptAdder
+from tessella.ml import LinearClassifier, LinearClassifierModel, scored_at_once
 from tessella.plans import classifiers, conv, pixels
 from tessella.plans.common import valid
 from tessella.session import new_work_dir
@@ -68,3 +69,17 @@ def test_reloaded_pipelines_predict_identically(spark, tiny):
         model.write().save(f"{path}/model")
         a, b = ({r["record_id"]: r["scores"] for r in m.transform(records).collect()} for m in (model, PipelineModel.load(f"{path}/model")))
         assert a == b and len(a) > 30
+
+
+def test_chain_scores_in_one_python_stage(spark, tiny):
+    filters = np.random.default_rng(2).standard_normal((5, 6, 6, 3))
+    rows = [(i, (h, w, c, [float((7 * i + 3 * j) % 256) for j in range(h * w * c)])) for i, (h, w, c) in enumerate([(8, 8, 3), (5, 9, 1), (40, 33, 3)] * 3)]
+    images = spark.createDataFrame(rows, "id int, image struct<height int, width int, channels int, data array<float>>")
+    width = 4 * 2 * len(filters)
+    chain = PipelineModel([ImageResizer(), ConvFeaturizer(filters, "resized"), FeatureStandardizerModel(np.arange(width) * 1.0, np.full(width, 9.0)),
+                           InterceptAdder(), LinearClassifierModel(np.random.default_rng(3).standard_normal((width + 1, 10)))])
+    got = scored_at_once(chain, images)
+    assert got._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    want = {r["id"]: r for r in chain.transform(images).collect()}
+    for r in got.collect():
+        assert np.allclose(r["scores"], want[r["id"]]["scores"], rtol=1e-12) and r["predicted"] == want[r["id"]]["predicted"]

@@ -6,13 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessella.functions.featurizers import ArrayColumn, WithIntercept
 from tessella.functions.vectors import top_class
 from tessella.ml import ConvFeaturizer, FeatureStandardizerModel, ImageResizer, InterceptAdder, LinearClassifierModel, scored_at_once
-from tessella.plans.conv import ConvClassifier, ConvSettings, conv_featurizer, filters_for, fit_classifier, saved_classifier, store_features
+from tessella.operators.features import STANDARDIZE_EPS, moments, standardized
+from tessella.operators.linear import collect_gram, fit_without_each, gram_statistics, stacked_scores
+from tessella.plans.conv import ConvClassifier, ConvSettings, conv_featurizer, filters_for, saved_classifier, store_features
 from tessella.plans.common import label_names, table_path, valid
 from tessella.plans.pixels import pixel_model
 from tessella.session import new_work_dir
-from tessella.sources.records import pixel_bytes
+from tessella.sources.records import NUM_CLASSES, pixel_bytes
 from tessella.sources.tiles import read_tiles, usable_image
 
 FOLDS = 5
@@ -66,11 +69,7 @@ def doubtful_labels(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.conv(F.substring(F.md5(pixel_bytes()), 1, 8), 16, 10).cast("bigint") % FOLDS
     rows = valid(spark, folder, None, ["record_id", "split", "payload"], fold=fold)
     feats = store_features(rows, conv_featurizer(filters, s), "conv-folds", ["record_id", "split", "label", "fold"])
-    held = [r["fold"] for r in feats.select("fold").distinct().orderBy("fold").collect()]
-    scored = feats.where("false").select("record_id", "split", "label", F.array().cast("array<double>").alias("scores"))
-    for k in held if len(held) > 1 else []:  # a single fold leaves nothing to learn from
-        model = fit_classifier(feats.where(F.col("fold") != k), filters, s)
-        scored = scored.union(model.score(feats.where(F.col("fold") == k)).select(scored.columns))
+    scored = scored_by_other_folds(feats, s.lam)
     others = F.filter("scores", lambda _, i: i != F.col("label"))
     best = top_class(others)
     judged = scored.withColumn("suggested", (best + (best >= F.col("label")).cast("int")).cast("int"))
@@ -80,6 +79,24 @@ def doubtful_labels(spark: SparkSession, folder: str) -> DataFrame:
         "record_id", "split", "label", "rank", "suggested", "margin")
 
 
+def scored_by_other_folds(feats: DataFrame, lam: float) -> DataFrame:
+    """``scores`` of each row by the classifier fitted on all rows of other folds; no rows if there is one fold.
+
+    One pass adds up the sums of every fold, and one scores all rows, however many folds there are.
+    """
+    if feats.isEmpty():
+        return feats.withColumn("scores", F.array().cast("array<double>"))
+    m = moments(feats, "features")
+    x = WithIntercept(standardized(ArrayColumn("features", len(m.mean)), m))
+    folds = collect_gram(gram_statistics(feats, x, group_col="fold"), x.width())
+    if len(folds) < 2:  # nothing is left to learn from
+        return feats.where("false").withColumn("scores", F.array().cast("array<double>"))
+    models = fit_without_each(folds, lam, STANDARDIZE_EPS / m.scale() ** 2)
+    place = F.element_at(F.create_map(*[F.lit(v) for pair in zip(models, range(len(models))) for v in pair]), F.col("fold").cast("int"))
+    scored = stacked_scores(feats, x, list(models.values()))
+    return scored.withColumn("scores", F.slice("all_scores", place * NUM_CLASSES + 1, NUM_CLASSES)).drop("all_scores")
+
+
 def as_pipeline(model: ConvClassifier) -> PipelineModel:
     """The fitted classifier as one chain of stages, from an ``image`` of any size to scores."""
     s = model.settings

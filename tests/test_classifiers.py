@@ -83,3 +83,17 @@ def test_chain_scores_in_one_python_stage(spark, tiny):
     want = {r["id"]: r for r in chain.transform(images).collect()}
     for r in got.collect():
         assert np.allclose(r["scores"], want[r["id"]]["scores"], rtol=1e-12) and r["predicted"] == want[r["id"]]["predicted"]
+
+
+def test_every_fold_is_scored_by_the_fit_on_the_others(spark):
+    rng = np.random.default_rng(4)
+    x, y, fold = rng.normal(50, 9, (60, 6)), rng.integers(0, 10, 60), rng.integers(0, 3, 60) * 2
+    x[:, 5] = np.where(fold == 2, x[:, 5], 7.0)  # constant for the model that judges fold 2
+    feats = spark.createDataFrame([(i, int(y[i]), int(fold[i]), x[i].tolist()) for i in range(60)], "id int, label int, fold bigint, features array<double>")
+    got = {r["id"]: r["scores"] for r in classifiers.scored_by_other_folds(feats, 10.0).collect()}
+    assert len(got) == 60
+    for k in (0, 2, 4):
+        model = conv.fit_classifier(feats.where(f"fold != {k}"), np.zeros((1, 6, 6, 3)), conv.ConvSettings(lam=10.0))
+        for r in model.score(feats.where(f"fold = {k}")).collect():
+            assert np.allclose(got[r["id"]], r["scores"], rtol=1e-9, atol=1e-9)
+    assert classifiers.scored_by_other_folds(feats.where("fold = 2"), 10.0).count() == 0
